@@ -5,11 +5,12 @@ values, repeated deliveries, products filed under several parents, and
 category spellings that reports count separately.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlens.functions.parsing import lenient_int, strict_date
 from starlens.lineage import materialize
+from starlens.operators.standardize import STANDARDIZED_REVIEWS_SQL, sql_date, sql_lenient_int
 from starlens.schema import REVIEW_COLUMNS
 
 _NUMERIC = ("star_rating", "helpful_votes", "total_votes")
@@ -174,3 +175,74 @@ def category_variants(std: DataFrame) -> DataFrame:
         .select("product_category", "category_key",
                 F.col("row_count").cast("bigint").alias("row_count"))
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB).
+# ---------------------------------------------------------------------------
+
+
+def _profile_select(c: str) -> str:
+    if c in _NUMERIC:
+        invalid = f"count(*) FILTER (WHERE {c} IS NOT NULL AND ({sql_lenient_int(c)}) IS NULL)"
+    elif c == "review_date":
+        invalid = f"count(*) FILTER (WHERE {c} IS NOT NULL AND ({sql_date(c)}) IS NULL)"
+    else:
+        invalid = "0"
+    return (f"SELECT '{c}' AS column_name, count(*) AS row_count, "
+            f"count(*) FILTER (WHERE {c} IS NULL) AS null_count, "
+            f"count(*) FILTER (WHERE {c} IS NOT NULL AND trim({c}, ' ') = '') AS blank_count, "
+            f"CAST({invalid} AS BIGINT) AS invalid_count FROM review_rows")
+
+
+COLUMN_QUALITY_PROFILE_SQL = "\nUNION ALL\n".join(_profile_select(c) for c in REVIEW_COLUMNS)
+
+DISTINCT_REVIEWS_SQL = "SELECT DISTINCT * FROM review_rows"
+
+DUPLICATE_REVIEWS_SQL = """
+SELECT review_id, count(*) AS row_count,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM review_rows r2
+                              WHERE r2.review_id = r.review_id)) AS distinct_versions
+FROM review_rows r WHERE review_id IS NOT NULL
+GROUP BY review_id HAVING count(*) > 1
+"""
+
+PARENT_CONFLICTS_SQL = f"""
+WITH std AS ({STANDARDIZED_REVIEWS_SQL})
+SELECT product_id, CAST(count(DISTINCT product_parent) AS INTEGER) AS parent_count,
+       list_sort(list(DISTINCT product_parent) FILTER (WHERE product_parent IS NOT NULL)) AS parents,
+       count(*) AS row_count
+FROM std GROUP BY product_id HAVING count(DISTINCT product_parent) >= 2
+"""
+
+PARENT_CONFLICT_COMPONENTS_SQL = f"""
+WITH RECURSIVE
+pairs AS (
+  SELECT DISTINCT product_id, product_parent FROM ({STANDARDIZED_REVIEWS_SQL}) std
+  WHERE product_parent IS NOT NULL
+),
+links AS (
+  SELECT DISTINCT a.product_parent AS a, b.product_parent AS b
+  FROM pairs a JOIN pairs b USING (product_id)
+),
+reach(src, dst) AS (
+  SELECT a, b FROM links
+  UNION
+  SELECT reach.src, links.b FROM reach JOIN links ON reach.dst = links.a
+),
+comp AS (SELECT src AS product_parent, min(dst) AS component FROM reach GROUP BY src),
+sizes AS (SELECT component, count(*) AS component_size FROM comp GROUP BY component)
+SELECT product_parent, component, component_size
+FROM comp JOIN sizes USING (component) WHERE component_size >= 2
+"""
+
+CATEGORY_VARIANTS_SQL = f"""
+WITH std AS ({STANDARDIZED_REVIEWS_SQL}),
+c AS (
+  SELECT product_category, count(*) AS row_count,
+         lower(regexp_replace(product_category, '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g')) AS category_key
+  FROM std GROUP BY product_category
+)
+SELECT product_category, category_key, row_count FROM c
+WHERE category_key IN (SELECT category_key FROM c GROUP BY category_key HAVING count(*) >= 2)
+"""

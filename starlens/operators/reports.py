@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starlens.functions.parsing import rating_from_text, strict_date
-from starlens.operators.scoring import SCORE_TIE_TOLERANCE_DIGITS
+from starlens.operators.quality import CLEAN_REVIEWS_SQL
+from starlens.operators.standardize import sql_date, sql_rating
+from starlens.operators.scoring import MASTER_SCORES_SQL, SCORE_TIE_TOLERANCE_DIGITS
+from starlens.operators.sentiment import LEXICON_SENTIMENT_SQL
 
 # Score histograms: 16 bins of a quarter star over [1, 5].
 HIST_LOW, HIST_HIGH, HIST_WIDTH = 1.0, 5.0, 0.25
@@ -154,3 +157,107 @@ def stage_funnel(raw: DataFrame, master: DataFrame, marketplace: str = "US") ->
         "raw_rows", "standardized_rows", "us_rows", "clean_rows",
         master_rows.cast("bigint").alias("master_rows"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB).
+# ---------------------------------------------------------------------------
+
+def _rank_top_sql(source: str, n: int) -> str:
+    return f"""
+WITH m AS ({source}),
+c AS (SELECT product_category, count(*) AS review_count FROM m GROUP BY product_category)
+SELECT CAST(row_number() OVER (ORDER BY review_count DESC, product_category) AS INTEGER) AS rank,
+       product_category, review_count
+FROM c ORDER BY rank LIMIT {n}
+"""
+
+
+def _histogram_sql(source: str, score: str) -> str:
+    return f"""
+WITH m AS ({source}),
+b AS (
+  SELECT least(greatest(CAST(floor(({score} - 1.0) / 0.25 + 4e-9) AS INTEGER), 0), 15) AS b
+  FROM m WHERE {score} >= 1.0 - 1e-9 AND {score} <= 5.0 + 1e-9
+)
+SELECT 1.0 + 0.25 * b AS bin_start, 1.25 + 0.25 * b AS bin_end, count(*) AS review_count
+FROM b GROUP BY b ORDER BY b
+"""
+
+
+def _category_trust_sql(source: str, n: int) -> str:
+    return f"""
+WITH m AS ({source}),
+c AS (SELECT product_category, avg(final_product_score) AS avg_product_score,
+             avg(final_company_score) AS avg_company_score
+      FROM m GROUP BY product_category)
+SELECT CAST(row_number() OVER (ORDER BY round(avg_product_score, 9) DESC, product_category) AS INTEGER) AS rank,
+       product_category, avg_product_score, avg_company_score
+FROM c ORDER BY rank LIMIT {n}
+"""
+
+
+def _rating_distribution_sql(clean_sql: str) -> str:
+    return f"""
+WITH clean AS ({clean_sql}),
+c AS (SELECT star_rating, count(*) AS review_count FROM clean GROUP BY star_rating),
+t AS (SELECT *, sum(review_count) OVER () AS total FROM c),
+q AS (SELECT *, (review_count * 1000) // total AS q, (review_count * 1000) % total AS r FROM t)
+SELECT star_rating, review_count, CAST(total AS BIGINT) AS total,
+  (CASE WHEN 2 * r > total THEN q + 1
+        WHEN 2 * r = total AND q % 2 = 1 THEN q + 1 ELSE q END) / 10.0 AS percentage
+FROM q ORDER BY star_rating
+"""
+
+
+def _trend_sqls(clean_sql: str, scored_sql: str) -> dict:
+    return {
+        "yearly": f"""
+WITH clean AS ({clean_sql})
+SELECT CAST(year(review_date) AS INTEGER) AS year, count(*) AS review_count,
+       avg(star_rating) AS avg_rating
+FROM clean GROUP BY 1 ORDER BY 1
+""",
+        "monthly": f"""
+WITH clean AS ({clean_sql})
+SELECT CAST(year(review_date) AS INTEGER) AS year, CAST(month(review_date) AS INTEGER) AS month,
+       count(*) AS review_count, avg(star_rating) AS avg_rating
+FROM clean GROUP BY 1, 2 ORDER BY 1, 2
+""",
+        "verified": f"""
+WITH clean AS ({clean_sql})
+SELECT verified_purchase, count(*) AS review_count, avg(star_rating) AS avg_rating
+FROM clean GROUP BY 1 ORDER BY 1
+""",
+        "category_sentiment": f"""
+WITH scored AS ({scored_sql})
+SELECT product_category, CAST(year(review_date) AS INTEGER) AS year, count(*) AS review_count,
+       avg(sentiment_score) AS avg_sentiment
+FROM scored GROUP BY 1, 2 ORDER BY 1, 2
+""",
+    }
+
+
+
+_TRENDS = _trend_sqls(CLEAN_REVIEWS_SQL, LEXICON_SENTIMENT_SQL)
+
+TOP_CATEGORIES_SQL = _rank_top_sql(MASTER_SCORES_SQL, 10)
+RATING_DISTRIBUTION_SQL = _rating_distribution_sql(CLEAN_REVIEWS_SQL)
+PRODUCT_SCORE_HISTOGRAM_SQL = _histogram_sql(MASTER_SCORES_SQL, "final_product_score")
+COMPANY_SCORE_HISTOGRAM_SQL = _histogram_sql(MASTER_SCORES_SQL, "final_company_score")
+CATEGORY_TRUST_SCORES_SQL = _category_trust_sql(MASTER_SCORES_SQL, 15)
+YEARLY_TREND_SQL = _TRENDS["yearly"]
+MONTHLY_TREND_SQL = _TRENDS["monthly"]
+VERIFIED_RATINGS_SQL = _TRENDS["verified"]
+CATEGORY_SENTIMENT_TREND_SQL = _TRENDS["category_sentiment"]
+
+STAGE_FUNNEL_SQL = f"""
+SELECT count(*) AS raw_rows,
+  count(*) FILTER (WHERE product_id IS NOT NULL) AS standardized_rows,
+  count(*) FILTER (WHERE product_id IS NOT NULL AND marketplace = 'US') AS us_rows,
+  count(*) FILTER (WHERE product_id IS NOT NULL AND marketplace = 'US'
+                     AND ({sql_date('review_date')}) IS NOT NULL
+                     AND ({sql_rating('star_rating')}) IS NOT NULL) AS clean_rows,
+  (SELECT count(*) FROM ({MASTER_SCORES_SQL}) m) AS master_rows
+FROM review_rows
+"""

@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starlens.operators.joins import DEFAULT_ROWS_PER_TASK, lookup_join
+from starlens.operators.quality import CLEAN_REVIEWS_SQL
+from starlens.operators.sentiment import CACHED_SENTIMENT_SQL, LEXICON_SENTIMENT_SQL
 
 RATING_WEIGHT = 0.7
 SENTIMENT_WEIGHT = 0.3
@@ -180,3 +182,86 @@ def top_trusted_companies(companies: DataFrame, n: int = 10) -> DataFrame:
         "rank", "product_parent", "final_company_score", "average_product_rating",
         "sentiment_score"
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB), over word-list sentiment or cached sentiment.
+# ---------------------------------------------------------------------------
+
+
+def average_rating_sql(clean_sql: str) -> str:
+    return f"""
+WITH clean AS ({clean_sql})
+SELECT product_id, avg(star_rating) AS average_product_rating, count(*) AS review_count
+FROM clean GROUP BY product_id
+"""
+
+
+def product_scores_sql(scored_sql: str, w_r: float = RATING_WEIGHT,
+                       w_s: float = SENTIMENT_WEIGHT) -> str:
+    return f"""
+WITH scored AS ({scored_sql})
+SELECT product_id, avg(star_rating) AS average_product_rating,
+       avg(sentiment_score) AS sentiment_score,
+       CAST({w_r!r} AS DOUBLE) * avg(star_rating)
+         + CAST({w_s!r} AS DOUBLE) * avg(sentiment_score) AS final_product_score
+FROM scored GROUP BY product_id
+"""
+
+
+def company_scores_sql(scored_sql: str, w_r: float = RATING_WEIGHT,
+                       w_s: float = SENTIMENT_WEIGHT) -> str:
+    return f"""
+WITH scored AS ({scored_sql}),
+pm AS (SELECT product_id, avg(star_rating) AS pm FROM scored GROUP BY product_id)
+SELECT product_parent, avg(pm) AS average_product_rating,
+       avg(sentiment_score) AS sentiment_score,
+       CAST({w_r!r} AS DOUBLE) * avg(pm)
+         + CAST({w_s!r} AS DOUBLE) * avg(sentiment_score) AS final_company_score
+FROM scored JOIN pm USING (product_id) GROUP BY product_parent
+"""
+
+
+def master_scores_sql(scored_sql: str) -> str:
+    return f"""
+WITH scored AS ({scored_sql}),
+p AS ({product_scores_sql(scored_sql)}),
+c AS ({company_scores_sql(scored_sql)})
+SELECT s.product_id, s.product_parent, s.product_title, s.product_category,
+       p.average_product_rating, s.sentiment_score, p.final_product_score,
+       c.final_company_score
+FROM scored s
+LEFT JOIN p ON s.product_id = p.product_id
+LEFT JOIN c ON s.product_parent = c.product_parent
+"""
+
+
+def top_products_sql(scored_sql: str, n: int = 10) -> str:
+    return f"""
+WITH p AS ({product_scores_sql(scored_sql)})
+SELECT CAST(row_number() OVER (ORDER BY round(final_product_score, 9) DESC, product_id) AS INTEGER) AS rank,
+       product_id, final_product_score, average_product_rating, sentiment_score
+FROM p ORDER BY rank LIMIT {n}
+"""
+
+
+def top_companies_sql(scored_sql: str, n: int = 10) -> str:
+    return f"""
+WITH c AS ({company_scores_sql(scored_sql)})
+SELECT CAST(row_number() OVER (ORDER BY round(final_company_score, 9) DESC, product_parent) AS INTEGER) AS rank,
+       product_parent, final_company_score, average_product_rating, sentiment_score
+FROM c WHERE product_parent IS NOT NULL ORDER BY rank LIMIT {n}
+"""
+
+
+
+AVERAGE_PRODUCT_RATING_SQL = average_rating_sql(CLEAN_REVIEWS_SQL)
+PRODUCT_SCORES_SQL = product_scores_sql(LEXICON_SENTIMENT_SQL)
+PRODUCT_SCORES_EVEN_WEIGHTS_SQL = product_scores_sql(LEXICON_SENTIMENT_SQL, 0.5, 0.5)
+COMPANY_SCORES_SQL = company_scores_sql(LEXICON_SENTIMENT_SQL)
+MASTER_SCORES_SQL = master_scores_sql(LEXICON_SENTIMENT_SQL)
+TOP_TRUSTED_PRODUCTS_SQL = top_products_sql(LEXICON_SENTIMENT_SQL)
+TOP_TRUSTED_COMPANIES_SQL = top_companies_sql(LEXICON_SENTIMENT_SQL)
+CACHED_PRODUCT_SCORES_SQL = product_scores_sql(CACHED_SENTIMENT_SQL)
+CACHED_COMPANY_SCORES_SQL = company_scores_sql(CACHED_SENTIMENT_SQL)
+CACHED_MASTER_SCORES_SQL = master_scores_sql(CACHED_SENTIMENT_SQL)

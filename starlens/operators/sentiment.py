@@ -24,6 +24,7 @@ from starlens.functions.sentiment import (
 )
 from starlens.lineage import materialize
 from starlens.operators.joins import lookup_join
+from starlens.operators.quality import CLEAN_REVIEWS_SQL
 
 # A word is a maximal run of Unicode letters.
 WORD_PATTERN = r"\p{L}+"
@@ -217,3 +218,110 @@ def sentiment_backlog(clean: DataFrame, latest: DataFrame,
     )
     valid = latest.where(F.col("status") == "scored").select("review_id")
     return texts.join(valid, "review_id", "left_anti")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB). Tables: review_rows, sentiment_terms, review_logits.
+# ---------------------------------------------------------------------------
+
+
+_SQL_TEXT = ("CASE WHEN review_body IS NULL OR review_body = '' THEN NULL "
+             "ELSE substring(review_body, 1, 1000) END")
+
+
+def _sql_stars_of_d(d: str) -> str:
+    num = " + ".join(f"{k}.0 * exp({d} * ({k} - 3) / 2.0)" for k in range(1, 6))
+    den = " + ".join(f"exp({d} * ({k} - 3) / 2.0)" for k in range(1, 6))
+    return f"(({num}) / ({den}))"
+
+
+SENTIMENT_INPUT_SQL = f"""
+WITH clean AS ({CLEAN_REVIEWS_SQL})
+SELECT review_id, {_SQL_TEXT} AS sentiment_text,
+       CAST(length({_SQL_TEXT}) AS INTEGER) AS text_chars,
+       CASE WHEN ({_SQL_TEXT}) IS NULL THEN 'empty' ELSE 'text' END AS status
+FROM clean
+"""
+
+LEXICON_SENTIMENT_SQL = f"""
+WITH clean AS ({CLEAN_REVIEWS_SQL}),
+w AS (
+  SELECT term, max(CASE WHEN polarity = 1 THEN 1 ELSE 0 END)
+             - max(CASE WHEN polarity = -1 THEN 1 ELSE 0 END) AS weight
+  FROM sentiment_terms GROUP BY term
+),
+t AS (SELECT *, row_number() OVER () AS rid, {_SQL_TEXT} AS txt FROM clean),
+words AS (
+  SELECT rid, unnest(regexp_extract_all(lower(txt), '\\p{{L}}+')) AS word
+  FROM t WHERE txt IS NOT NULL
+),
+hits AS (SELECT rid, sum(weight) AS d FROM words JOIN w ON word = term GROUP BY rid)
+SELECT t.* EXCLUDE (rid, txt),
+  CASE WHEN txt IS NULL THEN 3.0
+       ELSE {_sql_stars_of_d('CAST(coalesce(hits.d, 0) AS DOUBLE)')} END AS sentiment_score
+FROM t LEFT JOIN hits USING (rid)
+"""
+
+
+def _sql_expected_stars(a: str) -> str:
+    m = f"list_max({a})"
+    num = " + ".join(f"{k}.0 * exp({a}[{k}] - {m})" for k in range(1, 6))
+    den = " + ".join(f"exp({a}[{k}] - {m})" for k in range(1, 6))
+    return (f"CASE WHEN {a} IS NULL OR len({a}) <> 5 "
+            f"OR len(list_filter({a}, lambda x: x IS NULL)) > 0 THEN NULL "
+            f"ELSE ({num}) / ({den}) END")
+
+
+LOGITS_EXPECTED_STARS_SQL = f"""
+SELECT review_id, run_id, scored_at, {_sql_expected_stars('logits')} AS expected_stars
+FROM review_logits
+"""
+
+LOGITS_WITH_FALLBACK_SQL = f"""
+SELECT review_id, run_id, scored_at,
+       coalesce({_sql_expected_stars('logits')}, 3.0) AS sentiment_score,
+       CASE WHEN ({_sql_expected_stars('logits')}) IS NULL THEN 'error' ELSE 'scored' END AS status
+FROM review_logits
+"""
+
+LATEST_LOGITS_SQL = f"""
+WITH f AS ({LOGITS_WITH_FALLBACK_SQL}),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY review_id
+           ORDER BY scored_at DESC, run_id DESC, sentiment_score ASC, status DESC) AS rn
+  FROM f
+)
+SELECT review_id, run_id, scored_at, sentiment_score, status FROM r WHERE rn = 1
+"""
+
+CACHED_SENTIMENT_SQL = f"""
+WITH clean AS ({CLEAN_REVIEWS_SQL}), latest AS ({LATEST_LOGITS_SQL})
+SELECT clean.*,
+  CASE WHEN review_body IS NULL OR review_body = '' THEN 3.0
+       ELSE coalesce(latest.sentiment_score, 3.0) END AS sentiment_score
+FROM clean LEFT JOIN latest USING (review_id)
+"""
+
+SENTIMENT_STATUS_COUNTS_SQL = f"""
+WITH clean AS ({CLEAN_REVIEWS_SQL}), latest AS ({LATEST_LOGITS_SQL}),
+s AS (
+  SELECT CASE WHEN review_body IS NULL OR review_body = '' THEN 'empty'
+              WHEN latest.status = 'scored' THEN 'scored' ELSE 'error' END AS status
+  FROM clean LEFT JOIN latest USING (review_id)
+)
+SELECT status, count(*) AS review_count,
+       count(*) / sum(count(*)) OVER () AS share
+FROM s GROUP BY status
+"""
+
+SENTIMENT_BACKLOG_SQL = f"""
+WITH clean AS ({CLEAN_REVIEWS_SQL}), latest AS ({LATEST_LOGITS_SQL}),
+t AS (
+  SELECT review_id, min(substring(review_body, 1, 1000)) AS sentiment_text
+  FROM clean
+  WHERE review_id IS NOT NULL AND review_body IS NOT NULL AND review_body <> ''
+  GROUP BY review_id
+)
+SELECT t.review_id, t.sentiment_text FROM t
+WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.review_id = t.review_id AND l.status = 'scored')
+"""

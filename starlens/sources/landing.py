@@ -122,3 +122,27 @@ def read_landed_files(spark: SparkSession, root: str, subdir: str = "landing",
     files = (reader.option("recursiveFileLookup", True)
              .option("pathGlobFilter", "*.tsv").load(path))
     return lines_of_files(files, root)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the line table ``review_file_lines``.
+# ---------------------------------------------------------------------------
+
+_SQL_FIELDS = ",\n  ".join(
+    f"NULLIF(string_split(line, chr(9))[{i + 1}], '') AS {c}" for i, c in enumerate(REVIEW_COLUMNS)
+)
+
+UNQUOTED_REVIEW_LINES_SQL = f"""
+SELECT file_name, line_no,
+  {_SQL_FIELDS}
+FROM review_file_lines WHERE line_no > 1 AND line <> ''
+"""
+
+HEADER_CHECK_SQL = f"""
+SELECT file_name, min(arrived_at) AS arrived_at, count(*) AS line_count,
+  coalesce(bool_or(line_no = 1 AND line = '{REVIEW_HEADER.replace(chr(9), "' || chr(9) || '")}'), false) AS header_ok,
+  count(*) FILTER (WHERE line_no > 1 AND line <> '') AS data_rows,
+  count(*) FILTER (WHERE line_no > 1 AND line <> '' AND len(string_split(line, chr(9))) < {N_FIELDS}) AS short_rows,
+  count(*) FILTER (WHERE line_no > 1 AND line <> '' AND len(string_split(line, chr(9))) > {N_FIELDS}) AS long_rows
+FROM review_file_lines GROUP BY file_name
+"""
