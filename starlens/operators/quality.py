@@ -46,7 +46,9 @@ def _vote_values(rows: DataFrame, columns) -> DataFrame:
 
 def _with_all_columns(spark, stats: DataFrame, columns) -> DataFrame:
     """One row per vote column, even when a column has no values at all."""
-    names = spark.createDataFrame([(c,) for c in columns], "column_name string")
+    names = spark.range(1).select(
+        F.explode(F.array(*[F.lit(c) for c in columns])).alias("column_name")
+    )
     return names.join(stats, "column_name", "left")
 
 

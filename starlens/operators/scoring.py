@@ -5,9 +5,10 @@
 Plan shape
 ----------
 Scored reviews are reduced once to one row per (product, parent) pair with
-row count, rating sum and sentiment sum. Partial aggregation does most of
-that reduction before the shuffle, so a product or parent holding a large
-share of the reviews costs no more than any other. Product and company
+row count, rating sum and sentiment sum, and that rollup is materialized.
+Partial aggregation does most of the reduction before the shuffle, so a
+product or parent holding a large share of the reviews costs no more than
+any other. Product and company
 scores are then small aggregates of the pair table, and the master table
 is a single join of the reviews with a per-pair lookup (product score and
 company score together), salted for hot pairs.
@@ -20,6 +21,7 @@ rows x product mean / rows.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starlens.lineage import materialize
 from starlens.operators.joins import DEFAULT_ROWS_PER_TASK, lookup_join
 from starlens.operators.quality import CLEAN_REVIEWS_SQL
 from starlens.operators.sentiment import CACHED_SENTIMENT_SQL, LEXICON_SENTIMENT_SQL
@@ -92,11 +94,32 @@ class TrustTables:
     def __init__(self, scored: DataFrame, rating_weight=RATING_WEIGHT,
                  sentiment_weight=SENTIMENT_WEIGHT, sentiment: str = "sentiment_score"):
         self.scored = scored
-        self.pairs = pair_rollup(scored, sentiment)
-        self.products = product_scores_from_pairs(self.pairs, rating_weight, sentiment_weight)
-        self.companies = company_scores_from_pairs(
-            self.pairs, self.products, rating_weight, sentiment_weight
-        )
+        self.weights = (rating_weight, sentiment_weight)
+        self._rollup = pair_rollup(scored, sentiment)
+        self._pairs = None
+
+    @property
+    def pairs(self) -> DataFrame:
+        """The pair rollup, materialized on first use.
+
+        Company scores and the master lookup read it in several branches;
+        materializing it keeps each branch from re-reading (and re-scoring)
+        the reviews.
+        """
+        if self._pairs is None:
+            self._pairs = materialize(self._rollup)
+        return self._pairs
+
+    @property
+    def products(self) -> DataFrame:
+        source = self._pairs if self._pairs is not None else self._rollup
+        return product_scores_from_pairs(source, *self.weights)
+
+    @property
+    def companies(self) -> DataFrame:
+        pairs = self.pairs
+        return company_scores_from_pairs(pairs, product_scores_from_pairs(pairs, *self.weights),
+                                         *self.weights)
 
     def product_scores(self) -> DataFrame:
         return self.products.select("product_id", "average_product_rating",
@@ -112,13 +135,14 @@ class TrustTables:
         A NULL parent gets no company score, although company scores hold a
         NULL-parent group: a review without a parent has no company.
         """
+        pairs = self.pairs
         companies = self.companies.where(F.col("product_parent").isNotNull()).select(
             "product_parent", "final_company_score"
         )
         products = self.products.select("product_id", "average_product_rating",
                                         "final_product_score")
         return (
-            self.pairs.select("product_id", "product_parent", "n")
+            pairs.select("product_id", "product_parent", "n")
             .join(products, "product_id")
             .join(companies, "product_parent", "left")
         )
