@@ -29,9 +29,15 @@ from starlens.operators.quality import CLEAN_REVIEWS_SQL
 # A word is a maximal run of Unicode letters.
 WORD_PATTERN = r"\p{L}+"
 
+# Word lists up to this size are matched with one regex per polarity.
+MAX_REGEX_TERMS = 5_000
+
 # Largest word list shipped to every task as a map; larger lists are joined.
 MAX_BROADCAST_TERMS = 2_000_000
 
+# A regex that matches nothing.
+_NO_MATCH = "(?!)"
+
 
 def sentiment_input(clean: DataFrame, max_chars: int = MAX_TEXT_CHARS) -> DataFrame:
     """Text each clean review hands to a scorer, with its length and status."""
@@ -76,17 +82,30 @@ def _with_score_from_hits(df: DataFrame, text, net_hits, output: str) -> DataFra
 
 def lexicon_sentiment(clean: DataFrame, terms: DataFrame, max_chars: int = MAX_TEXT_CHARS,
                       output: str = "sentiment_score",
+                      max_regex_terms: int = MAX_REGEX_TERMS,
                       max_broadcast_terms: int = MAX_BROADCAST_TERMS) -> DataFrame:
     """Clean rows plus a word-list sentiment score in [1, 5]; every row kept.
 
-    A word list is a small dictionary, so normally it travels to the tasks
-    once as a map (one scalar subquery) and each text is scored in place,
-    with no shuffle. The list's size is checked first; a list too large to
-    ship is joined with the exploded words instead.
+    The word list's size is checked once and picks the plan:
+
+    * up to ``max_regex_terms`` terms: each polarity becomes one pattern that
+      matches a whole word from the list; hits are counted by code-generated
+      regex matching, no per-word lambda. The patterns are built by scalar
+      subqueries over the word list, so nothing passes through the driver.
+    * up to ``max_broadcast_terms``: the list travels to the tasks once as a
+      map and each word of a text is looked up in it.
+    * beyond that: words are exploded and joined with the list.
+    No plan shuffles the reviews unless the list is too large to ship.
     """
     weights = term_weights(terms)
     text = prepared_text("review_body", max_chars)
-    if weights.count() <= max_broadcast_terms:
+    n_terms = weights.count()
+    if n_terms <= max_regex_terms:
+        lowered = F.lower(text)
+        hits = (F.size(F.regexp_extract_all(lowered, _polarity_pattern(weights, 1), 0))
+                - F.size(F.regexp_extract_all(lowered, _polarity_pattern(weights, -1), 0)))
+        return _with_score_from_hits(clean, text, F.coalesce(hits, F.lit(0)), output)
+    if n_terms <= max_broadcast_terms:
         weight_map = weights.agg(
             F.map_from_entries(F.collect_list(F.struct("term", "weight")))
         ).scalar()
@@ -99,6 +118,24 @@ def lexicon_sentiment(clean: DataFrame, terms: DataFrame, max_chars: int = MAX_T
     return _lexicon_by_join(clean, weights, text, output)
 
 
+def _polarity_pattern(weights: DataFrame, polarity: int):
+    """Scalar subquery: a regex matching any listed word of one polarity as a whole word.
+
+    Only terms made of letters can equal a word, so only those enter the
+    pattern; with none, the pattern matches nothing.
+    """
+    listed = weights.where(
+        (F.col("weight") == polarity) & F.col("term").rlike(r"^\p{L}+$")
+    )
+    return listed.agg(
+        F.when(F.count(F.lit(1)) == 0, F.lit(_NO_MATCH)).otherwise(
+            F.concat(F.lit(r"(?<!\p{L})(?:"),
+                     F.array_join(F.collect_list("term"), "|"),
+                     F.lit(r")(?!\p{L})"))
+        )
+    ).scalar()
+
+
 def _lexicon_by_join(clean: DataFrame, weights: DataFrame, text, output: str) -> DataFrame:
     """Word-list scoring for lists too large to ship: explode, join, sum, join back.
 

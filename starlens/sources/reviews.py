@@ -15,19 +15,38 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input read as fewer splits than the session's parallelism.
+
+    A table stored as one or two large row groups is read by one or two
+    tasks, leaving the rest of the cluster idle during the per-row work
+    (parsing, sentiment). Such inputs are redistributed round-robin;
+    inputs already split at least that finely are returned unchanged, so
+    large tables never pay for the extra shuffle. Filters and column
+    pruning still reach the scan below the redistribution.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def read_review_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw review records (all strings), checked for the fifteen review columns."""
-    return require_review_columns(spark.read.parquet(table_path(data_dir, "review_rows")))
+    rows = spark.read.parquet(table_path(data_dir, "review_rows"))
+    return spread(require_review_columns(rows))
 
 
 def read_landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of landed review files: file_name, line_no, arrived_at, line."""
-    return spark.read.parquet(table_path(data_dir, "review_file_lines"))
+    return spread(spark.read.parquet(table_path(data_dir, "review_file_lines")))
 
 
 def read_review_logits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cached scorer output: review_id, run_id, scored_at, logits."""
-    return spark.read.schema(REVIEW_LOGITS_SCHEMA).parquet(table_path(data_dir, "review_logits"))
+    return spread(
+        spark.read.schema(REVIEW_LOGITS_SCHEMA).parquet(table_path(data_dir, "review_logits"))
+    )
 
 
 def read_sentiment_terms(spark: SparkSession, data_dir: str) -> DataFrame:

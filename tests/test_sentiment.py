@@ -53,16 +53,21 @@ LEXICON_CASES = [
     (None, 3.0), ("", 3.0), ("Good but bad.", 3.0), ("Good.", 3.905633),
     ("Great, excellent.", 4.451942), ("Terrible, awful.", 1.548058),
     ("GOOD.", 3.905633), ("super", 3.905633), ("goodness", 3.0),
-    (" " * 1000 + "great", 3.0), ("   ", 3.0),
+    (" " * 1000 + "great", 3.0), ("   ", 3.0), ("good-great!bad", 3.905633),
+    ("très bon, Fantástico", 3.0), ("goodgood good", 3.905633),
 ]
 
 
-@pytest.mark.parametrize("route", ["map", "join"])
+ROUTES = {"regex": (10_000, 10_000), "map": (0, 10_000), "join": (0, 0)}
+
+
+@pytest.mark.parametrize("route", sorted(ROUTES))
 def test_lexicon_scores(spark, route):
     terms = spark.createDataFrame(TERMS, TERMS_SCHEMA)
     clean = _clean(spark, [b for b, _ in LEXICON_CASES])
-    limit = 0 if route == "join" else 10_000
-    out = lexicon_sentiment(clean, terms, max_broadcast_terms=limit).orderBy(
+    max_regex, max_map = ROUTES[route]
+    out = lexicon_sentiment(clean, terms, max_regex_terms=max_regex,
+                            max_broadcast_terms=max_map).orderBy(
         F.expr("int(substring(review_id, 2))")).collect()
     assert len(out) == len(LEXICON_CASES)
     for (body, expected), row in zip(LEXICON_CASES, out):
@@ -70,6 +75,19 @@ def test_lexicon_scores(spark, route):
         assert row["sentiment_score"] == pytest.approx(expected, abs=1e-6), body
 
 
+@pytest.mark.parametrize("route", sorted(ROUTES))
+def test_lexicon_with_empty_and_odd_word_lists(spark, route):
+    clean = _clean(spark, ["good bad", "", "n't good"])
+    max_regex, max_map = ROUTES[route]
+    empty = spark.createDataFrame([], TERMS_SCHEMA)
+    out = lexicon_sentiment(clean, empty, max_regex_terms=max_regex, max_broadcast_terms=max_map)
+    assert [r["sentiment_score"] for r in out.collect()] == [3.0, 3.0, 3.0]
+    odd = spark.createDataFrame([(1, "n't", -1, "en"), (2, "good", 1, "en"), (3, "good", -1, "xx")],
+                                TERMS_SCHEMA)
+    out = lexicon_sentiment(clean, odd, max_regex_terms=max_regex, max_broadcast_terms=max_map)
+    assert [r["sentiment_score"] for r in out.collect()] == [3.0, 3.0, 3.0]
+
+
 def test_prepared_text_counts_code_points(spark):
     body = "é" * 999 + "😀" + "tail"
     row = spark.createDataFrame([(body,)], "b string").select(prepared_text("b")).first()
