@@ -5,10 +5,11 @@
         scored + scores --join--> master_trust_score
         published tables --aggregate--> funnel and reports
 
-Sentiment is computed once: the scored reviews are materialized (checkpoint
-in the session's shared checkpoint folder when it has one) and every output
-reads that copy. Reports read the published tables, so no report repeats
-upstream work. The sentiment source is pluggable: the word-list scorer, the
+``review_master`` is published first and scoring reads the written table.
+Sentiment is computed once: the narrow scored rows (keys, rating, date,
+score; no texts) are materialized (checkpoint in the session's shared
+checkpoint folder when it has one) and every output reads that copy.
+Reports read the published tables, so no report repeats upstream work. The sentiment source is pluggable: the word-list scorer, the
 scorer cache of an earlier model run, or live model inference.
 """
 
@@ -29,6 +30,10 @@ from starlens.sources.sinks import DEFAULT_FORMAT, DEFAULT_NAMESPACE, publish_ta
 
 OUTPUT_TABLES = ("review_master", "product_scores", "parent_scores", "master_trust_score")
 
+# Columns of the scored reviews that the trust scores and reports use.
+SCORED_COLUMNS = ("product_id", "product_parent", "product_title", "product_category",
+                  "star_rating", "review_date", "sentiment_score")
+
 
 @dataclass
 class TrustJobConfig:
@@ -94,17 +99,25 @@ def run_trust_job(raw: DataFrame, score_sentiment, config: TrustJobConfig = None
     require_review_columns(raw)
     std = standardize_reviews(raw, config.marketplace)
     clean = clean_reviews(std, config.marketplace, config.iqr_multiplier, config.exact_fences)
-    scored = materialize(score_sentiment(clean))
+
+    result = TrustJobResult()
+    # review_master is written first; scoring reads the written table, so
+    # the raw parse and the fences are not repeated downstream.
+    review_master = (
+        publish_table(clean, "review_master", config.namespace, config.table_format)
+        if publish else clean
+    )
+    result.tables["review_master"] = review_master
+    # Score every text once and keep only what the aggregates need.
+    scored = materialize(score_sentiment(review_master).select(*SCORED_COLUMNS))
 
     trust = TrustTables(scored, config.rating_weight, config.sentiment_weight)
     outputs = {
-        "review_master": scored.select(*clean.columns),
         "product_scores": trust.product_scores(),
         "parent_scores": trust.company_scores(),
         "master_trust_score": trust.master_scores(config.rows_per_task),
     }
-    result = TrustJobResult()
-    for name in OUTPUT_TABLES:
+    for name in OUTPUT_TABLES[1:]:
         df = outputs[name]
         result.tables[name] = (
             publish_table(df, name, config.namespace, config.table_format) if publish else df
