@@ -122,6 +122,49 @@ def verified_ratings(clean: DataFrame) -> DataFrame:
     ).orderBy("verified_purchase")
 
 
+def vine_ratings(clean: DataFrame) -> DataFrame:
+    """Review count and mean rating per ``vine`` value as delivered (invited vs ordinary reviews)."""
+    return clean.groupBy("vine").agg(
+        F.count(F.lit(1)).alias("review_count"), F.avg("star_rating").alias("avg_rating")
+    ).orderBy("vine")
+
+
+# A review whose sentiment and stars differ by at least this much disagrees.
+DISAGREEMENT_STARS = 2.0
+
+
+def sentiment_rating_gap(scored: DataFrame) -> DataFrame:
+    """Per category: mean stars, mean sentiment, mean gap (sentiment - stars) and
+    the share of reviews whose text and stars disagree by two stars or more."""
+    gap = F.col("sentiment_score") - F.col("star_rating")
+    return scored.groupBy("product_category").agg(
+        F.count(F.lit(1)).alias("review_count"),
+        F.avg("star_rating").alias("avg_rating"),
+        F.avg("sentiment_score").alias("avg_sentiment"),
+        F.avg(gap).alias("avg_gap"),
+        (F.count_if(F.abs(gap) >= F.lit(DISAGREEMENT_STARS)) / F.count(F.lit(1))).alias(
+            "disagreement_share"),
+    ).orderBy("product_category")
+
+
+def prolific_reviewers(clean: DataFrame, top_n: int = 20) -> DataFrame:
+    """The ``top_n`` customers with the most clean reviews, with their products,
+    mean rating and share of all clean reviews; ties by customer_id."""
+    per_customer = clean.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("review_count"),
+        F.count_distinct("product_id").alias("product_count"),
+        F.avg("star_rating").alias("avg_rating"),
+    )
+    total = clean.agg(F.count(F.lit(1))).scalar()
+    order = [F.col("review_count").desc(), F.col("customer_id").asc()]
+    top = per_customer.orderBy(*order).limit(top_n)
+    return top.select(
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+        "customer_id", "review_count", "product_count", "avg_rating",
+        (F.col("review_count") / total).alias("share"),
+    )
+
+
 def category_sentiment_trend(scored: DataFrame) -> DataFrame:
     """Mean review sentiment per category and calendar year."""
     return scored.groupBy(
@@ -251,6 +294,33 @@ MONTHLY_TREND_SQL = _TRENDS["monthly"]
 VERIFIED_RATINGS_SQL = _TRENDS["verified"]
 CATEGORY_SENTIMENT_TREND_SQL = _TRENDS["category_sentiment"]
 
+VINE_RATINGS_SQL = f"""
+WITH clean AS ({CLEAN_REVIEWS_SQL})
+SELECT vine, count(*) AS review_count, avg(star_rating) AS avg_rating
+FROM clean GROUP BY 1 ORDER BY 1
+"""
+
+PROLIFIC_REVIEWERS_SQL = f"""
+WITH clean AS ({CLEAN_REVIEWS_SQL}),
+c AS (
+  SELECT customer_id, count(*) AS review_count, count(DISTINCT product_id) AS product_count,
+         avg(star_rating) AS avg_rating
+  FROM clean WHERE customer_id IS NOT NULL GROUP BY customer_id
+)
+SELECT CAST(row_number() OVER (ORDER BY review_count DESC, customer_id) AS INTEGER) AS rank,
+       customer_id, review_count, product_count, avg_rating,
+       review_count / (SELECT count(*) FROM clean) AS share
+FROM c ORDER BY rank LIMIT 20
+"""
+
+SENTIMENT_RATING_GAP_SQL = f"""
+WITH scored AS ({LEXICON_SENTIMENT_SQL})
+SELECT product_category, count(*) AS review_count, avg(star_rating) AS avg_rating,
+       avg(sentiment_score) AS avg_sentiment, avg(sentiment_score - star_rating) AS avg_gap,
+       count(*) FILTER (WHERE abs(sentiment_score - star_rating) >= 2.0) / count(*) AS disagreement_share
+FROM scored GROUP BY 1 ORDER BY 1
+"""
+
 STAGE_FUNNEL_SQL = f"""
 SELECT count(*) AS raw_rows,
   count(*) FILTER (WHERE product_id IS NOT NULL) AS standardized_rows,

@@ -244,6 +244,18 @@ def category_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.category_sentiment_trend(_lexicon(spark, data_dir))
 
 
+def vine_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.vine_ratings(_clean(spark, data_dir))
+
+
+def sentiment_rating_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.sentiment_rating_gap(_lexicon(spark, data_dir))
+
+
+def prolific_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.prolific_reviewers(_clean(spark, data_dir))
+
+
 def stage_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.stage_funnel(read_review_rows(spark, data_dir), master_scores(spark, data_dir))
 

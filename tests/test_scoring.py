@@ -100,3 +100,14 @@ def test_top_categories_ties(spark):
     df = spark.createDataFrame(rows, "product_category string")
     got = [(r["rank"], r["product_category"]) for r in reports.top_categories(df, 3).collect()]
     assert got == [(1, "c"), (2, ""), (3, "a")]
+
+
+def test_prolific_reviewers_against_brute_force(spark):
+    rows = ([("c1", "P1", 5)] * 4 + [("c2", "P1", 1), ("c2", "P2", 3)] + [("c3", "P3", 4)] * 2
+            + [(None, "P9", 2)] * 5 + [("c0", "P1", 2)] * 2)
+    df = spark.createDataFrame(rows, "customer_id string, product_id string, star_rating int")
+    got = [(r["rank"], r["customer_id"], r["review_count"], r["product_count"])
+           for r in reports.prolific_reviewers(df, top_n=3).collect()]
+    assert got == [(1, "c1", 4, 1), (2, "c0", 2, 1), (3, "c2", 2, 2)]
+    share = reports.prolific_reviewers(df, top_n=1).first()["share"]
+    assert share == pytest.approx(4 / len(rows))
