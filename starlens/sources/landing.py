@@ -41,11 +41,15 @@ def parse_review_lines(lines: DataFrame, quoted: bool = False) -> DataFrame:
     Unquoted (default): split at every tab; missing fields NULL, fields past
     the fifteenth dropped, empty fields NULL, nothing trimmed, double quotes
     ordinary characters. ``quoted=True`` applies the CSV reader's default
-    double-quote handling to each line instead.
+    double-quote handling to each line instead, and like that reader also
+    skips lines holding only blanks.
     Line 1 of every file is skipped whatever it holds.
     """
-    fields = _quoted_fields(F.col("line")) if quoted else _unquoted_fields(F.col("line"))
-    return data_lines(lines).select("file_name", "line_no", *fields)
+    if quoted:
+        # Like the CSV file reader, also skip lines of only blanks and control characters.
+        rows = data_lines(lines).where(~F.col("line").rlike(r"^[\x00-\x20]*$"))
+        return rows.select("file_name", "line_no", *_quoted_fields(F.col("line")))
+    return data_lines(lines).select("file_name", "line_no", *_unquoted_fields(F.col("line")))
 
 
 def field_count(line: Column) -> Column:

@@ -83,3 +83,28 @@ def test_quarantine_and_clean_partition_the_rows(spark):
     reasons = [r["reason"] for r in reject_quarantine(raw).collect()]
     assert reasons == ["no_product_id", "not_us", "bad_date", "bad_rating"]
     assert clean_reviews(standardize_reviews(raw)).count() == 1
+
+
+def test_approx_fences_within_rank_error(spark):
+    """q1/q3 must be column values whose rank is within ceil(N/10000) of the exact position."""
+    import math
+
+    from starlens.operators.quality import us_rows
+    from starlens.sources.reviews import read_review_rows
+
+    from .conftest import data_root
+
+    std = standardize_reviews(read_review_rows(spark, f"{data_root()}/sf0.01"))
+    us = us_rows(std)
+    approx = {r["column_name"]: r for r in vote_fences_approx(us).collect()}
+    for col in ("helpful_votes", "total_votes"):
+        values = sorted(r[0] for r in us.select(col).where(f"{col} IS NOT NULL").collect())
+        n = len(values)
+        slack = math.ceil(0.0001 * n)
+        got = approx[col]
+        assert got["values"] == n
+        for q, p in (("q1", 0.25), ("q3", 0.75)):
+            pos = math.ceil(p * n)
+            allowed = {values[i - 1] for i in range(max(1, pos - slack), min(n, pos + slack) + 1)}
+            assert got[q] in allowed
+        assert got["fence"] == got["q3"] + 1.5 * (got["q3"] - got["q1"])
