@@ -22,6 +22,13 @@ from starlens.sources.reviews import (
 from starlens.sources.sinks import DEFAULT_NAMESPACE, publish_table
 
 
+# Namespaces of jobs whose tables differ from the word-list job's.
+CACHED_NAMESPACE = "cached_trust_scores"
+MODEL_NAMESPACE = "model_trust_scores"
+LANDING_NAMESPACE = "landed_reviews"
+MERGE_NAMESPACE = "review_merge"
+
+
 # --- standardization and quality checks -------------------------------------
 
 def _std(spark, data_dir):
@@ -72,14 +79,12 @@ def clean_reviews_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return _clean(spark, data_dir, exact=False)
 
 
-def reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.reject_quarantine(read_review_rows(spark, data_dir))
-
-
-def write_quarantine(spark: SparkSession, data_dir: str,
-                     namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
-    """Write the rejected rows with their reason as ``review_quarantine``."""
-    return publish_table(reject_quarantine(spark, data_dir), "review_quarantine", namespace)
+def reject_quarantine(spark: SparkSession, data_dir: str,
+                      namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
+    """Write the rejected raw rows with their reason as ``review_quarantine``
+    (beside ``review_master``) and return them read back."""
+    rejected = quality.reject_quarantine(read_review_rows(spark, data_dir))
+    return publish_table(rejected, "review_quarantine", namespace)
 
 
 # --- profiling ----------------------------------------------------------------
@@ -272,7 +277,12 @@ def review_trust_job(spark: SparkSession, data_dir: str,
 
 def cached_trust_job(spark: SparkSession, data_dir: str,
                      config: trust_job.TrustJobConfig = None) -> DataFrame:
-    """Run the batch job with sentiment from the scorer cache; return the master rows."""
+    """Run the batch job with sentiment from the scorer cache; return the master rows.
+
+    Publishes into ``cached_trust_scores`` unless told otherwise, so its tables
+    never replace those of the word-list job.
+    """
+    config = config or trust_job.TrustJobConfig(namespace=CACHED_NAMESPACE)
     result = trust_job.cached_trust_job(read_review_rows(spark, data_dir),
                                         read_review_logits(spark, data_dir), config)
     return result.master
@@ -287,6 +297,7 @@ def bert_trust_job(spark: SparkSession, data_dir: str, loader=None,
     """
     if loader is None:
         loader = lexicon_stand_in_loader(read_sentiment_terms(spark, data_dir))
+    config = config or trust_job.TrustJobConfig(namespace=MODEL_NAMESPACE)
 
     def scorer(clean):
         return model_sentiment(clean, loader, batch_size=batch_size)
@@ -325,10 +336,10 @@ def landing_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_batch_load(spark: SparkSession, data_dir: str,
-                       namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
+                       namespace: str = LANDING_NAMESPACE) -> DataFrame:
     return landing_jobs.landing_batch_load(read_landed_lines(spark, data_dir), namespace)
 
 
 def review_master_merge(spark: SparkSession, data_dir: str,
-                        namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
+                        namespace: str = MERGE_NAMESPACE) -> DataFrame:
     return landing_jobs.review_master_merge(read_landed_lines(spark, data_dir), namespace)
