@@ -77,7 +77,7 @@ def header_check(lines: DataFrame, header: str = REVIEW_HEADER) -> DataFrame:
     )
 
 
-def _relative_name(path: Column, root: str) -> Column:
+def relative_name(path: Column, root: str) -> Column:
     """Path of a file relative to ``root`` (both as URIs or plain paths)."""
     plain = F.regexp_replace(path, r"^file:(//)?", "")
     root_plain = root.rstrip("/").replace("file://", "").replace("file:", "")
@@ -97,7 +97,7 @@ def lines_of_files(files: DataFrame, root: str) -> DataFrame:
     lines = F.when(F.element_at(parts, -1) == F.lit(""),
                    F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
     exploded = files.select(
-        _relative_name(F.col("_metadata.file_path"), root).alias("file_name"),
+        relative_name(F.col("_metadata.file_path"), root).alias("file_name"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
         F.posexplode(lines).alias("pos", "line"),
     )

@@ -1,6 +1,7 @@
 """Reading review tables and tab-separated review dumps."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starlens.schema import (
     RAW_REVIEW_SCHEMA,
@@ -8,6 +9,7 @@ from starlens.schema import (
     SENTIMENT_TERMS_SCHEMA,
     require_review_columns,
 )
+from starlens.sources.landing import relative_name
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -57,7 +59,7 @@ def read_sentiment_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_review_tsv(spark: SparkSession, path: str, quoted: bool = True,
-                    declared_schema: bool = True) -> DataFrame:
+                    declared_schema: bool = True, name_root: str = None) -> DataFrame:
     """Tab-separated review dumps with a header line; every field a string.
 
     With ``declared_schema`` the fifteen review columns are read by position
@@ -65,7 +67,8 @@ def read_review_tsv(spark: SparkSession, path: str, quoted: bool = True,
     from the header, extra columns are kept, and the review columns are
     checked. ``quoted=False`` turns off double-quote handling, for dumps
     whose texts contain stray quotes. Empty fields read as NULL and nothing
-    is trimmed. ``path`` may be a folder or a glob.
+    is trimmed. ``path`` may be a folder or a glob. With ``name_root`` each
+    row also carries ``file_name``, its file's path relative to that folder.
     """
     reader = spark.read.options(
         header=True,
@@ -76,5 +79,10 @@ def read_review_tsv(spark: SparkSession, path: str, quoted: bool = True,
         ignoreTrailingWhiteSpace=False,
     )
     if declared_schema:
-        return reader.schema(RAW_REVIEW_SCHEMA).csv(path)
-    return require_review_columns(reader.option("inferSchema", False).csv(path))
+        rows = reader.schema(RAW_REVIEW_SCHEMA).csv(path)
+    else:
+        rows = require_review_columns(reader.option("inferSchema", False).csv(path))
+    if name_root is not None:
+        rows = rows.select(relative_name(F.col("_metadata.file_path"), name_root)
+                           .alias("file_name"), *rows.columns)
+    return rows
