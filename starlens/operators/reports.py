@@ -22,9 +22,19 @@ HIST_LOW, HIST_HIGH, HIST_WIDTH = 1.0, 5.0, 0.25
 EDGE_TOLERANCE = 1e-9
 
 
-def top_categories(master: DataFrame, top_n: int = 10) -> DataFrame:
-    """Categories with the most reviews; ties broken by category name."""
-    counts = master.groupBy("product_category").agg(F.count(F.lit(1)).alias("review_count"))
+def _row_count(count_col):
+    return F.count(F.lit(1)) if count_col is None else F.sum(count_col)
+
+
+def top_categories(rows: DataFrame, top_n: int = 10, count_col: str = None) -> DataFrame:
+    """Categories with the most reviews; ties broken by category name.
+
+    ``rows`` holds one row per review (master or clean rows carry the same
+    categories one to one), or pre-counted rows whose counts are in
+    ``count_col``.
+    """
+    counts = rows.groupBy("product_category").agg(
+        _row_count(count_col).cast("bigint").alias("review_count"))
     order = [F.col("review_count").desc(), F.col("product_category").asc()]
     top = counts.orderBy(*order).limit(top_n)
     return top.select(
@@ -55,25 +65,41 @@ def rating_distribution(clean: DataFrame) -> DataFrame:
 
 
 def score_histogram(master: DataFrame, score: str, low: float = HIST_LOW,
-                    high: float = HIST_HIGH, width: float = HIST_WIDTH) -> DataFrame:
+                    high: float = HIST_HIGH, width: float = HIST_WIDTH,
+                    count_col: str = None) -> DataFrame:
     """Count of master rows per score bin [low + b*width, low + (b+1)*width).
 
     The top edge ``high`` falls in the last bin; NULL and out-of-range scores
-    fall in none. Only non-empty bins are returned.
+    fall in none. Only non-empty bins are returned. With ``count_col`` each
+    input row stands for that many master rows sharing its score.
     """
     n_bins = int(round((high - low) / width))
     s = F.col(score)
     in_range = (s >= F.lit(low - EDGE_TOLERANCE)) & (s <= F.lit(high + EDGE_TOLERANCE))
     raw_bin = F.floor((s - F.lit(low)) / F.lit(width) + F.lit(EDGE_TOLERANCE / width))
     b = F.least(F.greatest(raw_bin, F.lit(0)), F.lit(n_bins - 1))
-    binned = master.where(in_range).select(b.cast("int").alias("b"))
-    counts = binned.groupBy("b").agg(F.count(F.lit(1)).alias("review_count"))
+    weight = F.lit(1) if count_col is None else F.col(count_col)
+    binned = master.where(in_range).select(b.cast("int").alias("b"), weight.alias("w"))
+    counts = binned.groupBy("b").agg(F.sum("w").cast("bigint").alias("review_count"))
     start = F.lit(low) + F.col("b") * F.lit(width)
     return counts.select(
         start.alias("bin_start"), (start + F.lit(width)).alias("bin_end"), "review_count"
     ).orderBy("bin_start")
 
 
+def product_histogram_from_scores(products: DataFrame) -> DataFrame:
+    """``product_score_histogram`` from product scores with their review counts:
+    every review of a product carries its product's score."""
+    return score_histogram(products, "final_product_score", count_col="review_count")
+
+
+def company_histogram_from_scores(companies: DataFrame) -> DataFrame:
+    """``company_score_histogram`` from company scores with their review counts;
+    reviews without a parent have no company score and are left out."""
+    named = companies.where(F.col("product_parent").isNotNull())
+    return score_histogram(named, "final_company_score", count_col="review_count")
+
+
 def product_score_histogram(master: DataFrame) -> DataFrame:
     """Histogram of ``final_product_score`` over master rows (one value per review)."""
     return score_histogram(master, "final_product_score")
@@ -90,6 +116,27 @@ def category_trust_scores(master: DataFrame, top_n: int = 15) -> DataFrame:
         F.avg("final_product_score").alias("avg_product_score"),
         F.avg("final_company_score").alias("avg_company_score"),
     )
+    return _rank_categories(agg, top_n)
+
+
+def category_trust_from_rollup(scored_rollup: DataFrame, top_n: int = 15) -> DataFrame:
+    """``category_trust_scores`` from groups of master rows that share their scores.
+
+    ``scored_rollup`` has product_category, n (rows), final_product_score and
+    final_company_score (NULL for rows without a company); the means are
+    weighted by n, which equals averaging the master rows themselves.
+    """
+    n = F.col("n")
+    has_company = F.col("final_company_score").isNotNull()
+    agg = scored_rollup.groupBy("product_category").agg(
+        (F.sum(n * F.col("final_product_score")) / F.sum(n)).alias("avg_product_score"),
+        (F.sum(F.when(has_company, n * F.col("final_company_score")))
+         / F.sum(F.when(has_company, n))).alias("avg_company_score"),
+    )
+    return _rank_categories(agg, top_n)
+
+
+def _rank_categories(agg: DataFrame, top_n: int) -> DataFrame:
     order = [F.round("avg_product_score", SCORE_TIE_TOLERANCE_DIGITS).desc(),
              F.col("product_category").asc()]
     top = agg.orderBy(*order).limit(top_n)
@@ -193,10 +240,21 @@ def stage_counts(raw: DataFrame, marketplace: str = "US") -> DataFrame:
     )
 
 
-def stage_funnel(raw: DataFrame, master: DataFrame, marketplace: str = "US") -> DataFrame:
-    """Row counts at each stage; the master count is counted from the master rows."""
-    master_rows = master.agg(F.count(F.lit(1))).scalar()
-    return stage_counts(raw, marketplace).select(
+def stage_funnel(raw: DataFrame, master: DataFrame = None, marketplace: str = "US") -> DataFrame:
+    """Row counts at each stage, in one pass over the raw rows.
+
+    With ``master`` (typically the published table, whose row count is read
+    from file metadata) its rows are counted. Without it the master count is
+    the clean count: the master table joins each clean review to lookups
+    keyed one row per key, so it keeps exactly one row per clean review, and
+    counting it would cost a full join for a number already known.
+    """
+    counts = stage_counts(raw, marketplace)
+    if master is None:
+        master_rows = F.col("clean_rows")
+    else:
+        master_rows = master.agg(F.count(F.lit(1))).scalar()
+    return counts.select(
         "raw_rows", "standardized_rows", "us_rows", "clean_rows",
         master_rows.cast("bigint").alias("master_rows"),
     )

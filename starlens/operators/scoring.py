@@ -45,9 +45,13 @@ def average_product_rating(clean: DataFrame) -> DataFrame:
     )
 
 
-def pair_rollup(scored: DataFrame, sentiment: str = "sentiment_score") -> DataFrame:
-    """Rows, rating sum and sentiment sum per (product_id, product_parent)."""
-    return scored.groupBy("product_id", "product_parent").agg(
+def score_rollup(scored: DataFrame, sentiment: str = "sentiment_score") -> DataFrame:
+    """Rows, rating sum and sentiment sum per (product_id, product_parent, product_category).
+
+    Every trust table and every score report is an aggregate of this rollup;
+    only the master table itself needs the individual reviews.
+    """
+    return scored.groupBy("product_id", "product_parent", "product_category").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("star_rating").alias("rating_sum"),
         F.sum(sentiment).alias("sentiment_sum"),
@@ -56,6 +60,7 @@ def pair_rollup(scored: DataFrame, sentiment: str = "sentiment_score") -> DataFr
 
 def product_scores_from_pairs(pairs: DataFrame, rating_weight=RATING_WEIGHT,
                               sentiment_weight=SENTIMENT_WEIGHT) -> DataFrame:
+    """Product scores from any rollup holding product_id, n, rating_sum, sentiment_sum."""
     agg = pairs.groupBy("product_id").agg(
         F.sum("n").alias("review_count"),
         (F.sum("rating_sum") / F.sum("n")).alias("average_product_rating"),
@@ -71,6 +76,7 @@ def product_scores_from_pairs(pairs: DataFrame, rating_weight=RATING_WEIGHT,
 def company_scores_from_pairs(pairs: DataFrame, products: DataFrame,
                               rating_weight=RATING_WEIGHT,
                               sentiment_weight=SENTIMENT_WEIGHT) -> DataFrame:
+    """Company scores: each row weighs in with its product's mean rating."""
     means = products.select("product_id", F.col("average_product_rating").alias("_pm"))
     agg = (
         pairs.join(means, "product_id")
@@ -89,36 +95,45 @@ def company_scores_from_pairs(pairs: DataFrame, products: DataFrame,
 
 
 class TrustTables:
-    """Product scores, company scores and the per-pair lookup of one scored input."""
+    """Trust tables and score reports of one scored input.
+
+    The (product, parent, category) rollup is materialized on first use by
+    anything that reads it more than once, so no output re-reads (or
+    re-scores) the reviews; product scores alone aggregate the reviews
+    directly in one pass.
+    """
 
     def __init__(self, scored: DataFrame, rating_weight=RATING_WEIGHT,
                  sentiment_weight=SENTIMENT_WEIGHT, sentiment: str = "sentiment_score"):
         self.scored = scored
+        self.sentiment = sentiment
         self.weights = (rating_weight, sentiment_weight)
-        self._rollup = pair_rollup(scored, sentiment)
-        self._pairs = None
+        self._rollup_plan = score_rollup(scored, sentiment)
+        self._rollup = None
 
     @property
-    def pairs(self) -> DataFrame:
-        """The pair rollup, materialized on first use.
+    def rollup(self) -> DataFrame:
+        if self._rollup is None:
+            self._rollup = materialize(self._rollup_plan)
+        return self._rollup
 
-        Company scores and the master lookup read it in several branches;
-        materializing it keeps each branch from re-reading (and re-scoring)
-        the reviews.
-        """
-        if self._pairs is None:
-            self._pairs = materialize(self._rollup)
-        return self._pairs
+    @property
+    def pairs(self) -> DataFrame:
+        """Rows and sums per (product, parent)."""
+        return self.rollup.groupBy("product_id", "product_parent").agg(
+            F.sum("n").alias("n"), F.sum("rating_sum").alias("rating_sum"),
+            F.sum("sentiment_sum").alias("sentiment_sum"),
+        )
 
     @property
     def products(self) -> DataFrame:
-        source = self._pairs if self._pairs is not None else self._rollup
+        source = self._rollup if self._rollup is not None else self._rollup_plan
         return product_scores_from_pairs(source, *self.weights)
 
     @property
     def companies(self) -> DataFrame:
-        pairs = self.pairs
-        return company_scores_from_pairs(pairs, product_scores_from_pairs(pairs, *self.weights),
+        rollup = self.rollup
+        return company_scores_from_pairs(rollup, product_scores_from_pairs(rollup, *self.weights),
                                          *self.weights)
 
     def product_scores(self) -> DataFrame:
@@ -135,21 +150,20 @@ class TrustTables:
         A NULL parent gets no company score, although company scores hold a
         NULL-parent group: a review without a parent has no company.
         """
-        pairs = self.pairs
         companies = self.companies.where(F.col("product_parent").isNotNull()).select(
             "product_parent", "final_company_score"
         )
         products = self.products.select("product_id", "average_product_rating",
                                         "final_product_score")
         return (
-            pairs.select("product_id", "product_parent", "n")
+            self.pairs.select("product_id", "product_parent", "n")
             .join(products, "product_id")
             .join(companies, "product_parent", "left")
         )
 
-    def master_scores(self, rows_per_task: int = DEFAULT_ROWS_PER_TASK,
-                      sentiment: str = "sentiment_score") -> DataFrame:
+    def master_scores(self, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
         """One row per scored review with its product and company scores."""
+        sentiment = self.sentiment
         joined = lookup_join(
             self.scored.select("product_id", "product_parent", "product_title",
                                "product_category", sentiment),
@@ -165,6 +179,28 @@ class TrustTables:
             "final_product_score", "final_company_score",
         )
 
+    def row_count(self) -> DataFrame:
+        """One row, one column: the number of scored (and master) rows."""
+        return self.rollup.agg(F.sum("n").cast("bigint").alias("rows"))
+
+    def category_counts(self) -> DataFrame:
+        """Master rows per category, from the rollup."""
+        return self.rollup.groupBy("product_category").agg(F.sum("n").alias("n"))
+
+    def scored_rollup(self) -> DataFrame:
+        """The rollup with each group's product score and company score (NULL for
+        a NULL parent): the master table, collapsed to one row per group with its
+        row count ``n``. Score reports aggregate this instead of the master rows."""
+        companies = self.companies.where(F.col("product_parent").isNotNull()).select(
+            "product_parent", "final_company_score"
+        )
+        products = self.products.select("product_id", "final_product_score")
+        return (
+            self.rollup.select("product_id", "product_parent", "product_category", "n")
+            .join(products, "product_id")
+            .join(companies, "product_parent", "left")
+        )
+
 
 def product_scores(scored: DataFrame, rating_weight=RATING_WEIGHT,
                    sentiment_weight=SENTIMENT_WEIGHT) -> DataFrame:

@@ -213,8 +213,13 @@ def model_company_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- reports --------------------------------------------------------------------
 
+def _trust(spark, data_dir):
+    return scoring.TrustTables(_lexicon(spark, data_dir))
+
+
 def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.top_categories(master_scores(spark, data_dir))
+    """Top categories of the master rows, counted on the clean rows they map one to one."""
+    return reports.top_categories(_clean(spark, data_dir))
 
 
 def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,15 +227,15 @@ def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.product_score_histogram(master_scores(spark, data_dir))
+    return reports.product_histogram_from_scores(_trust(spark, data_dir).products)
 
 
 def company_score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.company_score_histogram(master_scores(spark, data_dir))
+    return reports.company_histogram_from_scores(_trust(spark, data_dir).companies)
 
 
 def category_trust_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.category_trust_scores(master_scores(spark, data_dir))
+    return reports.category_trust_from_rollup(_trust(spark, data_dir).scored_rollup())
 
 
 def yearly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -262,7 +267,7 @@ def prolific_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.stage_funnel(read_review_rows(spark, data_dir), master_scores(spark, data_dir))
+    return reports.stage_funnel(read_review_rows(spark, data_dir))
 
 
 # --- whole jobs and publishing ---------------------------------------------------

@@ -9,7 +9,8 @@
 Sentiment is computed once: the narrow scored rows (keys, rating, date,
 score; no texts) are materialized (checkpoint in the session's shared
 checkpoint folder when it has one) and every output reads that copy.
-Reports read the published tables, so no report repeats upstream work. The sentiment source is pluggable: the word-list scorer, the
+Reports aggregate the materialized (product, parent, category) rollup, so
+no report repeats upstream work or touches individual master rows. The sentiment source is pluggable: the word-list scorer, the
 scorer cache of an earlier model run, or live model inference.
 """
 
@@ -123,15 +124,18 @@ def run_trust_job(raw: DataFrame, score_sentiment, config: TrustJobConfig = None
             publish_table(df, name, config.namespace, config.table_format) if publish else df
         )
 
-    master = result.tables["master_trust_score"]
-    clean_tbl = result.tables["review_master"]
-    result.funnel = reports.stage_funnel(raw, master, config.marketplace)
+    result.funnel = reports.stage_funnel(raw, result.tables["master_trust_score"],
+                                         config.marketplace)
+    # Reports aggregate the materialized rollup and scored rows, never the
+    # master rows: each master row's scores are those of its group.
     result.reports = {
-        "top_categories": reports.top_categories(master, config.top_categories),
-        "rating_distribution": reports.rating_distribution(clean_tbl),
-        "product_score_histogram": reports.product_score_histogram(master),
-        "company_score_histogram": reports.company_score_histogram(master),
-        "category_trust_scores": reports.category_trust_scores(master, config.top_category_trust),
+        "top_categories": reports.top_categories(trust.category_counts(), config.top_categories,
+                                                 count_col="n"),
+        "rating_distribution": reports.rating_distribution(scored),
+        "product_score_histogram": reports.product_histogram_from_scores(trust.products),
+        "company_score_histogram": reports.company_histogram_from_scores(trust.companies),
+        "category_trust_scores": reports.category_trust_from_rollup(
+            trust.scored_rollup(), config.top_category_trust),
     }
     return result
 

@@ -46,3 +46,26 @@ def test_missing_columns_fail_before_any_job(spark):
     raw = spark.createDataFrame([("US",)], "marketplace string")
     with pytest.raises(ValueError, match="lacks columns"):
         trust_job.review_trust_job(raw, raw, publish=False)
+
+
+def test_rollup_reports_equal_reports_over_master_rows(spark):
+    from starlens.operators import reports
+
+    d = f"{data_root()}/odd"
+    result = trust_job.review_trust_job(read_review_rows(spark, d), read_sentiment_terms(spark, d),
+                                        trust_job.TrustJobConfig(namespace="job_test_reports"))
+    master = result.master
+
+    def rows(df):
+        return sorted((tuple(round(v, 9) if isinstance(v, float) else v for v in r)
+                       for r in df.collect()), key=repr)
+
+    assert rows(result.reports["top_categories"]) == rows(reports.top_categories(master))
+    assert rows(result.reports["product_score_histogram"]) == rows(
+        reports.product_score_histogram(master))
+    assert rows(result.reports["company_score_histogram"]) == rows(
+        reports.company_score_histogram(master))
+    assert rows(result.reports["category_trust_scores"]) == rows(
+        reports.category_trust_scores(master))
+    assert rows(result.reports["rating_distribution"]) == rows(
+        reports.rating_distribution(result.tables["review_master"]))
