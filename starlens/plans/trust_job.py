@@ -160,6 +160,8 @@ def publish_master(spark: SparkSession, master: DataFrame,
 
 __all__ = [
     "OUTPUT_TABLES",
+    "RATING_WEIGHT",
+    "SENTIMENT_WEIGHT",
     "REVIEW_COLUMNS",
     "TrustJobConfig",
     "TrustJobResult",
