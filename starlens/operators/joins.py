@@ -9,9 +9,13 @@ holding a third of all reviews would make one task do a third of the work.
 * Keys with more than ``rows_per_task`` rows get a fan-out f = ceil(rows /
   rows_per_task). There are at most total_rows / rows_per_task such keys, a
   proven bound, so that table is broadcast.
-* Big-side rows of a hot key get a salt in [0, f) from their row position;
-  the lookup row of a hot key is repeated f times, once per salt. Other keys
-  keep salt 0 and are joined as usual.
+* Big-side rows of a hot key get a salt in [0, f) from a hash of their
+  content plus the index of the task that reads them. Both are the same
+  when a lost task is recomputed, so a retry routes every row exactly as
+  before; identical copies of one row, however many, arrive spread over the
+  input's many partitions and so over many salts. The lookup row of a hot
+  key is repeated f times, once per salt. Other keys keep salt 0 and are
+  joined as usual.
 
 Without key counts the helper is a plain left join and relies on adaptive
 execution's skew-join splitting, which needs no statistics up front.
@@ -58,10 +62,11 @@ def lookup_join(big: DataFrame, lookup: DataFrame, keys, *, key_counts: str = No
     with_fanout = big.join(
         F.broadcast(hot), _key_condition(big, hot, keys, null_safe_keys, prefix), "left"
     ).select(*big.columns, "_fanout")
+    spread = F.xxhash64(*[F.col(c) for c in big.columns]) + F.spark_partition_id()
     salted = with_fanout.withColumn(
         "_salt",
         F.when(F.col("_fanout").isNull(), F.lit(0)).otherwise(
-            F.pmod(F.monotonically_increasing_id(), F.col("_fanout")).cast("int")
+            F.pmod(spread, F.col("_fanout")).cast("int")
         ),
     ).drop("_fanout")
 
