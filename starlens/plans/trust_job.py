@@ -1,17 +1,18 @@
 """The batch trust job: raw reviews in, four published tables and reports out.
 
-    raw --standardize--> typed --quality checks--> clean --sentiment--> scored
-        scored --aggregate--> product_scores, parent_scores
-        scored + scores --join--> master_trust_score
-        published tables --aggregate--> funnel and reports
+    raw --standardize--> typed --quality checks--> clean = review_master (published)
+    review_master --sentiment--> scored (narrow, materialized)
+    scored --rollup--> product_scores, parent_scores, reports
+    scored + per-pair scores --join--> master_trust_score
 
 ``review_master`` is published first and scoring reads the written table.
 Sentiment is computed once: the narrow scored rows (keys, rating, date,
 score; no texts) are materialized (checkpoint in the session's shared
 checkpoint folder when it has one) and every output reads that copy.
 Reports aggregate the materialized (product, parent, category) rollup, so
-no report repeats upstream work or touches individual master rows. The sentiment source is pluggable: the word-list scorer, the
-scorer cache of an earlier model run, or live model inference.
+no report repeats upstream work or touches individual master rows. The
+sentiment source is pluggable: the word-list scorer, the scorer cache of an
+earlier model run, or live model inference.
 """
 
 from dataclasses import dataclass, field

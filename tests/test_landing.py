@@ -5,7 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from starlens.plans.landing_jobs import landing_batch_load, merge_latest, review_master_merge
+from starlens.plans.landing_jobs import landing_batch_load, review_master_merge
 from starlens.schema import REVIEW_COLUMNS, REVIEW_HEADER
 from starlens.sources.landing import header_check, parse_review_lines, read_landed_files
 from starlens.sources.reviews import read_review_tsv
@@ -100,4 +100,3 @@ def test_batch_load_fences_over_all_files(spark):
                              publish=False).collect()
     assert len(out) == 4
     assert max(r["helpful_votes"] for r in out) == 0.0
-    assert merge_latest is not None
