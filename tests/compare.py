@@ -47,8 +47,10 @@ def _rows(df: pd.DataFrame):
 
 
 def _sort_key(row):
-    return tuple((0, "") if v is None else (1, repr(round(v, 6)) if isinstance(v, float) else repr(v))
-                 for v in row)
+    """Exact columns first, then floats to 9 decimals, so float noise cannot pair rows crosswise."""
+    exact = tuple((0, "") if v is None else (1, repr(v)) for v in row if not isinstance(v, float))
+    floats = tuple(round(v, 9) for v in row if isinstance(v, float))
+    return exact, floats
 
 
 def _close(a, b, tol):
