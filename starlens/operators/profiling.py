@@ -178,7 +178,7 @@ def category_variants(std: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# The same results as DuckDB SQL.
 # ---------------------------------------------------------------------------
 
 

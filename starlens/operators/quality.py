@@ -165,7 +165,7 @@ def reject_quarantine(raw: DataFrame, marketplace: str = "US") -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# The same results as DuckDB SQL.
 # ---------------------------------------------------------------------------
 
 US_ROWS_SQL = f"SELECT * FROM ({STANDARDIZED_REVIEWS_SQL}) std WHERE marketplace = 'US'"

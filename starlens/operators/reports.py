@@ -261,7 +261,7 @@ def stage_funnel(raw: DataFrame, master: DataFrame = None, marketplace: str = "U
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# The same results as DuckDB SQL.
 # ---------------------------------------------------------------------------
 
 def _rank_top_sql(source: str, n: int) -> str:

@@ -245,7 +245,7 @@ def top_trusted_companies(companies: DataFrame, n: int = 10) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB), over word-list sentiment or cached sentiment.
+# The same results as DuckDB SQL, over word-list sentiment or cached sentiment.
 # ---------------------------------------------------------------------------
 
 

@@ -258,7 +258,7 @@ def sentiment_backlog(clean: DataFrame, latest: DataFrame,
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB). Tables: review_rows, sentiment_terms, review_logits.
+# The same results as DuckDB SQL. Tables: review_rows, sentiment_terms, review_logits.
 # ---------------------------------------------------------------------------
 
 

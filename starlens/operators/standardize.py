@@ -92,8 +92,8 @@ def standardize_date(raw: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating what the operators above return. Tests run
-# it over the same tables and compare. ``review_rows`` is the raw table.
+# The same results stated as DuckDB SQL; tests run it over the same tables
+# and compare. ``review_rows`` is the raw table.
 # ---------------------------------------------------------------------------
 
 

@@ -39,7 +39,7 @@ SCORED_COLUMNS = ("product_id", "product_parent", "product_title", "product_cate
 
 @dataclass
 class TrustJobConfig:
-    """Parameters of the batch trust job, with the defaults of the original job."""
+    """Parameters of the batch trust job and their defaults."""
 
     marketplace: str = "US"
     iqr_multiplier: float = 1.5

@@ -129,7 +129,7 @@ def read_landed_files(spark: SparkSession, root: str, subdir: str = "landing",
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the line table ``review_file_lines``.
+# The same results as DuckDB SQL over the line table ``review_file_lines``.
 # ---------------------------------------------------------------------------
 
 _SQL_FIELDS = ",\n  ".join(

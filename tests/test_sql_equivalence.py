@@ -70,7 +70,7 @@ CASES = {
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, name, scale):
+def test_matches_sql(spark, name, scale):
     job, sql = CASES[name]
     data_dir = f"{data_root()}/{scale}"
     assert_same_rows(job(spark, data_dir), sql, data_dir)
