@@ -125,7 +125,7 @@ def _polarity_pattern(weights: DataFrame, polarity: int):
     pattern; with none, the pattern matches nothing.
     """
     listed = weights.where(
-        (F.col("weight") == polarity) & F.col("term").rlike(r"^\p{L}+$")
+        (F.col("weight") == polarity) & F.col("term").rlike(r"^\p{L}+\z")
     )
     return listed.agg(
         F.when(F.count(F.lit(1)) == 0, F.lit(_NO_MATCH)).otherwise(

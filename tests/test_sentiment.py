@@ -77,15 +77,15 @@ def test_lexicon_scores(spark, route):
 
 @pytest.mark.parametrize("route", sorted(ROUTES))
 def test_lexicon_with_empty_and_odd_word_lists(spark, route):
-    clean = _clean(spark, ["good bad", "", "n't good"])
+    clean = _clean(spark, ["good bad", "", "n't good", "bad\nthing"])
     max_regex, max_map = ROUTES[route]
     empty = spark.createDataFrame([], TERMS_SCHEMA)
     out = lexicon_sentiment(clean, empty, max_regex_terms=max_regex, max_broadcast_terms=max_map)
-    assert [r["sentiment_score"] for r in out.collect()] == [3.0, 3.0, 3.0]
-    odd = spark.createDataFrame([(1, "n't", -1, "en"), (2, "good", 1, "en"), (3, "good", -1, "xx")],
-                                TERMS_SCHEMA)
+    assert [r["sentiment_score"] for r in out.collect()] == [3.0, 3.0, 3.0, 3.0]
+    odd = spark.createDataFrame([(1, "n't", -1, "en"), (2, "good", 1, "en"), (3, "good", -1, "xx"),
+                                 (4, "bad\n", -1, "en")], TERMS_SCHEMA)
     out = lexicon_sentiment(clean, odd, max_regex_terms=max_regex, max_broadcast_terms=max_map)
-    assert [r["sentiment_score"] for r in out.collect()] == [3.0, 3.0, 3.0]
+    assert [r["sentiment_score"] for r in out.collect()] == [3.0, 3.0, 3.0, 3.0]
 
 
 def test_prepared_text_counts_code_points(spark):
