@@ -94,12 +94,14 @@ def vote_fences_approx(us: DataFrame, columns=VOTE_COLUMNS, multiplier: float =
 
 def _fence_rows(spark, stats: DataFrame, columns, multiplier: float) -> DataFrame:
     q1, q3 = F.col("q1").cast("int"), F.col("q3").cast("int")
+    # In doubles: q3 - q1 can exceed the integer range for extreme vote values.
+    spread = q3.cast("double") - q1.cast("double")
     return _with_all_columns(spark, stats, columns).select(
         "column_name",
         F.coalesce(F.col("values"), F.lit(0)).cast("bigint").alias("values"),
         q1.alias("q1"),
         q3.alias("q3"),
-        (q3.cast("double") + F.lit(float(multiplier)) * (q3 - q1).cast("double")).alias("fence"),
+        (q3.cast("double") + F.lit(float(multiplier)) * spread).alias("fence"),
     )
 
 
@@ -193,7 +195,7 @@ q AS (
 names AS (SELECT * FROM (VALUES ('helpful_votes'), ('total_votes')) t(column_name))
 SELECT names.column_name, CAST(coalesce(q.n, 0) AS BIGINT) AS "values",
        CAST(q1 AS INTEGER) AS q1, CAST(q3 AS INTEGER) AS q3,
-       CAST(q3 AS DOUBLE) + 1.5 * CAST(q3 - q1 AS DOUBLE) AS fence
+       CAST(q3 AS DOUBLE) + 1.5 * (CAST(q3 AS DOUBLE) - CAST(q1 AS DOUBLE)) AS fence
 FROM names LEFT JOIN q USING (column_name)
 """
 

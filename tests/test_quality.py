@@ -24,6 +24,7 @@ def _us(spark, values):
     ([0, 0, 0, 0, 9], 0, 0, 0.0),
     ([5], 5, 5, 5.0),
     ([None, 2, None, 1], 1, 2, 3.5),
+    ([-2_000_000_000, 2_000_000_000], -2_000_000_000, 2_000_000_000, 8_000_000_000.0),
 ])
 def test_exact_fences(spark, values, q1, q3, fence):
     for approx in (False, True):
