@@ -104,13 +104,22 @@ class TrustTables:
     """
 
     def __init__(self, scored: DataFrame, rating_weight=RATING_WEIGHT,
-                 sentiment_weight=SENTIMENT_WEIGHT, sentiment: str = "sentiment_score"):
+                 sentiment_weight=SENTIMENT_WEIGHT, sentiment: str = "sentiment_score",
+                 rollup: DataFrame = None):
         self.scored = scored
         self.sentiment = sentiment
         self.weights = (rating_weight, sentiment_weight)
-        self._rollup_plan = score_rollup(scored, sentiment)
+        self._rollup_plan = rollup if rollup is not None else score_rollup(scored, sentiment)
         self._rollup = None
 
+    @classmethod
+    def from_rollup(cls, rollup: DataFrame, rating_weight=RATING_WEIGHT,
+                    sentiment_weight=SENTIMENT_WEIGHT) -> "TrustTables":
+        """Trust tables of a precomputed rollup (product_id, product_parent,
+        product_category, n, rating_sum, sentiment_sum); everything but the
+        row-level master table is available."""
+        return cls(None, rating_weight, sentiment_weight, rollup=rollup)
+
     @property
     def rollup(self) -> DataFrame:
         if self._rollup is None:
@@ -163,6 +172,8 @@ class TrustTables:
 
     def master_scores(self, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
         """One row per scored review with its product and company scores."""
+        if self.scored is None:
+            raise ValueError("the master table needs the scored reviews, not only their rollup")
         sentiment = self.sentiment
         joined = lookup_join(
             self.scored.select("product_id", "product_parent", "product_title",

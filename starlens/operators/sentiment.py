@@ -215,6 +215,31 @@ def cached_sentiment(clean: DataFrame, latest: DataFrame,
     return joined.withColumn(output, score).drop("_cached")
 
 
+def cached_score_rollup(clean: DataFrame, latest: DataFrame) -> DataFrame:
+    """The trust-score rollup of clean rows scored from the cache, without a row-level join.
+
+    Clean rows are first counted per (review id, empty text, product, parent,
+    category), so every copy of a review collapses map-side into one row
+    before the join with the cache; a review delivered very often cannot
+    load one task. Each group then carries its cached score times its rows.
+    Columns: product_id, product_parent, product_category, n, rating_sum,
+    sentiment_sum.
+    """
+    groups = clean.groupBy(
+        "review_id", _is_empty_body().alias("is_empty"),
+        "product_id", "product_parent", "product_category",
+    ).agg(F.count(F.lit(1)).alias("n"), F.sum("star_rating").alias("rating_sum"))
+    cache = latest.select("review_id", F.col("sentiment_score").alias("_cached"))
+    score = F.when(F.col("is_empty"), F.lit(NEUTRAL_SCORE)).otherwise(
+        F.coalesce(F.col("_cached"), F.lit(NEUTRAL_SCORE)))
+    return (
+        groups.join(cache, "review_id", "left")
+        .groupBy("product_id", "product_parent", "product_category")
+        .agg(F.sum("n").alias("n"), F.sum("rating_sum").alias("rating_sum"),
+             F.sum(F.col("n") * score).alias("sentiment_sum"))
+    )
+
+
 def sentiment_status_counts(clean: DataFrame, latest: DataFrame) -> DataFrame:
     """Clean reviews by scoring outcome: empty, scored or error, with shares.
 

@@ -199,16 +199,17 @@ def top_trusted_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.top_trusted_companies(company_scores(spark, data_dir))
 
 
-def _cached(spark, data_dir):
-    return sentiment.cached_sentiment(_clean(spark, data_dir), _latest(spark, data_dir))
+def _cached_trust(spark, data_dir):
+    rollup = sentiment.cached_score_rollup(_clean(spark, data_dir), _latest(spark, data_dir))
+    return scoring.TrustTables.from_rollup(rollup)
 
 
 def model_sentiment_product_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scoring.product_scores(_cached(spark, data_dir))
+    return _cached_trust(spark, data_dir).product_scores()
 
 
 def model_company_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scoring.company_scores(_cached(spark, data_dir))
+    return _cached_trust(spark, data_dir).company_scores()
 
 
 # --- reports --------------------------------------------------------------------
