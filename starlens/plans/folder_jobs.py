@@ -40,42 +40,52 @@ def _clean(spark, data_dir, exact=True):
 
 
 def standardize_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text columns standardized: marketplace bucket, ids as delivered, trimmed title, defaulted category."""
     return standardize.standardize_text(read_review_rows(spark, data_dir))
 
 
 def standardize_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text columns standardized: marketplace bucket, ids as delivered, trimmed title, defaulted category."""
     return standardize.standardize_rating(read_review_rows(spark, data_dir))
 
 
 def standardize_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record's delivered rating text beside its clamped 1-5 integer rating."""
     return standardize.standardize_votes(read_review_rows(spark, data_dir))
 
 
 def standardize_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Helpful and total votes as integers: missing -> 0, junk -> NULL."""
     return standardize.standardize_date(read_review_rows(spark, data_dir))
 
 
 def standardize_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record's delivered date text beside its strict calendar-date parse."""
     return _std(spark, data_dir)
 
 
 def vote_fences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All standardization rules in one pass; records without a product id dropped."""
     return quality.vote_fences(quality.us_rows(_std(spark, data_dir)))
 
 
 def vote_fences_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact upper outlier fence of each vote column over the US reviews."""
     return quality.vote_fences_approx(quality.us_rows(_std(spark, data_dir)))
 
 
 def clip_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vote fences from mergeable quantile sketches (rank error about N/10000)."""
     return quality.clip_votes(_std(spark, data_dir))
 
 
 def clean_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """US reviews' vote columns clipped at their exact fences; every row kept."""
     return _clean(spark, data_dir)
 
 
 def clean_reviews_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The review_master content: US reviews, votes clipped, valid date and rating."""
     return _clean(spark, data_dir, exact=False)
 
 
@@ -90,26 +100,32 @@ def reject_quarantine(spark: SparkSession, data_dir: str,
 # --- profiling ----------------------------------------------------------------
 
 def column_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean reviews with fences from approximate quartiles."""
     return profiling.column_quality_profile(read_review_rows(spark, data_dir))
 
 
 def duplicate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw column: NULLs, blank values and values standardization cannot parse."""
     return profiling.duplicate_reviews(read_review_rows(spark, data_dir))
 
 
 def distinct_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review ids delivered more than once, with how many differing versions."""
     return profiling.distinct_reviews(read_review_rows(spark, data_dir))
 
 
 def parent_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw records with exact repeats removed; differing versions kept."""
     return profiling.parent_conflicts(_std(spark, data_dir))
 
 
 def parent_conflict_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products filed under two or more parent companies."""
     return profiling.parent_conflict_components(_std(spark, data_dir))
 
 
 def category_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parent companies grouped by shared products into connected groups."""
     return profiling.category_variants(_std(spark, data_dir))
 
 
@@ -125,30 +141,37 @@ def _latest(spark, data_dir):
 
 
 def sentiment_input(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category spellings that differ only in case or surrounding white space."""
     return sentiment.sentiment_input(_clean(spark, data_dir))
 
 
 def lexicon_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text each clean review hands to a scorer (first 1000 code points), or empty."""
     return _lexicon(spark, data_dir)
 
 
 def sentiment_expected_stars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean reviews scored 1-5 by the word-list scorer."""
     return sentiment.logits_expected_stars(read_review_logits(spark, data_dir))
 
 
 def sentiment_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected stars of every cached scoring; NULL for invalid logits."""
     return sentiment.logits_with_fallback(read_review_logits(spark, data_dir))
 
 
 def latest_logits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cached scoring with a usable score: expected stars, or 3.0 and status error."""
     return _latest(spark, data_dir)
 
 
 def sentiment_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current cached score per review id, the latest scoring winning."""
     return sentiment.sentiment_status_counts(_clean(spark, data_dir), _latest(spark, data_dir))
 
 
 def sentiment_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean reviews by scoring outcome (empty, scored, error) with shares."""
     return sentiment.sentiment_backlog(_clean(spark, data_dir), _latest(spark, data_dir))
 
 
@@ -169,14 +192,17 @@ def bert_sentiment_scoring(spark: SparkSession, data_dir: str, loader=None,
 # --- trust scores ---------------------------------------------------------------
 
 def average_product_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review ids whose text still needs a model scoring, with the text."""
     return scoring.average_product_rating(_clean(spark, data_dir))
 
 
 def product_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's mean clean star rating and clean review count."""
     return scoring.product_scores(_lexicon(spark, data_dir))
 
 
 def company_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product trust scores from word-list sentiment (the product_scores table)."""
     return scoring.company_scores(_lexicon(spark, data_dir))
 
 
@@ -188,14 +214,17 @@ def product_scores_reweighted(spark: SparkSession, data_dir: str,
 
 
 def master_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parent-company trust scores weighted by reviews (the parent_scores table)."""
     return scoring.master_scores(_lexicon(spark, data_dir))
 
 
 def top_trusted_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every clean review with its product's and parent's trust scores."""
     return scoring.top_trusted_products(product_scores(spark, data_dir))
 
 
 def top_trusted_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten products with the highest trust score."""
     return scoring.top_trusted_companies(company_scores(spark, data_dir))
 
 
@@ -205,10 +234,12 @@ def _cached_trust(spark, data_dir):
 
 
 def model_sentiment_product_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten parent companies with the highest trust score."""
     return _cached_trust(spark, data_dir).product_scores()
 
 
 def model_company_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product trust scores from cached model scorings instead of the word list."""
     return _cached_trust(spark, data_dir).company_scores()
 
 
@@ -224,50 +255,62 @@ def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parent-company trust scores from cached model scorings."""
     return reports.rating_distribution(_clean(spark, data_dir))
 
 
 def product_score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean reviews per star with counts and half-to-even percentages."""
     return reports.product_histogram_from_scores(_trust(spark, data_dir).products)
 
 
 def company_score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Master rows per quarter-star bin of the product trust score."""
     return reports.company_histogram_from_scores(_trust(spark, data_dir).companies)
 
 
 def category_trust_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Master rows per quarter-star bin of the company trust score."""
     return reports.category_trust_from_rollup(_trust(spark, data_dir).scored_rollup())
 
 
 def yearly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories ranked by their reviews' mean product trust score; top fifteen."""
     return reports.yearly_trend(_clean(spark, data_dir))
 
 
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean reviews and mean rating per calendar year."""
     return reports.monthly_trend(_clean(spark, data_dir))
 
 
 def verified_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean reviews and mean rating per calendar month."""
     return reports.verified_ratings(_clean(spark, data_dir))
 
 
 def category_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review count and mean rating per verified_purchase value."""
     return reports.category_sentiment_trend(_lexicon(spark, data_dir))
 
 
 def vine_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean word-list sentiment per category and year."""
     return reports.vine_ratings(_clean(spark, data_dir))
 
 
 def sentiment_rating_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review count and mean rating per vine value (invited vs ordinary reviews)."""
     return reports.sentiment_rating_gap(_lexicon(spark, data_dir))
 
 
 def prolific_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category, how far review text sentiment and star ratings disagree."""
     return reports.prolific_reviewers(_clean(spark, data_dir))
 
 
 def stage_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty customers with the most clean reviews and their share."""
     return reports.stage_funnel(read_review_rows(spark, data_dir))
 
 
@@ -334,18 +377,22 @@ def tsv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tsv_scan_unquoted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts at each stage of the batch job: raw, standardized, US, clean, master."""
     return landing.parse_review_lines(read_landed_lines(spark, data_dir), quoted=False)
 
 
 def landing_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed lines parsed as unquoted tab-separated reviews, with file and line."""
     return landing.header_check(read_landed_lines(spark, data_dir))
 
 
 def landing_batch_load(spark: SparkSession, data_dir: str,
                        namespace: str = LANDING_NAMESPACE) -> DataFrame:
+    """Per landed file: header validity and counts of data, short and long lines."""
     return landing_jobs.landing_batch_load(read_landed_lines(spark, data_dir), namespace)
 
 
 def review_master_merge(spark: SparkSession, data_dir: str,
                         namespace: str = MERGE_NAMESPACE) -> DataFrame:
+    """All landed files parsed, standardized and cleaned together; written as review_master."""
     return landing_jobs.review_master_merge(read_landed_lines(spark, data_dir), namespace)
