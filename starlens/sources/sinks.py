@@ -16,10 +16,14 @@ def ensure_namespace(spark: SparkSession, namespace: str) -> None:
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
 
 
-def table_location(spark: SparkSession, namespace: str, table: str) -> str:
-    """Storage folder of ``table``: a sub-folder of the namespace's location."""
+def table_location(spark: SparkSession, namespace: str, table: str) -> str | None:
+    """Storage folder of ``table``: a sub-folder of the namespace's location,
+    or None when the catalog reports no location for the namespace."""
+    if not namespace:
+        return None
     info = {r[0]: r[1] for r in spark.sql(f"DESCRIBE NAMESPACE {namespace}").collect()}
-    return f"{info['Location'].rstrip('/')}/{table}"
+    location = info.get("Location")
+    return f"{location.rstrip('/')}/{table}" if location else None
 
 
 def publish_table(df: DataFrame, table: str, namespace: str = DEFAULT_NAMESPACE,
@@ -38,7 +42,9 @@ def publish_table(df: DataFrame, table: str, namespace: str = DEFAULT_NAMESPACE,
     ensure_namespace(spark, namespace)
     name = qualified(namespace, table)
     path = location or table_location(spark, namespace, table)
-    writer = df.write.format(fmt).mode("overwrite").option("path", path)
+    writer = df.write.format(fmt).mode("overwrite")
+    if path:
+        writer = writer.option("path", path)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(name)
