@@ -9,6 +9,8 @@ lets Catalyst prune their columns.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starlens.lineage import materialize
+
 from starlens.operators import profiling, quality, reports, scoring, sentiment, standardize
 from starlens.operators.inference import lexicon_stand_in_loader, model_sentiment
 from starlens.plans import landing_jobs, trust_job
@@ -214,8 +216,14 @@ def product_scores_reweighted(spark: SparkSession, data_dir: str,
 
 
 def master_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every clean review with its product's and parent's trust scores."""
-    return scoring.master_scores(_lexicon(spark, data_dir))
+    """Every clean review with its product's and parent's trust scores.
+
+    The narrow scored rows are materialized first, so the raw reviews are
+    read and scored once although both the rollup and the row-level join
+    use them.
+    """
+    scored = materialize(_lexicon(spark, data_dir).select(*trust_job.SCORED_COLUMNS))
+    return scoring.TrustTables(scored).master_scores()
 
 
 def top_trusted_products(spark: SparkSession, data_dir: str) -> DataFrame:
