@@ -100,3 +100,31 @@ def test_batch_load_fences_over_all_files(spark):
                              publish=False).collect()
     assert len(out) == 4
     assert max(r["helpful_votes"] for r in out) == 0.0
+
+
+def test_tsv_reader_with_header_names(spark, scratch_dir):
+    import pytest
+
+    path = os.path.join(scratch_dir, "named", "part.tsv")
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    with open(path, "w") as f:
+        f.write(REVIEW_HEADER + "\textra\n" + _review(marketplace="US", product_id="P1") + "\tx\n")
+    df = read_review_tsv(spark, path, declared_schema=False)
+    assert df.columns == [*REVIEW_COLUMNS, "extra"]
+    assert df.first()["extra"] == "x"
+    bad = os.path.join(scratch_dir, "bad", "part.tsv")
+    os.makedirs(os.path.dirname(bad), exist_ok=True)
+    with open(bad, "w") as f:
+        f.write("marketplace\tproduct_id\nUS\tP1\n")
+    with pytest.raises(ValueError, match="lacks columns"):
+        read_review_tsv(spark, bad, declared_schema=False)
+
+
+def test_spread_only_narrow_inputs(spark):
+    from starlens.sources.reviews import spread
+
+    parallelism = spark.sparkContext.defaultParallelism
+    narrow = spark.range(100).coalesce(1)
+    assert spread(narrow).rdd.getNumPartitions() == parallelism
+    wide = spark.range(0, 100, 1, parallelism * 2)
+    assert spread(wide) is wide
