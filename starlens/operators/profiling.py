@@ -101,16 +101,19 @@ def parent_conflicts(std: DataFrame) -> DataFrame:
     return per_product.where(F.col("parent_count") >= 2)
 
 
-def parent_conflict_components(std: DataFrame, max_iterations: int = 100) -> DataFrame:
+def parent_conflict_components(std: DataFrame) -> DataFrame:
     """Parents linked through shared products, grouped into connected components.
 
     Each product links all its parents; links chain. The components are
     found by min-label propagation on the parent-product graph: a product
     takes the smallest label among its parents, a parent the smallest among
-    its products, until nothing changes. Every round is two grouped
-    aggregates and a join, with no pair enumeration within a product, and
-    the labels are materialized each round to keep the plan short.
-    Output: one row per parent in a component of two or more parents.
+    its products; then each parent also takes the label of its label
+    (pointer jumping), which halves long chains every round. Rounds repeat
+    until no label changes; labels only ever decrease, so this always ends.
+    Every round is grouped aggregates and joins, with no pair enumeration
+    within a product, and the labels are materialized each round to keep
+    the plan short. Output: one row per parent in a component of two or
+    more parents; the component is named by its smallest parent.
     """
     edges = (
         std.where(F.col("product_parent").isNotNull())
@@ -122,7 +125,7 @@ def parent_conflict_components(std: DataFrame, max_iterations: int = 100) -> Dat
     labels = materialize(
         edges.select("product_parent").distinct().withColumn("label", F.col("product_parent"))
     )
-    for _ in range(max_iterations):
+    while True:
         product_label = (
             edges.join(labels, "product_parent")
             .groupBy("product_id").agg(F.min("label").alias("plabel"))
@@ -131,15 +134,21 @@ def parent_conflict_components(std: DataFrame, max_iterations: int = 100) -> Dat
             edges.join(product_label, "product_id")
             .groupBy("product_parent").agg(F.min("plabel").alias("new_label"))
         )
+        stepped = labels.join(proposed, "product_parent", "left").select(
+            "product_parent", "label",
+            F.least(F.col("label"), F.coalesce("new_label", "label")).alias("stepped"),
+        )
+        label_of = labels.select(F.col("product_parent").alias("_node"),
+                                 F.col("label").alias("_node_label"))
         updated = materialize(
-            labels.join(proposed, "product_parent", "left").select(
+            stepped.join(label_of, stepped["stepped"] == label_of["_node"], "left").select(
                 "product_parent",
-                F.least(F.col("label"), F.coalesce("new_label", "label")).alias("label"),
-                (F.coalesce(F.col("new_label"), F.col("label")) < F.col("label")).alias("changed"),
+                F.least(F.col("stepped"), F.coalesce("_node_label", "stepped")).alias("new"),
+                F.col("label").alias("old"),
             )
         )
-        changed = updated.where("changed").limit(1).count()
-        labels = updated.select("product_parent", "label")
+        changed = updated.where(F.col("new") < F.col("old")).limit(1).count()
+        labels = updated.select("product_parent", F.col("new").alias("label"))
         if changed == 0:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))

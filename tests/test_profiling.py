@@ -89,3 +89,12 @@ def test_results_do_not_depend_on_partitioning(spark):
     one = {tuple(r) for r in parent_conflict_components(df.coalesce(1)).collect()}
     many = {tuple(r) for r in parent_conflict_components(df.repartition(13, F.rand(3))).collect()}
     assert one == many
+
+
+def test_components_long_chain(spark):
+    # Parents c00 - c01 - ... - c39 linked in a chain through products P0..P38.
+    pairs = []
+    for i in range(39):
+        pairs += [(f"P{i}", f"c{i:02d}"), (f"P{i}", f"c{i + 1:02d}")]
+    got = {tuple(r) for r in parent_conflict_components(_std(spark, pairs)).collect()}
+    assert got == {(f"c{i:02d}", "c00", 40) for i in range(40)}
