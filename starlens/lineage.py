@@ -11,19 +11,30 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 
+def _context(spark):
+    """The SparkContext of a classic session; None for a Spark Connect session."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def checkpoint_dir(spark) -> str | None:
     """The shared checkpoint folder of the session, or None."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured
-    return spark.sparkContext.getCheckpointDir()
+    sc = _context(spark)
+    return sc.getCheckpointDir() if sc is not None else None
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and return a DataFrame that reads the stored rows."""
     spark = df.sparkSession
-    if checkpoint_dir(spark):
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(checkpoint_dir(spark))
+    folder = checkpoint_dir(spark)
+    if folder:
+        sc = _context(spark)
+        if sc is not None and sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(folder)
         return df.checkpoint(eager=True)
     return df.persist(StorageLevel.MEMORY_AND_DISK)

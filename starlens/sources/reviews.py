@@ -27,8 +27,13 @@ def spread(df: DataFrame) -> DataFrame:
     large tables never pay for the extra shuffle. Filters and column
     pruning still reach the scan below the redistribution.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
+    try:
+        parallelism = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) read the input as is.
+        return df
+    if splits < parallelism:
         return df.repartition(parallelism)
     return df
 
