@@ -215,22 +215,26 @@ SELECT review_id,
 FROM us
 """
 
-CLEAN_REVIEWS_SQL = f"""
-WITH us AS ({US_ROWS_SQL}),
-f AS ({VOTE_FENCES_SQL}),
+def clean_reviews_sql(std_sql: str) -> str:
+    """DuckDB text of the quality checks over any standardized source (extra columns kept)."""
+    us_sql = f"SELECT * FROM ({std_sql}) std WHERE marketplace = 'US'"
+    return f"""
+WITH us AS ({us_sql}),
+f AS ({_fences_sql(us_sql)}),
 fh AS (SELECT fence FROM f WHERE column_name = 'helpful_votes'),
 ft AS (SELECT fence FROM f WHERE column_name = 'total_votes')
-SELECT marketplace, customer_id, review_id, product_id, product_parent, product_title,
-  product_category, star_rating,
+SELECT * REPLACE (
   CASE WHEN helpful_votes > (SELECT fence FROM fh) THEN (SELECT fence FROM fh)
        ELSE CAST(helpful_votes AS DOUBLE) END AS helpful_votes,
   CASE WHEN total_votes > (SELECT fence FROM ft) THEN (SELECT fence FROM ft)
-       ELSE CAST(total_votes AS DOUBLE) END AS total_votes,
-  vine, verified_purchase, review_headline, review_body, review_date
+       ELSE CAST(total_votes AS DOUBLE) END AS total_votes)
 FROM us
 WHERE review_date IS NOT NULL AND star_rating IS NOT NULL
 """
 
+
+CLEAN_REVIEWS_SQL = clean_reviews_sql(STANDARDIZED_REVIEWS_SQL)
+
 REJECTED_REVIEWS_SQL = f"""
 WITH r AS (
   SELECT *,

@@ -336,3 +336,10 @@ TOP_TRUSTED_COMPANIES_SQL = top_companies_sql(LEXICON_SENTIMENT_SQL)
 CACHED_PRODUCT_SCORES_SQL = product_scores_sql(CACHED_SENTIMENT_SQL)
 CACHED_COMPANY_SCORES_SQL = company_scores_sql(CACHED_SENTIMENT_SQL)
 CACHED_MASTER_SCORES_SQL = master_scores_sql(CACHED_SENTIMENT_SQL)
+
+PUBLISHED_TABLE_COUNTS_SQL = f"""
+SELECT 'review_master' AS table_name, (SELECT count(*) FROM ({CLEAN_REVIEWS_SQL}) t) AS row_count
+UNION ALL SELECT 'product_scores', (SELECT count(*) FROM ({PRODUCT_SCORES_SQL}) t)
+UNION ALL SELECT 'parent_scores', (SELECT count(*) FROM ({COMPANY_SCORES_SQL}) t)
+UNION ALL SELECT 'master_trust_score', (SELECT count(*) FROM ({MASTER_SCORES_SQL}) t)
+"""

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlens.lineage import materialize
-from starlens.operators.quality import clean_reviews
-from starlens.operators.standardize import standardize_reviews
+from starlens.operators.quality import clean_reviews, clean_reviews_sql
+from starlens.operators.standardize import sql_date, sql_rating, sql_votes, standardize_reviews
 from starlens.schema import REVIEW_COLUMNS
-from starlens.sources.landing import parse_review_lines
+from starlens.sources.landing import UNQUOTED_REVIEW_LINES_SQL, parse_review_lines
 from starlens.sources.sinks import ensure_namespace, publish_table, qualified
 
 LINEAGE = ("file_name", "line_no")
@@ -93,3 +93,44 @@ def review_master_merge(lines: DataFrame, namespace: str, reset: bool = True) ->
 
     clean = clean_reviews(spark.table(rows_table).select(*LINEAGE, *REVIEW_COLUMNS))
     return publish_table(clean.select(*LINEAGE, *REVIEW_COLUMNS), "review_master", namespace)
+
+
+# ---------------------------------------------------------------------------
+# The same results stated as DuckDB SQL over the line table review_file_lines.
+# ---------------------------------------------------------------------------
+
+STANDARDIZED_LINES_SQL = f"""
+SELECT file_name, line_no,
+  CASE WHEN marketplace = 'US' THEN 'US' ELSE 'OTHER' END AS marketplace,
+  customer_id, review_id, product_id, product_parent,
+  trim(product_title, ' ') AS product_title,
+  coalesce(trim(product_category, ' '), 'unknown') AS product_category,
+  {sql_rating('star_rating')} AS star_rating,
+  {sql_votes('helpful_votes')} AS helpful_votes,
+  {sql_votes('total_votes')} AS total_votes,
+  vine, verified_purchase, review_headline, review_body,
+  {sql_date('review_date')} AS review_date
+FROM ({UNQUOTED_REVIEW_LINES_SQL}) parsed
+WHERE product_id IS NOT NULL
+"""
+
+LANDING_BATCH_LOAD_SQL = clean_reviews_sql(STANDARDIZED_LINES_SQL)
+
+MERGED_LINES_SQL = f"""
+WITH s AS (
+  SELECT s.*, a.arrived_at
+  FROM ({STANDARDIZED_LINES_SQL}) s
+  JOIN (SELECT file_name, min(arrived_at) AS arrived_at FROM review_file_lines GROUP BY 1) a
+  USING (file_name)
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY review_id
+                               ORDER BY arrived_at DESC, file_name DESC, line_no DESC) AS rn
+  FROM s WHERE review_id IS NOT NULL
+)
+SELECT * EXCLUDE (rn, arrived_at) FROM ranked WHERE rn = 1
+UNION ALL
+SELECT * EXCLUDE (arrived_at) FROM s WHERE review_id IS NULL
+"""
+
+REVIEW_MASTER_MERGE_SQL = clean_reviews_sql(MERGED_LINES_SQL)

@@ -109,3 +109,25 @@ def test_approx_fences_within_rank_error(spark):
             allowed = {values[i - 1] for i in range(max(1, pos - slack), min(n, pos + slack) + 1)}
             assert got[q] in allowed
         assert got["fence"] == got["q3"] + 1.5 * (got["q3"] - got["q1"])
+
+
+def test_approx_clean_matches_exact_when_fences_agree(spark):
+    from starlens.operators.quality import us_rows
+    from starlens.sources.reviews import read_review_rows
+
+    from .conftest import data_root
+
+    for scale in ("sf0.01", "odd"):
+        std = standardize_reviews(read_review_rows(spark, f"{data_root()}/{scale}"))
+        exact_f = {r["column_name"]: r["fence"] for r in vote_fences(us_rows(std)).collect()}
+        approx_f = {r["column_name"]: r["fence"] for r in vote_fences_approx(us_rows(std)).collect()}
+        exact = clean_reviews(std).collect()
+        approx = clean_reviews(std, exact=False).collect()
+        assert len(exact) == len(approx)
+        if exact_f == approx_f:
+            assert sorted(map(tuple, exact), key=repr) == sorted(map(tuple, approx), key=repr)
+        else:
+            def strip(rows):
+                return sorted((r[:8] + r[10:] for r in map(tuple, rows)), key=repr)
+
+            assert strip(exact) == strip(approx)

@@ -4,6 +4,7 @@ import pytest
 
 from starlens.operators import profiling, quality, reports, scoring, sentiment, standardize
 from starlens.plans import folder_jobs as jobs
+from starlens.plans import landing_jobs
 from starlens.sources import landing
 
 from .compare import assert_same_rows
@@ -21,6 +22,9 @@ CASES = {
     "reject_quarantine": (jobs.reject_quarantine, quality.REJECTED_REVIEWS_SQL),
     "tsv_scan_unquoted": (jobs.tsv_scan_unquoted, landing.UNQUOTED_REVIEW_LINES_SQL),
     "landing_header_check": (jobs.landing_header_check, landing.HEADER_CHECK_SQL),
+    "landing_batch_load": (jobs.landing_batch_load, landing_jobs.LANDING_BATCH_LOAD_SQL),
+    "review_master_merge": (jobs.review_master_merge, landing_jobs.REVIEW_MASTER_MERGE_SQL),
+    "publish_tables": (jobs.publish_tables, scoring.PUBLISHED_TABLE_COUNTS_SQL),
     "stage_funnel": (jobs.stage_funnel, reports.STAGE_FUNNEL_SQL),
     "column_quality_profile": (jobs.column_quality_profile, profiling.COLUMN_QUALITY_PROFILE_SQL),
     "duplicate_reviews": (jobs.duplicate_reviews, profiling.DUPLICATE_REVIEWS_SQL),
