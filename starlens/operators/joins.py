@@ -37,44 +37,57 @@ def _key_condition(left: DataFrame, right: DataFrame, keys, null_safe_keys, pref
     return cond
 
 
+def hot_keys_from_counts(counts: DataFrame, keys, count_col: str,
+                         rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+    """Keys with more than ``rows_per_task`` rows and their fan-out ceil(rows / rows_per_task).
+
+    At most total_rows / rows_per_task keys qualify, which bounds the table.
+    """
+    return counts.where(F.col(count_col) > rows_per_task).select(
+        *keys, F.ceil(F.col(count_col) / F.lit(rows_per_task)).cast("int").alias("_fanout")
+    )
+
+
 def lookup_join(big: DataFrame, lookup: DataFrame, keys, *, key_counts: str = None,
-                null_safe_keys=(), rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+                hot_keys: DataFrame = None, null_safe_keys=(),
+                rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
     """Left join ``big`` to ``lookup`` (at most one row per key), salting hot keys.
 
-    ``key_counts`` names a column of ``lookup`` holding how many ``big`` rows
-    carry the key; it is not part of the output. Keys in ``null_safe_keys``
-    match NULL to NULL.
+    Hot keys come from ``hot_keys`` (keys plus ``_fanout``, see
+    ``hot_keys_from_counts``) or from ``key_counts``, a column of ``lookup``
+    holding how many ``big`` rows carry each key (not part of the output).
+    Keys in ``null_safe_keys`` match NULL to NULL.
     """
     keys = list(keys)
     null_safe_keys = set(null_safe_keys)
     prefix = "_lk_"
     values = [c for c in lookup.columns if c not in keys and c != key_counts]
 
-    if key_counts is None:
+    if key_counts is None and hot_keys is None:
         right = lookup.select(*[F.col(k).alias(prefix + k) for k in keys], *values)
         cond = _key_condition(big, right, keys, null_safe_keys, prefix)
         return big.join(right, cond, "left").select(*big.columns, *values)
 
-    fanout = F.ceil(F.col(key_counts) / F.lit(rows_per_task)).cast("int")
-    hot = lookup.where(F.col(key_counts) > rows_per_task).select(
-        *[F.col(k).alias(prefix + k) for k in keys], fanout.alias("_fanout")
-    )
-    with_fanout = big.join(
-        F.broadcast(hot), _key_condition(big, hot, keys, null_safe_keys, prefix), "left"
-    ).select(*big.columns, "_fanout")
+    if hot_keys is None:
+        hot_keys = hot_keys_from_counts(lookup, keys, key_counts, rows_per_task)
+    hot = F.broadcast(hot_keys.select(*[F.col(k).alias(prefix + k) for k in keys], "_fanout"))
+
+    with_fanout = big.join(hot, _key_condition(big, hot, keys, null_safe_keys, prefix), "left")
     spread = F.xxhash64(*[F.col(c) for c in big.columns]) + F.spark_partition_id()
-    salted = with_fanout.withColumn(
-        "_salt",
+    salted = with_fanout.select(
+        *big.columns,
         F.when(F.col("_fanout").isNull(), F.lit(0)).otherwise(
             F.pmod(spread, F.col("_fanout")).cast("int")
-        ),
-    ).drop("_fanout")
+        ).alias("_salt"),
+    )
 
-    right = lookup.select(
+    lookup_fanout = lookup.join(hot, _key_condition(lookup, hot, keys, null_safe_keys, prefix),
+                                "left")
+    right = lookup_fanout.select(
         *[F.col(k).alias(prefix + k) for k in keys],
         *values,
         F.explode(
-            F.sequence(F.lit(0), F.greatest(fanout, F.lit(1)) - 1)
+            F.sequence(F.lit(0), F.coalesce(F.col("_fanout"), F.lit(1)) - 1)
         ).alias(prefix + "salt"),
     )
     cond = _key_condition(salted, right, keys, null_safe_keys, prefix) & (

@@ -23,7 +23,7 @@ from starlens.functions.sentiment import (
     prepared_text,
 )
 from starlens.lineage import materialize
-from starlens.operators.joins import lookup_join
+from starlens.operators.joins import hot_keys_from_counts, lookup_join
 from starlens.operators.quality import CLEAN_REVIEWS_SQL
 
 # A word is a maximal run of Unicode letters.
@@ -203,12 +203,25 @@ def _is_empty_body():
     return F.col("review_body").isNull() | (F.col("review_body") == "")
 
 
-def cached_sentiment(clean: DataFrame, latest: DataFrame,
-                     output: str = "sentiment_score") -> DataFrame:
+def cached_sentiment(clean: DataFrame, latest: DataFrame, output: str = "sentiment_score",
+                     rows_per_task: int = None) -> DataFrame:
     """Clean rows plus their cached sentiment: 3.0 for an empty text, else the
-    latest cached score of the review id, else 3.0 (never scored or no id)."""
+    latest cached score of the review id, else 3.0 (never scored or no id).
+
+    With ``rows_per_task``, review ids carried by more rows than that (a
+    review delivered very many times) are salted across tasks; their count
+    comes from a narrow count of the review ids. Without it, such ids are
+    left to adaptive execution's skew splitting.
+    """
     cache = latest.select("review_id", F.col("sentiment_score").alias("_cached"))
-    joined = lookup_join(clean, cache, ["review_id"])
+    if rows_per_task:
+        counts = clean.where(F.col("review_id").isNotNull()).groupBy("review_id").agg(
+            F.count(F.lit(1)).alias("n"))
+        hot = hot_keys_from_counts(counts, ["review_id"], "n", rows_per_task)
+        joined = lookup_join(clean, cache, ["review_id"], hot_keys=hot,
+                             rows_per_task=rows_per_task)
+    else:
+        joined = lookup_join(clean, cache, ["review_id"])
     score = F.when(_is_empty_body(), F.lit(NEUTRAL_SCORE)).otherwise(
         F.coalesce(F.col("_cached"), F.lit(NEUTRAL_SCORE))
     )

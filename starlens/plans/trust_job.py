@@ -83,10 +83,14 @@ def lexicon_scorer(terms: DataFrame):
     return lambda clean: lexicon_sentiment(clean, terms)
 
 
-def cached_scorer(logits: DataFrame):
-    """Sentiment source: the latest cached model scoring of each review."""
+def cached_scorer(logits: DataFrame, rows_per_task: int = DEFAULT_ROWS_PER_TASK):
+    """Sentiment source: the latest cached model scoring of each review.
+
+    Review ids delivered more than ``rows_per_task`` times are salted in the
+    join with the cache.
+    """
     latest = latest_logits(logits)
-    return lambda clean: cached_sentiment(clean, latest)
+    return lambda clean: cached_sentiment(clean, latest, rows_per_task=rows_per_task)
 
 
 def run_trust_job(raw: DataFrame, score_sentiment, config: TrustJobConfig = None,
@@ -150,7 +154,8 @@ def review_trust_job(raw: DataFrame, terms: DataFrame, config: TrustJobConfig =
 def cached_trust_job(raw: DataFrame, logits: DataFrame, config: TrustJobConfig = None,
                      publish: bool = True) -> TrustJobResult:
     """The batch job with sentiment read from the scorer cache instead of a model run."""
-    return run_trust_job(raw, cached_scorer(logits), config, publish)
+    config = config or TrustJobConfig()
+    return run_trust_job(raw, cached_scorer(logits, config.rows_per_task), config, publish)
 
 
 def publish_master(spark: SparkSession, master: DataFrame,

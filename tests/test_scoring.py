@@ -111,3 +111,19 @@ def test_prolific_reviewers_against_brute_force(spark):
     assert got == [(1, "c1", 4, 1), (2, "c0", 2, 1), (3, "c2", 2, 2)]
     share = reports.prolific_reviewers(df, top_n=1).first()["share"]
     assert share == pytest.approx(4 / len(rows))
+
+
+def test_salted_cache_join_equals_plain(spark):
+    from starlens.operators.sentiment import cached_sentiment
+
+    # One review delivered 300 times plus ordinary and id-less rows.
+    rows = ([("R1", "good text", "P1")] * 300 + [("R2", "", "P2"), (None, "x", "P3")]
+            + [(f"R{i}", "t", "P4") for i in range(3, 60)])
+    clean = spark.createDataFrame(rows, "review_id string, review_body string, product_id string")
+    latest = spark.createDataFrame([("R1", 4.5), ("R2", 1.0), ("R7", 2.0)],
+                                   "review_id string, sentiment_score double")
+    plain = cached_sentiment(clean, latest).collect()
+    salted = cached_sentiment(clean.repartition(7), latest, rows_per_task=10).collect()
+    assert sorted(map(tuple, plain), key=repr) == sorted(map(tuple, salted), key=repr)
+    scores = {r["review_id"]: r["sentiment_score"] for r in salted}
+    assert scores["R1"] == 4.5 and scores["R2"] == 3.0 and scores[None] == 3.0 and scores["R7"] == 2.0
