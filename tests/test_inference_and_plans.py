@@ -130,3 +130,15 @@ def test_properties_over_generated_reviews(spark, rows):
     for a, b in zip(master, again[2]):
         assert a[:4] == b[:4]
         assert all(abs(x - y) < 1e-9 for x, y in zip(a[4:7], b[4:7]))
+
+
+def test_status_column_does_not_rescore(spark):
+    log_dir = tempfile.mkdtemp(prefix="model-log-")
+    texts = ["good", "bad", "", None, "fine", "good"]
+    clean = spark.createDataFrame([(f"R{i}", t) for i, t in enumerate(texts)],
+                                  "review_id string, review_body string")
+    out = model_sentiment(clean, CountingModel(log_dir), batch_size=2,
+                          status_output="status").collect()
+    assert [r["status"] for r in out] == ["scored", "scored", "empty", "empty", "scored", "scored"]
+    evals = [f for f in os.listdir(log_dir) if f.startswith("eval-")]
+    assert sum(sum(1 for _ in open(os.path.join(log_dir, f))) for f in evals) == 4
