@@ -4,8 +4,9 @@ A plain shuffle join sends every row of a key to one task, so a product
 holding a third of all reviews would make one task do a third of the work.
 ``lookup_join`` splits such hot keys:
 
-* The caller passes the number of big-side rows per key, which the trust
-  aggregates already hold, so no extra pass over the rows is needed.
+* The caller passes the number of big-side rows per key: the trust
+  aggregates already hold it (no extra pass), and for review ids it comes
+  from a narrow count of one column (``hot_keys_from_counts``).
 * Keys with more than ``rows_per_task`` rows get a fan-out f = ceil(rows /
   rows_per_task). There are at most total_rows / rows_per_task such keys, a
   proven bound, so that table is broadcast.
@@ -17,8 +18,9 @@ holding a third of all reviews would make one task do a third of the work.
   key is repeated f times, once per salt. Other keys keep salt 0 and are
   joined as usual.
 
-Without key counts the helper is a plain left join and relies on adaptive
-execution's skew-join splitting, which needs no statistics up front.
+Without key counts or hot keys the helper is a plain left join and relies
+on adaptive execution's skew-join splitting, which needs no statistics up
+front.
 """
 
 from pyspark.sql import DataFrame
