@@ -1,5 +1,6 @@
 """Comparing a Spark result with DuckDB SQL over the same Parquet tables."""
 
+import datetime
 import math
 
 import duckdb
@@ -17,28 +18,29 @@ def duck_frame(sql: str, data_dir: str) -> pd.DataFrame:
     return con.execute(sql).df()
 
 
+def _as_utc_naive(v) -> datetime.datetime:
+    """A date or timestamp (naive, or aware in any zone) as a naive UTC datetime."""
+    ts = pd.Timestamp(v)
+    if ts.tzinfo is not None:
+        ts = ts.tz_convert("UTC").tz_localize(None)
+    return ts.to_pydatetime()
+
+
 def _norm(v):
+    """One comparable Python value: NULL-likes to None, numbers to float,
+    arrays to tuples, dates and timestamps to naive UTC datetimes."""
     if v is None or v is pd.NA or v is pd.NaT:
         return None
-    if isinstance(v, float) and math.isnan(v):
-        return None
     if isinstance(v, (np.ndarray, list, tuple)):
         return tuple(_norm(x) for x in v)
-    if isinstance(v, pd.Timestamp):
-        if v.tzinfo is not None:
-            v = v.tz_convert("UTC").tz_localize(None)
-        return v.to_pydatetime()
-    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
+    if isinstance(v, (pd.Timestamp, datetime.date, np.datetime64)):
+        return _as_utc_naive(v)
+    if isinstance(v, np.generic):
         v = v.item()
     if isinstance(v, bool):
         return v
-    if isinstance(v, int):
-        return float(v)
-    if hasattr(v, "isoformat") and not isinstance(v, str):
-        try:
-            return pd.Timestamp(v).tz_localize(None).to_pydatetime() if getattr(v, "tzinfo", None) is None else pd.Timestamp(v).tz_convert("UTC").tz_localize(None).to_pydatetime()
-        except (TypeError, ValueError):
-            return v
+    if isinstance(v, (int, float)):
+        return None if isinstance(v, float) and math.isnan(v) else float(v)
     return v
 
 
