@@ -24,11 +24,14 @@ from starlens.sources.reviews import (
 from starlens.sources.sinks import DEFAULT_NAMESPACE, publish_table
 
 
-# Namespaces of jobs whose tables differ from the word-list job's.
+# Default namespaces: each publishing job writes its own, so no job replaces
+# tables that another job's returned DataFrame still reads.
 CACHED_NAMESPACE = "cached_trust_scores"
 MODEL_NAMESPACE = "model_trust_scores"
 LANDING_NAMESPACE = "landed_reviews"
 MERGE_NAMESPACE = "review_merge"
+MASTER_ONLY_NAMESPACE = "published_master"
+ALL_TABLES_NAMESPACE = "published_tables"
 
 
 # --- standardization and quality checks -------------------------------------
@@ -364,7 +367,7 @@ def bert_trust_job(spark: SparkSession, data_dir: str, loader=None,
 
 
 def publish_master(spark: SparkSession, data_dir: str,
-                   namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
+                   namespace: str = MASTER_ONLY_NAMESPACE) -> DataFrame:
     """Write master_trust_score (replacing earlier contents) and return it read back."""
     return trust_job.publish_master(spark, master_scores(spark, data_dir), namespace)
 
@@ -372,6 +375,7 @@ def publish_master(spark: SparkSession, data_dir: str,
 def publish_tables(spark: SparkSession, data_dir: str,
                    config: trust_job.TrustJobConfig = None) -> DataFrame:
     """Write the four output tables and return their row counts."""
+    config = config or trust_job.TrustJobConfig(namespace=ALL_TABLES_NAMESPACE)
     result = trust_job.review_trust_job(read_review_rows(spark, data_dir),
                                         read_sentiment_terms(spark, data_dir), config)
     return result.table_counts()
