@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from starlens.llm.support import WORD, repeat_rows, row_identity, store
 
 #: Rows of one block of the shuffled order, about.
-ROWS_PER_BLOCK = 100_000
+ROWS_PER_BLOCK = 20_000
 
 
 def source_targets(sources: DataFrame, weights: Sequence[float], budget: float,
