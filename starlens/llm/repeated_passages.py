@@ -1,21 +1,22 @@
 """Passages that repeat across a corpus, found by prefix-free parsing.
 
-A rolling hash over a few bytes triggers phrase ends. Where phrases end depends
-only on the text around, so a passage that occurs twice is parsed alike both
-times. A window of the wanted length belongs to the first trigger in it: all
-windows of one trigger start within one phrase and share the string after it.
-Windows then need not be compared one by one:
-
-* A trigger whose following string occurs once has no repeated window.
-* If the whole stretch under a trigger's windows occurs again, all of them do.
+A rolling hash over a few bytes marks triggers: the place with the smallest
+hash within reach ends a phrase. Where triggers lie depends only on the text
+around them, so a passage that occurs twice is parsed alike both times. All
+windows of the wanted length that share their first trigger start within one
+phrase and hold the same string around it, so they need not be compared one by
+one:
+
+* If that string occurs once, none of these windows is repeated.
+* If the whole stretch under the windows occurs again, all of them are.
 * Only where stretches begin alike and then differ, at the edges of repeats,
   are single windows compared, for one text of each different stretch.
 
 Suffix arrays of dictionary and parse would put these stretches in corpus
 order; to know which are equal, their order does not matter, so they are
-grouped by hashes of two ranges each. No group is ever gathered in one place:
-counts are summed within tasks first, and each text learns from joins which of
-its stretches repeat.
+grouped by hashes instead. No group is ever gathered in one place: counts are
+summed within tasks first, and each text learns from joins which of its
+stretches repeat. Whole texts cross shuffles compressed.
 """
 
 from __future__ import annotations
@@ -31,8 +32,8 @@ from pyspark.sql import types as T
 
 from starlens.llm.support import store, text_chunks
 
-#: One of so many places triggers a phrase end, told by the bytes that follow it.
-TRIGGER_RATE, TRIGGER_BYTES = 50, 8
+#: Bytes that a trigger's hash covers.
+TRIGGER_BYTES = 8
 CHUNK_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _CODES = np.random.default_rng(0).integers(0, 1 << 64, 256, np.uint64, endpoint=False)
@@ -62,9 +63,9 @@ class RangeHashes:
 class Stretches:
     """Windows of a chunk of texts, grouped by their first trigger.
 
-    ``low`` to ``high`` are the windows' first bytes; ``near`` is the hash of
-    the string that all of them share, ``whole`` that of all their bytes.
-    Windows with no trigger soon enough make stretches of their own.
+    ``low`` to ``high`` are the windows' first bytes; ``near`` is the hash of a
+    string around the trigger that all of them hold, ``whole`` that of all
+    their bytes.
     """
 
     text: np.ndarray
@@ -74,35 +75,46 @@ class Stretches:
     whole: np.ndarray
 
 
+def _smallest_ahead(values: np.ndarray, reach: int) -> np.ndarray:
+    """The smallest of each value and the ``reach`` - 1 after it."""
+    blocks = np.full(-(-len(values) // reach) * reach + reach, np.iinfo(np.uint64).max, np.uint64)
+    blocks[:len(values)] = values
+    blocks = blocks.reshape(-1, reach)
+    to_end = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
+    from_start = np.minimum.accumulate(blocks, axis=1).ravel()
+    return np.minimum(to_end[:len(values)], from_start[reach - 1:reach - 1 + len(values)])
+
+
 def parse(flat: np.ndarray, offsets: np.ndarray, length: int, hashes: RangeHashes) -> Stretches:
-    """All windows of ``length`` bytes in the texts of a chunk, as stretches."""
-    shared = length // 4
-    reach = length - shared
-    grams = np.arange(max(0, len(flat) - TRIGGER_BYTES + 1))
-    trigger = np.flatnonzero((hashes(grams, grams + TRIGGER_BYTES) >> np.uint64(20)) % np.uint64(TRIGGER_RATE) == 0)
-    text = np.searchsorted(offsets, trigger, side="right") - 1
-    inside = trigger + TRIGGER_BYTES <= offsets[text + 1]
-    trigger, text = trigger[inside], text[inside]
-    first = np.concatenate([[True], text[1:] != text[:-1]])[:len(text)]
-    after = np.where(first, offsets[text], np.concatenate([[0], trigger[:-1] + 1])[:len(text)])
-    low, high = np.maximum(after, trigger - reach), np.minimum(trigger, offsets[text + 1] - length)
-    held = low <= high
-    trigger, text, low, high = trigger[held], text[held], low[held], high[held]
-
-    change = np.zeros(len(flat) + 1, np.int32)
-    full = np.diff(offsets) >= length
-    np.add.at(change, offsets[:-1][full], 1)
-    np.add.at(change, offsets[1:][full] - length + 1, -1)
-    np.add.at(change, low, -1)
-    np.add.at(change, high + 1, 1)
-    alone = np.flatnonzero(np.cumsum(change))
-    size = (high - low).astype(np.uint64) << np.uint64(32) | (trigger - low).astype(np.uint64)
-    all_of_it, half = hashes(alone, alone + length), hashes(alone, alone + length // 2)
-    return Stretches(
-        np.concatenate([text, np.searchsorted(offsets, alone, side="right") - 1]),
-        np.concatenate([low, alone]), np.concatenate([high, alone]),
-        np.concatenate([hashes(trigger, trigger + shared), all_of_it]),
-        np.concatenate([hashes(low, high + length) ^ size * np.uint64(_BASE), all_of_it + half * np.uint64(_BASE)]))
+    """All windows of ``length`` bytes in the texts of a chunk, as stretches.
+
+    A window's trigger lies in its first half. Its stretch also depends on the
+    quarter that holds the trigger, so that the string they share is long.
+    """
+    reach, part = length // 2, length // 4
+    ends = np.maximum(offsets[1:] - length, offsets[:-1] - 1)
+    counts = ends - offsets[:-1] + 1
+    start = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts - offsets[:-1], counts)
+    if not len(start):
+        none = np.zeros(0, np.int64)
+        return Stretches(none, none, none, none.astype(np.uint64), none.astype(np.uint64))
+    place = np.arange(len(flat) - TRIGGER_BYTES + 1)
+    # Of equal hashes the last place counts, which the low bits see to.
+    order = (hashes(place, place + TRIGGER_BYTES) & np.uint64(0xFFFFFFFFF0000000)) | (
+        np.uint64((1 << 28) - 1) - (place.astype(np.uint64) & np.uint64((1 << 28) - 1)))
+    smallest = _smallest_ahead(order, reach)[start]
+    ahead = (np.uint64((1 << 28) - 1) - (smallest & np.uint64((1 << 28) - 1))).astype(np.int64)
+    trigger = start + ((ahead - start) & ((1 << 28) - 1))
+    quarter = (trigger - start) // part
+    text = np.repeat(np.arange(len(counts)), counts)
+    new = np.concatenate([[True], (trigger[1:] != trigger[:-1]) | (quarter[1:] != quarter[:-1])
+                          | (text[1:] != text[:-1])])
+    first = np.flatnonzero(new)
+    low, high = start[first], start[np.append(first[1:], len(start)) - 1]
+    shared = trigger[first] - quarter[first] * part
+    size = (high - low).astype(np.uint64) << np.uint64(32) | (trigger[first] - low).astype(np.uint64)
+    return Stretches(text[first], low, high, hashes(shared, shared + length - part + 1),
+                     hashes(low, high + length) ^ size * np.uint64(_BASE))
 
 
 def _counted(row: np.ndarray, *keys: np.ndarray, weight: np.ndarray | None = None) -> list[pa.Array]:
@@ -117,6 +129,28 @@ def _counted(row: np.ndarray, *keys: np.ndarray, weight: np.ndarray | None = Non
     return [pa.array(row[at]), *[pa.array(key[at].view(np.int64)) for key in keys], pa.array(total)]
 
 
+def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(text, ...) with the text's bytes compressed, and their number."""
+    codec = pa.Codec("zstd")
+    for chunk, flat, offsets in text_chunks(batches):
+        data = memoryview(np.ascontiguousarray(flat))
+        packed = [codec.compress(data[a:b], asbytes=True) for a, b in zip(offsets, offsets[1:])]
+        yield pa.RecordBatch.from_arrays([pa.array(packed, pa.binary()), pa.array(np.diff(offsets)), *chunk.columns[1:]],
+                                         names=["text", "n_bytes", *chunk.schema.names[1:]])
+
+
+def _plain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Undoes ``_compressed`` for batches whose first two columns are text and n_bytes."""
+    codec = pa.Codec("zstd")
+    for batch in batches:
+        for start in range(0, batch.num_rows, 500):
+            part = batch.slice(start, 500)
+            texts = [codec.decompress(text.as_buffer(), size.as_py(), asbytes=True)
+                     for text, size in zip(part.column(0), part.column(1))]
+            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.large_binary()), *part.columns[1:]],
+                                             names=part.schema.names)
+
+
 def _rows_of(chunk: pa.RecordBatch) -> np.ndarray:
     return np.asarray(chunk.column(chunk.schema.get_field_index("row")), np.int64)
 
@@ -136,11 +170,11 @@ def _listed(text: np.ndarray, values: np.ndarray, chunk: pa.RecordBatch, column:
 
 
 def _window_hashes(stretches: Stretches, chosen: np.ndarray, length: int, hashes: RangeHashes):
-    """Text, first byte and two hashes of every window of the chosen stretches, and its stretch."""
+    """Text, first byte and hash of every window of the chosen stretches, and its stretch."""
     low, size = stretches.low[chosen], (stretches.high - stretches.low + 1)[chosen]
     of = np.repeat(np.flatnonzero(chosen), size)
     start = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size) + np.repeat(low, size)
-    return stretches.text[of], start, hashes(start, start + length), hashes(start, start + length // 2), of
+    return stretches.text[of], start, hashes(start, start + length), of
 
 
 def repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
@@ -154,7 +188,9 @@ def repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
     id, are repeats of each other.
     """
     text = F.coalesce("text", F.lit(""))
-    rows = docs.select("doc_id", text.alias("text"), F.xxhash64("doc_id", text).alias("row"))
+    plain = docs.select(text.alias("text"), "doc_id", F.xxhash64("doc_id", text).alias("row"))
+    rows = plain.mapInArrow(_compressed, T.StructType([
+        T.StructField("text", T.BinaryType()), T.StructField("n_bytes", T.LongType()), *plain.schema.fields[1:]]))
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk, flat, offsets in text_chunks(batches, max_bytes=CHUNK_BYTES):
@@ -162,7 +198,7 @@ def repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
             yield pa.RecordBatch.from_arrays(_counted(_rows_of(chunk)[found.text], found.near, found.whole),
                                              names=["row", "near", "whole", "n"])
 
-    parsed = rows.select("text", "row").mapInArrow(stretches, "row long, near long, whole long, n long")
+    parsed = plain.select("text", "row").mapInArrow(stretches, "row long, near long, whole long, n long")
     again = parsed.groupBy("near").agg(F.sum("n").alias("times")).where("times > 1").select("near")
     alike = store(parsed.join(again, "near"))
     different = alike.groupBy("near", "whole").agg(F.sum("n").alias("times"), F.min("row").alias("sample"))
@@ -176,23 +212,24 @@ def repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
         F.collect_set(F.when(F.col("times") > 1, F.col("whole"))).alias("settled"))
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk, flat, offsets in text_chunks(batches, max_bytes=CHUNK_BYTES):
+        for chunk, flat, offsets in text_chunks(_plain(batches), max_bytes=CHUNK_BYTES):
             hashes = RangeHashes(flat)
             found = parse(flat, offsets, length, hashes)
             open_, settled = (_listed(found.text, found.whole, chunk, name) for name in ("open", "settled"))
-            of_text, _, one, two, of = _window_hashes(found, open_ | settled, length, hashes)
+            of_text, _, window, of = _window_hashes(found, open_ | settled, length, hashes)
             yield pa.RecordBatch.from_arrays(
-                _counted(_rows_of(chunk)[of_text], one, two, weight=np.where(settled[of], 2, 1)),
-                names=["row", "one", "two", "n"])
-
-    single = store(rows.dropDuplicates(["row"]).select("text", "row").join(compared, "row").mapInArrow(
-        windows, "row long, one long, two long, n long"))
-    common = single.groupBy("one", "two").agg(F.sum("n").alias("times")).where("times > 1").select("one", "two")
-    edge = single.join(common, ["one", "two"]).groupBy("row").agg(F.collect_set("one").alias("windows"))
+                _counted(_rows_of(chunk)[of_text], window, weight=np.where(settled[of], 2, 1)),
+                names=["row", "window", "n"])
+
+    single = store(rows.join(compared, "row").select("text", "n_bytes", "row", "open", "settled").mapInArrow(
+        windows, "row long, window long, n long"))
+    common = single.groupBy("window").agg(F.sum("n").alias("times")).where("times > 1").select("window")
+    edge = single.select("row", "window").join(common, "window").groupBy("row").agg(
+        F.collect_set("window").alias("windows"))
     known = whole.join(edge, "row", "full").join(compared.select("row", "open"), "row", "left")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk, flat, offsets in text_chunks(batches, max_bytes=CHUNK_BYTES):
+        for chunk, flat, offsets in text_chunks(_plain(batches), max_bytes=CHUNK_BYTES):
             change = np.zeros(len(flat) + 1, np.int32)
             if len(_lists(chunk, "repeated")[0]) or len(_lists(chunk, "windows")[0]):
                 hashes = RangeHashes(flat)
@@ -201,8 +238,8 @@ def repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
                 np.add.at(change, found.low[hit], 1)
                 np.add.at(change, found.high[hit] + length, -1)
                 open_ = _listed(found.text, found.whole, chunk, "open") & ~hit
-                of_text, start, one, _, _ = _window_hashes(found, open_, length, hashes)
-                start = start[_listed(of_text, one, chunk, "windows")]
+                of_text, start, window, _ = _window_hashes(found, open_, length, hashes)
+                start = start[_listed(of_text, window, chunk, "windows")]
                 np.add.at(change, start, 1)
                 np.add.at(change, start + length, -1)
             gone = np.cumsum(change)[:-1] > 0
@@ -213,11 +250,12 @@ def repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
                 spans.append([{"start": int(s), "end": int(e)} for s, e in zip(turns[::2], turns[1::2])])
                 kept.append(flat[a:b][~own].tobytes())
             yield pa.RecordBatch.from_arrays(
-                [chunk.column(0), pa.array(np.diff(offsets)),
+                [chunk.column(2), pa.array(np.diff(offsets)),
                  pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
                  pa.array(kept, pa.binary())], names=["doc_id", "n_bytes", "spans", "kept"])
 
     schema = T.StructType([docs.schema["doc_id"], *T.StructType.fromDDL(
         "n_bytes long, spans array<struct<start:long,end:long>>, kept binary").fields])
-    return rows.join(known, "row", "left").select("doc_id", "text", "repeated", "windows", "open").mapInArrow(
+    return rows.join(known, "row", "left").select(
+        "text", "n_bytes", "doc_id", "repeated", "windows", "open").mapInArrow(
         remove, schema)
