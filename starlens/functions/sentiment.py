@@ -28,12 +28,12 @@ def prepared_text(c, max_chars: int = MAX_TEXT_CHARS) -> Column:
 
 
 def valid_logits(c) -> Column:
-    """True when the array holds exactly five non-NULL class scores."""
+    """True when the array holds exactly five finite class scores."""
     arr = _col(c)
     return (
         arr.isNotNull()
         & (F.size(arr) == 5)
-        & ~F.exists(arr, lambda x: x.isNull())
+        & ~F.exists(arr, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     )
 
 
@@ -42,7 +42,7 @@ def expected_stars(c) -> Column:
 
     The largest logit is subtracted before exponentiating, so logits in the
     thousands neither overflow nor lose the answer. NULL unless the logits
-    are valid (five non-NULL values).
+    are valid (five finite values).
     """
     arr = _col(c)
     top = F.array_max(arr)

@@ -75,7 +75,7 @@ def lookup_join(big: DataFrame, lookup: DataFrame, keys, *, key_counts: str = No
     hot = F.broadcast(hot_keys.select(*[F.col(k).alias(prefix + k) for k in keys], "_fanout"))
 
     with_fanout = big.join(hot, _key_condition(big, hot, keys, null_safe_keys, prefix), "left")
-    spread = F.xxhash64(*[F.col(c) for c in big.columns]) + F.spark_partition_id()
+    spread = F.xxhash64(*[F.col(c) for c in big.columns], F.spark_partition_id())
     salted = with_fanout.select(
         *big.columns,
         F.when(F.col("_fanout").isNull(), F.lit(0)).otherwise(

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from starlens.functions.parsing import rating_from_text, strict_date
 from starlens.operators.quality import CLEAN_REVIEWS_SQL
-from starlens.operators.standardize import sql_date, sql_rating
-from starlens.operators.scoring import MASTER_SCORES_SQL, SCORE_TIE_TOLERANCE_DIGITS
+from starlens.operators.ranking import top_ranked
+from starlens.operators.scoring import MASTER_SCORES_SQL
 from starlens.operators.sentiment import LEXICON_SENTIMENT_SQL
+from starlens.operators.standardize import sql_date, sql_rating
 
 # Score histograms: 16 bins of a quarter star over [1, 5].
 HIST_LOW, HIST_HIGH, HIST_WIDTH = 1.0, 5.0, 0.25
@@ -137,13 +138,8 @@ def category_trust_from_rollup(scored_rollup: DataFrame, top_n: int = 15) -> Dat
 
 
 def _rank_categories(agg: DataFrame, top_n: int) -> DataFrame:
-    order = [F.round("avg_product_score", SCORE_TIE_TOLERANCE_DIGITS).desc(),
-             F.col("product_category").asc()]
-    top = agg.orderBy(*order).limit(top_n)
-    return top.select(
-        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
-        "product_category", "avg_product_score", "avg_company_score",
-    )
+    return top_ranked(agg, "avg_product_score", "product_category", top_n).select(
+        "rank", "product_category", "avg_product_score", "avg_company_score")
 
 
 def yearly_trend(clean: DataFrame) -> DataFrame:

@@ -18,19 +18,18 @@ product's mean rating, so a company's rating is sum over its pairs of
 rows x product mean / rows.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlens.lineage import materialize
 from starlens.operators.joins import DEFAULT_ROWS_PER_TASK, lookup_join
 from starlens.operators.quality import CLEAN_REVIEWS_SQL
+from starlens.operators.ranking import top_ranked
 from starlens.operators.sentiment import CACHED_SENTIMENT_SQL, LEXICON_SENTIMENT_SQL
 
 RATING_WEIGHT = 0.7
 SENTIMENT_WEIGHT = 0.3
 
-# Scores closer than this are treated as equal when ranking.
-SCORE_TIE_TOLERANCE_DIGITS = 9
 
 
 def _blend(rating, sentiment, rating_weight, sentiment_weight):
@@ -232,16 +231,9 @@ def master_scores(scored: DataFrame, rating_weight=RATING_WEIGHT,
     return TrustTables(scored, rating_weight, sentiment_weight).master_scores(rows_per_task)
 
 
-def _ranked(df: DataFrame, score: str, key: str, n: int) -> DataFrame:
-    """Top ``n`` rows by ``score`` descending, near-equal scores tied and broken by ``key``."""
-    order = [F.round(F.col(score), SCORE_TIE_TOLERANCE_DIGITS).desc(), F.col(key).asc()]
-    top = df.orderBy(*order).limit(n)
-    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
-
-
 def top_trusted_products(products: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` products with the highest trust score."""
-    return _ranked(products, "final_product_score", "product_id", n).select(
+    return top_ranked(products, "final_product_score", "product_id", n).select(
         "rank", "product_id", "final_product_score", "average_product_rating", "sentiment_score"
     )
 
@@ -249,7 +241,7 @@ def top_trusted_products(products: DataFrame, n: int = 10) -> DataFrame:
 def top_trusted_companies(companies: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` parent companies with the highest trust score; the NULL group is left out."""
     named = companies.where(F.col("product_parent").isNotNull())
-    return _ranked(named, "final_company_score", "product_parent", n).select(
+    return top_ranked(named, "final_company_score", "product_parent", n).select(
         "rank", "product_parent", "final_company_score", "average_product_rating",
         "sentiment_score"
     )

@@ -29,15 +29,13 @@ from starlens.operators.quality import CLEAN_REVIEWS_SQL
 # A word is a maximal run of Unicode letters.
 WORD_PATTERN = r"\p{L}+"
 
-# Word lists up to this size are matched with one regex per polarity.
-MAX_REGEX_TERMS = 5_000
-
-# Largest word list shipped to every task as a map; larger lists are joined.
-MAX_BROADCAST_TERMS = 2_000_000
-
 # A regex that matches nothing.
 _NO_MATCH = "(?!)"
 
+# The letter beyond the basic plane makes the lookbehind read whole code points;
+# without it, half of such a letter does not count as one.
+_NO_LETTER_BEFORE = "(?<![\\p{L}\U00020000])"
+
 
 def sentiment_input(clean: DataFrame, max_chars: int = MAX_TEXT_CHARS) -> DataFrame:
     """Text each clean review hands to a scorer, with its length and status."""
@@ -81,41 +79,24 @@ def _with_score_from_hits(df: DataFrame, text, net_hits, output: str) -> DataFra
 
 
 def lexicon_sentiment(clean: DataFrame, terms: DataFrame, max_chars: int = MAX_TEXT_CHARS,
-                      output: str = "sentiment_score",
-                      max_regex_terms: int = MAX_REGEX_TERMS,
-                      max_broadcast_terms: int = MAX_BROADCAST_TERMS) -> DataFrame:
+                      output: str = "sentiment_score", by_join: bool = False) -> DataFrame:
     """Clean rows plus a word-list sentiment score in [1, 5]; every row kept.
 
-    The word list's size is checked once and picks the plan:
-
-    * up to ``max_regex_terms`` terms: each polarity becomes one pattern that
-      matches a whole word from the list; hits are counted by code-generated
-      regex matching, no per-word lambda. The patterns are built by scalar
-      subqueries over the word list, so nothing passes through the driver.
-    * up to ``max_broadcast_terms``: the list travels to the tasks once as a
-      map and each word of a text is looked up in it.
-    * beyond that: words are exploded and joined with the list.
-    No plan shuffles the reviews unless the list is too large to ship.
+    Each polarity becomes one pattern that matches a whole word from the list;
+    hits are counted by code-generated regex matching. The patterns are built by
+    scalar subqueries over the word list, so nothing passes through the driver
+    and no review is shuffled. For lists of many thousands of words, where one
+    pattern gets slow, ``by_join`` splits the texts into words and joins them
+    with the list. Scores are the same either way.
     """
     weights = term_weights(terms)
     text = prepared_text("review_body", max_chars)
-    n_terms = weights.count()
-    if n_terms <= max_regex_terms:
-        lowered = F.lower(text)
-        hits = (F.size(F.regexp_extract_all(lowered, _polarity_pattern(weights, 1), 0))
-                - F.size(F.regexp_extract_all(lowered, _polarity_pattern(weights, -1), 0)))
-        return _with_score_from_hits(clean, text, F.coalesce(hits, F.lit(0)), output)
-    if n_terms <= max_broadcast_terms:
-        weight_map = weights.agg(
-            F.map_from_entries(F.collect_list(F.struct("term", "weight")))
-        ).scalar()
-        hits = F.aggregate(
-            _words(text), F.lit(0),
-            lambda acc, w: acc + F.coalesce(F.col("_weights")[w], F.lit(0)),
-        )
-        with_map = clean.withColumn("_weights", weight_map)
-        return _with_score_from_hits(with_map, text, hits, output).drop("_weights")
-    return _lexicon_by_join(clean, weights, text, output)
+    if by_join:
+        return _lexicon_by_join(clean, weights, text, output)
+    lowered = F.lower(text)
+    hits = (F.size(F.regexp_extract_all(lowered, _polarity_pattern(weights, 1), 0))
+            - F.size(F.regexp_extract_all(lowered, _polarity_pattern(weights, -1), 0)))
+    return _with_score_from_hits(clean, text, F.coalesce(hits, F.lit(0)), output)
 
 
 def _polarity_pattern(weights: DataFrame, polarity: int):
@@ -129,7 +110,7 @@ def _polarity_pattern(weights: DataFrame, polarity: int):
     )
     return listed.agg(
         F.when(F.count(F.lit(1)) == 0, F.lit(_NO_MATCH)).otherwise(
-            F.concat(F.lit(r"(?<!\p{L})(?:"),
+            F.concat(F.lit(_NO_LETTER_BEFORE + "(?:"),
                      F.array_join(F.collect_list("term"), "|"),
                      F.lit(r")(?!\p{L})"))
         )

@@ -7,10 +7,11 @@ folder holds ``review_rows``, ``review_file_lines``, ``review_logits`` and
 lets Catalyst prune their columns.
 """
 
+from zlib import crc32
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starlens.lineage import materialize
-
 from starlens.operators import profiling, quality, reports, scoring, sentiment, standardize
 from starlens.operators.inference import lexicon_stand_in_loader, model_sentiment
 from starlens.plans import landing_jobs, trust_job
@@ -405,6 +406,11 @@ def landing_batch_load(spark: SparkSession, data_dir: str,
 
 
 def review_master_merge(spark: SparkSession, data_dir: str,
-                        namespace: str = MERGE_NAMESPACE) -> DataFrame:
-    """Landed files upserted by review id (latest delivery wins), then cleaned."""
+                        namespace: str = None) -> DataFrame:
+    """Landed files upserted by review id (latest delivery wins), then cleaned.
+
+    A later run applies only the files that are new in ``data_dir``: unless a
+    namespace is given, each folder keeps its merged set in one of its own.
+    """
+    namespace = namespace or f"{MERGE_NAMESPACE}_{crc32(data_dir.encode()):08x}"
     return landing_jobs.review_master_merge(read_landed_lines(spark, data_dir), namespace)

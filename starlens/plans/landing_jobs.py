@@ -11,7 +11,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlens.lineage import materialize
 from starlens.operators.quality import clean_reviews, clean_reviews_sql
 from starlens.operators.standardize import sql_date, sql_rating, sql_votes, standardize_reviews
 from starlens.schema import REVIEW_COLUMNS
@@ -51,47 +50,50 @@ def merge_latest(rows: DataFrame) -> DataFrame:
     return keyed.select(*rows.columns).unionByName(unkeyed.select(*rows.columns))
 
 
-def review_master_merge(lines: DataFrame, namespace: str, reset: bool = True) -> DataFrame:
+def _merge_states(spark, namespace: str) -> list[tuple[int, str]]:
+    """(version, slot) of the two slots that hold the merged set, the newest last.
+
+    A slot without a complete list of applied files has version 0.
+    """
+    versions = []
+    for slot in ("a", "b"):
+        files = qualified(namespace, f"merged_files_{slot}")
+        found = spark.table(files).agg(F.max("version")).first()[0] if spark.catalog.tableExists(files) else None
+        versions.append((found or 0, slot))
+    return sorted(versions)
+
+
+def review_master_merge(lines: DataFrame, namespace: str, reset: bool = False) -> DataFrame:
     """Upsert landed files into the merged review set, then clean it.
 
-    State lives in ``namespace``: ``merged_reviews`` (standardized rows with
-    file lineage) and ``merged_files`` (files applied). Files already in
-    ``merged_files`` are skipped; the rest are merged in one step, which
-    gives the same rows as applying them one by one in arrival order. The
-    merge is idempotent, so a stop between writing the rows and recording
-    the files is repaired by the next run. ``reset`` starts from an empty
-    state. Returns the clean rows of the merged set, also written as
-    ``review_master``.
+    The state lives in ``namespace`` in two slots, each with the standardized
+    rows (``merged_reviews_*``) and the files applied (``merged_files_*``). A run
+    reads the newer slot, skips its files, merges the rest in one step, which
+    gives the same rows as applying them one by one in arrival order, and writes
+    the older slot, its list of files last. A run that stops anywhere leaves the
+    newer slot as it was, and the next one resumes from there. ``reset`` starts
+    from an empty state. Returns the clean rows of the merged set, also written
+    as ``review_master``.
     """
     spark = lines.sparkSession
     ensure_namespace(spark, namespace)
-    rows_table = qualified(namespace, "merged_reviews")
-    files_table = qualified(namespace, "merged_files")
-    if reset:
-        spark.sql(f"DROP TABLE IF EXISTS {rows_table}")
-        spark.sql(f"DROP TABLE IF EXISTS {files_table}")
+    (_, older), (version, newer) = _merge_states(spark, namespace)
 
     arrivals = lines.select("file_name", "arrived_at").distinct()
     parsed = standardized_lines(lines).join(arrivals, "file_name")
-    if spark.catalog.tableExists(files_table):
-        done = spark.table(files_table).select("file_name")
-        parsed = parsed.join(done, "file_name", "left_anti")
-        arrivals = arrivals.join(done, "file_name", "left_anti")
     columns = ["arrived_at", *LINEAGE, *REVIEW_COLUMNS]
-    incoming = parsed.select(*columns)
-    if spark.catalog.tableExists(rows_table):
-        incoming = spark.table(rows_table).select(*columns).unionByName(incoming)
-
-    applied = arrivals
-    if spark.catalog.tableExists(files_table):
-        applied = spark.table(files_table).select(*arrivals.columns).unionByName(arrivals)
-    applied = materialize(applied)
-
-    merged = materialize(merge_latest(incoming))
-    publish_table(merged, "merged_reviews", namespace)
-    publish_table(applied, "merged_files", namespace)
-
-    clean = clean_reviews(spark.table(rows_table).select(*LINEAGE, *REVIEW_COLUMNS))
+    incoming, applied = parsed, arrivals
+    if version and not reset:
+        done = spark.table(qualified(namespace, f"merged_files_{newer}")).select(*arrivals.columns)
+        names = done.select("file_name")
+        applied = done.unionByName(arrivals.join(names, "file_name", "left_anti"))
+        held = spark.table(qualified(namespace, f"merged_reviews_{newer}"))
+        incoming = held.select(*columns).unionByName(
+            parsed.join(names, "file_name", "left_anti").select(*columns))
+
+    merged = publish_table(merge_latest(incoming.select(*columns)), f"merged_reviews_{older}", namespace)
+    publish_table(applied.withColumn("version", F.lit(version + 1)), f"merged_files_{older}", namespace)
+    clean = clean_reviews(merged.select(*LINEAGE, *REVIEW_COLUMNS))
     return publish_table(clean.select(*LINEAGE, *REVIEW_COLUMNS), "review_master", namespace)
 
 

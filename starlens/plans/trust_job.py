@@ -98,7 +98,7 @@ def run_trust_job(raw: DataFrame, score_sentiment, config: TrustJobConfig = None
     """Run the batch job over raw review records.
 
     ``score_sentiment`` maps clean rows to clean rows plus ``sentiment_score``.
-    With ``publish`` the four tables are written to ``config.namespace``,
+    With ``publish`` the four tables, the reports and the funnel are written to ``config.namespace``,
     replacing earlier contents; otherwise they stay lazy DataFrames.
     """
     config = config or TrustJobConfig()
@@ -142,6 +142,10 @@ def run_trust_job(raw: DataFrame, score_sentiment, config: TrustJobConfig = None
         "category_trust_scores": reports.category_trust_from_rollup(
             trust.scored_rollup(), config.top_category_trust),
     }
+    if publish:
+        result.funnel = publish_table(result.funnel, "stage_funnel", config.namespace, config.table_format)
+        result.reports = {name: publish_table(report, name, config.namespace, config.table_format)
+                          for name, report in result.reports.items()}
     return result
 
 

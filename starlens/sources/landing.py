@@ -79,7 +79,8 @@ def header_check(lines: DataFrame, header: str = REVIEW_HEADER) -> DataFrame:
 
 def relative_name(path: Column, root: str) -> Column:
     """Path of a file relative to ``root`` (both as URIs or plain paths)."""
-    plain = F.regexp_replace(path, r"^file:(//)?", "")
+    # Spark reports paths as URIs, where a plus sign stands for itself.
+    plain = F.url_decode(F.replace(F.regexp_replace(path, r"^file:(//)?", ""), F.lit("+"), F.lit("%2B")))
     root_plain = root.rstrip("/").replace("file://", "").replace("file:", "")
     return F.when(
         F.startswith(plain, F.lit(root_plain + "/")),
@@ -90,10 +91,10 @@ def relative_name(path: Column, root: str) -> Column:
 def lines_of_files(files: DataFrame, root: str) -> DataFrame:
     """Line table of whole-file rows (``value`` plus the file metadata column).
 
-    Lines are split at ``\n``; a final line break ends the last line rather
+    Lines are split at ``\n`` or ``\r\n``; a final line break ends the last line rather
     than opening an empty one, and an empty file has no lines.
     """
-    parts = F.split(F.col("value"), "\n", -1)
+    parts = F.split(F.col("value"), "\r?\n", -1)
     lines = F.when(F.element_at(parts, -1) == F.lit(""),
                    F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
     exploded = files.select(
@@ -118,7 +119,9 @@ def read_landed_files(spark: SparkSession, root: str, subdir: str = "landing",
     """
     path = f"{root.rstrip('/')}/{subdir}"
     if streaming:
-        reader = spark.readStream.format("text").option("wholetext", True)
+        # Files count by name, not by age: one that is moved in late still has its old date.
+        reader = (spark.readStream.format("text").option("wholetext", True)
+                  .option("maxFileAge", "36500d"))
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     else:

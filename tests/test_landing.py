@@ -84,9 +84,9 @@ def test_merge_latest_delivery_wins_and_is_incremental(spark, scratch_dir):
     assert got == {("R1", "f2.tsv", 3), (None, "f1.tsv", 3)}
 
     review_master_merge(lines.where(F.col("file_name") == "f1.tsv"), "merge_test_b")
-    stepwise = review_master_merge(lines, "merge_test_b", reset=False).collect()
+    stepwise = review_master_merge(lines, "merge_test_b").collect()
     assert sorted(map(tuple, stepwise), key=str) == sorted(map(tuple, all_at_once), key=str)
-    again = review_master_merge(lines, "merge_test_b", reset=False).collect()
+    again = review_master_merge(lines, "merge_test_b").collect()
     assert len(again) == len(all_at_once)
 
 
@@ -128,3 +128,62 @@ def test_spread_only_narrow_inputs(spark):
     assert spread(narrow).rdd.getNumPartitions() == parallelism
     wide = spark.range(0, 100, 1, parallelism * 2)
     assert spread(wide) is wide
+
+
+def test_windows_line_ends_and_encoded_names(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "dos", "landing", "a b+c.tsv")
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    with open(path, "w", newline="") as f:
+        f.write(REVIEW_HEADER + "\r\n" + _review(product_id="P1", review_date="2015-06-01") + "\r\n")
+    rows = read_landed_files(spark, os.path.join(scratch_dir, "dos")).orderBy("line_no").collect()
+    assert [r["line"] for r in rows] == [REVIEW_HEADER, _review(product_id="P1", review_date="2015-06-01")]
+    assert {r["file_name"] for r in rows} == {"landing/a b+c.tsv"}
+
+
+def test_stream_reads_files_that_land_with_an_old_date(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "late")
+    os.makedirs(os.path.join(root, "landing"), exist_ok=True)
+
+    def load(name, age_days):
+        path = os.path.join(root, "landing", name)
+        with open(path, "w") as f:
+            f.write(REVIEW_HEADER + "\n")
+        os.utime(path, (1_500_000_000 - age_days * 86400,) * 2)
+        query = (read_landed_files(spark, root, streaming=True).writeStream.format("parquet")
+                 .option("checkpointLocation", os.path.join(root, "state"))
+                 .trigger(availableNow=True).start(os.path.join(root, "out")))
+        query.awaitTermination()
+
+    load("new.tsv", 0)
+    load("old.tsv", 30)
+    found = spark.read.parquet(os.path.join(root, "out")).select("file_name").distinct().collect()
+    assert {r[0] for r in found} == {"landing/new.tsv", "landing/old.tsv"}
+
+
+def test_merge_resumes_after_a_stop_between_writes(spark, monkeypatch):
+    from starlens.plans import landing_jobs
+
+    day = "2015-06-01"
+    files = [(f"f{k}.tsv", [REVIEW_HEADER, _review(marketplace="US", review_id=f"R{k}", product_id="P",
+                                                   star_rating="3", review_date=day)]) for k in (1, 2)]
+    lines = _lines(spark, files)
+    want = sorted(map(str, review_master_merge(lines, "merge_stop_all").collect()))
+    publish = landing_jobs.publish_table
+    for stop in range(3):
+        namespace = f"merge_stop_{stop}"
+        review_master_merge(lines.where("file_name = 'f1.tsv'"), namespace)
+        writes = []
+
+        def failing(df, table, *args, **kwargs):
+            if len(writes) == stop:
+                raise RuntimeError("stopped")
+            writes.append(table)
+            return publish(df, table, *args, **kwargs)
+
+        monkeypatch.setattr(landing_jobs, "publish_table", failing)
+        try:
+            review_master_merge(lines, namespace)
+        except RuntimeError:
+            pass
+        monkeypatch.setattr(landing_jobs, "publish_table", publish)
+        assert sorted(map(str, review_master_merge(lines, namespace).collect())) == want

@@ -34,6 +34,9 @@ TERMS_SCHEMA = "term_id bigint, term string, polarity int, lang string"
     ([], None),
     ([0.0, 0.0, 0.0, 0.0], None),
     ([0.0, None, 0.0, 0.0, 0.0], None),
+    ([0.0, math.nan, 0.0, 0.0, 0.0], None),
+    ([0.0, math.inf, 0.0, 0.0, 0.0], None),
+    ([0.0, -math.inf, 0.0, 0.0, 0.0], None),
 ])
 def test_expected_stars(spark, logits, expected):
     df = spark.createDataFrame([(logits,)], "l array<double>")
@@ -55,19 +58,18 @@ LEXICON_CASES = [
     ("GOOD.", 3.905633), ("super", 3.905633), ("goodness", 3.0),
     (" " * 1000 + "great", 3.0), ("   ", 3.0), ("good-great!bad", 3.905633),
     ("très bon, Fantástico", 3.0), ("goodgood good", 3.905633),
+    ("\U00020BB7good", 3.0), ("good\U00020BB7", 3.0), ("\U0001F600good", 3.905633),
 ]
 
 
-ROUTES = {"regex": (10_000, 10_000), "map": (0, 10_000), "join": (0, 0)}
+ROUTES = {"regex": False, "join": True}
 
 
 @pytest.mark.parametrize("route", sorted(ROUTES))
 def test_lexicon_scores(spark, route):
     terms = spark.createDataFrame(TERMS, TERMS_SCHEMA)
     clean = _clean(spark, [b for b, _ in LEXICON_CASES])
-    max_regex, max_map = ROUTES[route]
-    out = lexicon_sentiment(clean, terms, max_regex_terms=max_regex,
-                            max_broadcast_terms=max_map).orderBy(
+    out = lexicon_sentiment(clean, terms, by_join=ROUTES[route]).orderBy(
         F.expr("int(substring(review_id, 2))")).collect()
     assert len(out) == len(LEXICON_CASES)
     for (body, expected), row in zip(LEXICON_CASES, out):
@@ -78,13 +80,12 @@ def test_lexicon_scores(spark, route):
 @pytest.mark.parametrize("route", sorted(ROUTES))
 def test_lexicon_with_empty_and_odd_word_lists(spark, route):
     clean = _clean(spark, ["good bad", "", "n't good", "bad\nthing"])
-    max_regex, max_map = ROUTES[route]
     empty = spark.createDataFrame([], TERMS_SCHEMA)
-    out = lexicon_sentiment(clean, empty, max_regex_terms=max_regex, max_broadcast_terms=max_map)
+    out = lexicon_sentiment(clean, empty, by_join=ROUTES[route])
     assert [r["sentiment_score"] for r in out.collect()] == [3.0, 3.0, 3.0, 3.0]
     odd = spark.createDataFrame([(1, "n't", -1, "en"), (2, "good", 1, "en"), (3, "good", -1, "xx"),
                                  (4, "bad\n", -1, "en")], TERMS_SCHEMA)
-    out = lexicon_sentiment(clean, odd, max_regex_terms=max_regex, max_broadcast_terms=max_map)
+    out = lexicon_sentiment(clean, odd, by_join=ROUTES[route])
     assert [r["sentiment_score"] for r in out.collect()] == [3.0, 3.0, 3.0, 3.0]
 
 
