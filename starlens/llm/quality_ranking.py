@@ -117,7 +117,8 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, sample_rows: int = S
     """
     sample = (labels.where("quality is not null and doc_id is not null").select("doc_id", "quality")
               .orderBy(F.xxhash64(F.lit(1), "doc_id"), "doc_id", "quality").limit(sample_rows))
-    texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select(F.coalesce("text", F.lit("")).alias("text"), "quality")
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(
+        F.broadcast(sample), "doc_id").select("text", "quality")
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk, flat, offsets in text_chunks(batches):
