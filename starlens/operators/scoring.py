@@ -18,7 +18,7 @@ product's mean rating, so a company's rating is sum over its pairs of
 rows x product mean / rows.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starlens.lineage import materialize
@@ -152,6 +152,20 @@ class TrustTables:
         return self.companies.select("product_parent", "average_product_rating",
                                      "sentiment_score", "final_company_score")
 
+    def parent_scores_by_product(self) -> DataFrame:
+        """Each parent's mean score over its products, beside the score weighted by reviews.
+
+        ``top_product_share`` is the share of the parent's reviews that belong to
+        its most reviewed product. NULL parents form one group.
+        """
+        by_parent = self.pairs.join(self.products.select("product_id", "final_product_score"), "product_id").groupBy(
+            F.col("product_parent").alias("parent")).agg(
+            F.count("*").alias("product_count"), F.avg("final_product_score").alias("average_product_score"),
+            (F.max("n") / F.sum("n")).alias("top_product_share"))
+        companies = self.companies.select("product_parent", "final_company_score")
+        return by_parent.join(companies, F.col("parent").eqNullSafe(F.col("product_parent"))).select(
+            "product_parent", "product_count", "average_product_score", "final_company_score", "top_product_share")
+
     def pair_lookup(self) -> DataFrame:
         """Per (product, parent): product mean rating and score, company score, row count.
 
@@ -224,6 +238,27 @@ def company_scores(scored: DataFrame, rating_weight=RATING_WEIGHT,
     return TrustTables(scored, rating_weight, sentiment_weight).company_scores()
 
 
+def product_trust_history(scored: DataFrame, rating_weight=RATING_WEIGHT,
+                          sentiment_weight=SENTIMENT_WEIGHT) -> DataFrame:
+    """Each product's trust score at the end of every month in which it was reviewed.
+
+    Reviews are summed per product and month first, so the running totals pass
+    over months, not reviews.
+    """
+    months = scored.groupBy("product_id", F.trunc("review_date", "month").alias("month")).agg(
+        F.count("*").alias("month_reviews"), F.sum("star_rating").alias("ratings"),
+        F.sum("sentiment_score").alias("sentiments"))
+    so_far = (Window.partitionBy("product_id").orderBy("month")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    count = F.sum("month_reviews").over(so_far)
+    running = months.select(
+        "product_id", "month", "month_reviews", count.alias("review_count"),
+        (F.sum("ratings").over(so_far) / count).alias("average_product_rating"),
+        (F.sum("sentiments").over(so_far) / count).alias("sentiment_score"))
+    return running.withColumn("final_product_score", F.lit(rating_weight) * F.col("average_product_rating")
+                              + F.lit(sentiment_weight) * F.col("sentiment_score"))
+
+
 def master_scores(scored: DataFrame, rating_weight=RATING_WEIGHT,
                   sentiment_weight=SENTIMENT_WEIGHT,
                   rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:

@@ -180,6 +180,22 @@ def latest_logits(logits: DataFrame) -> DataFrame:
     )
 
 
+def stale_scorings(clean: DataFrame, latest: DataFrame, scored_texts: DataFrame) -> DataFrame:
+    """Reviews whose text has changed since their current model scoring.
+
+    ``scored_texts`` tells by review_id and run_id the SHA-256 of the text that
+    was scored. A review is listed if none of its current texts has that hash,
+    with the smallest of these texts. Copies of a text collapse before the join.
+    """
+    texts = clean.where(F.col("review_id").isNotNull() & ~_is_empty_body()).select("review_id", "review_body").distinct()
+    seen = scored_texts.select("review_id", "run_id", "text_sha256", F.col("text_chars").alias("scored_chars")).distinct()
+    current = latest.where("status = 'scored'").select("review_id", "run_id", "scored_at").join(
+        seen, ["review_id", "run_id"])
+    compared = texts.join(current, "review_id").groupBy("review_id", "run_id", "scored_at", "scored_chars").agg(
+        F.max(F.sha2("review_body", 256) == F.col("text_sha256")).alias("same"), F.min("review_body").alias("review_body"))
+    return compared.where("not same").select("review_id", "run_id", "scored_at", "scored_chars", "review_body")
+
+
 def _is_empty_body():
     return F.col("review_body").isNull() | (F.col("review_body") == "")
 

@@ -326,6 +326,22 @@ def stage_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.stage_funnel(read_review_rows(spark, data_dir))
 
 
+def parent_scores_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Company trust averaged over products, beside the review-weighted score."""
+    return scoring.TrustTables(_lexicon(spark, data_dir)).parent_scores_by_product()
+
+
+def product_trust_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's trust score as it stood at the end of every month with reviews."""
+    return scoring.product_trust_history(_lexicon(spark, data_dir))
+
+
+def stale_scorings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews whose text has changed since their stored scoring, to be scored again."""
+    seen = spark.read.parquet(f"{data_dir}/review_scored_texts.parquet")
+    return sentiment.stale_scorings(_clean(spark, data_dir), _latest(spark, data_dir), seen)
+
+
 # --- whole jobs and publishing ---------------------------------------------------
 
 def review_trust_job(spark: SparkSession, data_dir: str,
