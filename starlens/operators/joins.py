@@ -29,6 +29,9 @@ from pyspark.sql import functions as F
 # Rows of one key that one task is expected to handle comfortably.
 DEFAULT_ROWS_PER_TASK = 2_000_000
 
+# Salts over which rows without a key are spread.
+UNMATCHED_SALTS = 10_000
+
 
 def _key_condition(left: DataFrame, right: DataFrame, keys, null_safe_keys, prefix: str):
     cond = None
@@ -51,14 +54,16 @@ def hot_keys_from_counts(counts: DataFrame, keys, count_col: str,
 
 
 def lookup_join(big: DataFrame, lookup: DataFrame, keys, *, key_counts: str = None,
-                hot_keys: DataFrame = None, null_safe_keys=(),
+                hot_keys: DataFrame = None, null_safe_keys=(), spread_by=None,
                 rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
     """Left join ``big`` to ``lookup`` (at most one row per key), salting hot keys.
 
     Hot keys come from ``hot_keys`` (keys plus ``_fanout``, see
     ``hot_keys_from_counts``) or from ``key_counts``, a column of ``lookup``
     holding how many ``big`` rows carry each key (not part of the output).
-    Keys in ``null_safe_keys`` match NULL to NULL.
+    Keys in ``null_safe_keys`` match NULL to NULL. Rows with any other NULL key
+    match nothing, so they are spread over many tasks. Salts come from the
+    columns ``spread_by`` (default: all), which the join then has to carry.
     """
     keys = list(keys)
     null_safe_keys = set(null_safe_keys)
@@ -75,10 +80,14 @@ def lookup_join(big: DataFrame, lookup: DataFrame, keys, *, key_counts: str = No
     hot = F.broadcast(hot_keys.select(*[F.col(k).alias(prefix + k) for k in keys], "_fanout"))
 
     with_fanout = big.join(hot, _key_condition(big, hot, keys, null_safe_keys, prefix), "left")
-    spread = F.xxhash64(*[F.col(c) for c in big.columns], F.spark_partition_id())
+    spread = F.xxhash64(*[F.col(c) for c in spread_by or big.columns], F.spark_partition_id())
+    unmatched = F.lit(False)
+    for k in set(keys) - null_safe_keys:
+        unmatched = unmatched | F.col(k).isNull()
     salted = with_fanout.select(
         *big.columns,
-        F.when(F.col("_fanout").isNull(), F.lit(0)).otherwise(
+        F.when(unmatched, F.pmod(spread, F.lit(UNMATCHED_SALTS)).cast("int"))
+        .when(F.col("_fanout").isNull(), F.lit(0)).otherwise(
             F.pmod(spread, F.col("_fanout")).cast("int")
         ).alias("_salt"),
     )

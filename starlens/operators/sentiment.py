@@ -211,18 +211,20 @@ def cached_sentiment(clean: DataFrame, latest: DataFrame, output: str = "sentime
     left to adaptive execution's skew splitting.
     """
     cache = latest.select("review_id", F.col("sentiment_score").alias("_cached"))
+    # Told before the join, so that texts need not cross it unless the caller keeps them.
+    rows = clean.withColumn("_no_text", _is_empty_body())
     if rows_per_task:
         counts = clean.where(F.col("review_id").isNotNull()).groupBy("review_id").agg(
             F.count(F.lit(1)).alias("n"))
         hot = hot_keys_from_counts(counts, ["review_id"], "n", rows_per_task)
-        joined = lookup_join(clean, cache, ["review_id"], hot_keys=hot,
-                             rows_per_task=rows_per_task)
+        joined = lookup_join(rows, cache, ["review_id"], hot_keys=hot,
+                             rows_per_task=rows_per_task, spread_by=[c for c in clean.columns if c != "review_body"])
     else:
-        joined = lookup_join(clean, cache, ["review_id"])
-    score = F.when(_is_empty_body(), F.lit(NEUTRAL_SCORE)).otherwise(
+        joined = lookup_join(rows, cache, ["review_id"])
+    score = F.when(F.col("_no_text"), F.lit(NEUTRAL_SCORE)).otherwise(
         F.coalesce(F.col("_cached"), F.lit(NEUTRAL_SCORE))
     )
-    return joined.withColumn(output, score).drop("_cached")
+    return joined.withColumn(output, score).drop("_cached", "_no_text")
 
 
 def cached_score_rollup(clean: DataFrame, latest: DataFrame) -> DataFrame:

@@ -127,3 +127,17 @@ def test_salted_cache_join_equals_plain(spark):
     assert sorted(map(tuple, plain), key=repr) == sorted(map(tuple, salted), key=repr)
     scores = {r["review_id"]: r["sentiment_score"] for r in salted}
     assert scores["R1"] == 4.5 and scores["R2"] == 3.0 and scores[None] == 3.0 and scores["R7"] == 2.0
+
+
+def test_cached_scores_join_without_texts_and_spread_missing_ids(spark):
+    from starlens.operators.sentiment import cached_sentiment
+
+    rows = [(None if k % 4 else f"R{k}", "P", 5, "text" if k % 8 else "") for k in range(400)]
+    clean = spark.createDataFrame(rows, "review_id string, product_id string, star_rating int, review_body string")
+    latest = spark.createDataFrame([(f"R{k}", 1.5) for k in range(400)], "review_id string, sentiment_score double")
+    scored = cached_sentiment(clean.repartition(8), latest.repartition(8), rows_per_task=50)
+    scores = [r[0] for r in scored.select("sentiment_score").collect()]
+    assert sorted(scores) == [1.5] * 50 + [3.0] * 350
+    plan = scored.select("product_id", "sentiment_score")._jdf.queryExecution().optimizedPlan().toString()
+    salted = [line for line in plan.split("\n") if "AS _salt" in line]
+    assert salted and not any("review_body" in line for line in salted)
