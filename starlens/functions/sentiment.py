@@ -16,14 +16,15 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def prepared_text(c, max_chars: int = MAX_TEXT_CHARS) -> Column:
-    """Text handed to a scorer: NULL for a NULL or empty body, else its first ``max_chars`` code points.
+def prepared_text(c, max_chars: int | None = MAX_TEXT_CHARS) -> Column:
+    """Text handed to a scorer: NULL for a NULL or empty body, else its first ``max_chars``
+    code points (None: all of it).
 
     A body of spaces only is real text and is scored.
     """
     body = _col(c)
     return F.when(
-        body.isNotNull() & (body != ""), F.substring(body, 1, max_chars)
+        body.isNotNull() & (body != ""), body if max_chars is None else F.substring(body, 1, max_chars)
     )
 
 

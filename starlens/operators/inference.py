@@ -11,11 +11,12 @@ that fails to build the model fails the job.
 Loaders provided:
 
 * ``OnnxSentimentLoader``: an ONNX export of a five-class classifier run by
-  onnxruntime, with a ``tokenizers`` tokenizer file; GPU when available.
-* ``TransformersSentimentLoader``: a Hugging Face checkpoint run by PyTorch,
-  GPU when available (imported lazily; needs those libraries installed).
-* ``lexicon_stand_in_loader``: word-list logits computed in Python, a
-  stand-in that needs no model files and exercises the same machinery.
+  onnxruntime, with a ``tokenizers`` tokenizer file.
+* ``TransformersSentimentLoader``: a Hugging Face checkpoint run by PyTorch
+  (imported lazily; needs those libraries installed).
+
+Both score the whole text, long ones in windows, on the GPU that Spark assigns to
+the task, else on one core.
 """
 
 import sys
@@ -23,14 +24,14 @@ import types
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starlens.functions.sentiment import (
-    MAX_TEXT_CHARS,
     NEUTRAL_SCORE,
     expected_stars,
     prepared_text,
@@ -42,9 +43,6 @@ DEFAULT_MODEL_NAME = "nlptown/bert-base-multilingual-uncased-sentiment"
 # Token limit of the classifier's input.
 MAX_TOKENS = 512
 
-# Largest word list a stand-in loader carries to the workers.
-MAX_STAND_IN_TERMS = 2_000_000
-
 # Worker-side code of this module travels with the UDF (pickled by value),
 # so workers need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -103,12 +101,13 @@ def logits_udf(loader, batch_size: int = 64):
 
 
 def model_sentiment(clean: DataFrame, loader, batch_size: int = 64,
-                    max_chars: int = MAX_TEXT_CHARS, output: str = "sentiment_score",
+                    max_chars: int | None = None, output: str = "sentiment_score",
                     status_output: str = None, partitions: int = None) -> DataFrame:
     """Clean rows plus model sentiment in [1, 5]; every row kept.
 
     Empty texts score 3.0 without inference (status ``empty``); failed
-    inferences score 3.0 with status ``error``. ``partitions`` spreads the
+    inferences score 3.0 with status ``error``. ``max_chars`` cuts texts to that
+    many characters first. ``partitions`` spreads the
     rows over that many tasks first, for inputs stored in few large files.
     """
     rows = clean.repartition(partitions) if partitions else clean
@@ -124,102 +123,93 @@ def model_sentiment(clean: DataFrame, loader, batch_size: int = 64,
     return with_logits.withColumns(cols).drop("_logits")
 
 
-@dataclass(frozen=True)
-class LexiconStandInModel:
-    """Word-list logits in Python: l_k = d * (k - 3) / 2 with d the net hits."""
-
-    weights: tuple
-
-    def cache_key(self):
-        return ("lexicon", hash(self.weights))
-
-    def __call__(self):
-        import regex
-
-        table = dict(self.weights)
-        words = regex.compile(r"\p{L}+")
-
-        def predict(texts):
-            out = []
-            for t in texts:
-                d = sum(table.get(w, 0) for w in words.findall(t.lower()))
-                out.append([d * (k - 3) / 2.0 for k in range(1, 6)])
-            return out
-
-        return predict
-
+def _gpu() -> int | None:
+    """The GPU that Spark assigned to this task, if any."""
+    task = TaskContext.get()
+    gpu = task.resources().get("gpu") if task else None
+    return int(gpu.addresses[0]) if gpu else None
 
-def lexicon_stand_in_loader(terms: DataFrame) -> LexiconStandInModel:
-    """Stand-in model built from a word list (checked to be small enough to ship)."""
-    from starlens.operators.sentiment import term_weights
 
-    weights = term_weights(terms)
-    if weights.count() > MAX_STAND_IN_TERMS:
-        raise ValueError("word list too large to ship to the workers as a model")
-    return LexiconStandInModel(tuple(sorted((r["term"], int(r["weight"])) for r in weights.collect())))
+def mean_of_windows(logits: np.ndarray, owner: list[int], weight: list[int], texts: int) -> list[list[float]]:
+    """One set of logits for each text: the mean over its windows, weighted by their tokens."""
+    weight = np.maximum(np.array(weight, float), 1)
+    total = np.zeros((texts, logits.shape[1]))
+    np.add.at(total, owner, logits * weight[:, None])
+    return (total / np.bincount(owner, weight, texts)[:, None]).tolist()
 
 
 @dataclass(frozen=True)
 class OnnxSentimentLoader:
-    """Five-class classifier exported to ONNX plus its ``tokenizer.json``."""
+    """Five-class classifier exported to ONNX plus its ``tokenizer.json``.
+
+    Texts longer than ``max_tokens`` are scored window by window. Each worker
+    uses one thread, since Spark runs one worker for each core, or its task's GPU.
+    """
 
     model_path: str
     tokenizer_path: str
     max_tokens: int = MAX_TOKENS
 
     def cache_key(self):
-        return ("onnx", self.model_path, self.tokenizer_path, self.max_tokens)
+        return ("onnx", self.model_path, self.tokenizer_path, self.max_tokens, _gpu())
 
     def __call__(self):
-        import numpy as np
         import onnxruntime as ort
         from tokenizers import Tokenizer
 
-        available = ort.get_available_providers()
-        providers = [p for p in ("CUDAExecutionProvider", "CPUExecutionProvider") if p in available]
-        session = ort.InferenceSession(self.model_path, providers=providers)
+        options = ort.SessionOptions()
+        options.intra_op_num_threads = options.inter_op_num_threads = 1
+        gpu = _gpu()
+        providers = ["CPUExecutionProvider"]
+        if gpu is not None:
+            providers.insert(0, ("CUDAExecutionProvider", {"device_id": gpu}))
+        session = ort.InferenceSession(self.model_path, options, providers=providers)
         tokenizer = Tokenizer.from_file(self.tokenizer_path)
         tokenizer.enable_truncation(max_length=self.max_tokens)
-        tokenizer.enable_padding()
-        input_names = {i.name for i in session.get_inputs()}
+        pad_id = (tokenizer.padding or {}).get("pad_id", 0)
+        tokenizer.no_padding()
+        inputs = {"input_ids": "ids", "attention_mask": "attention_mask", "token_type_ids": "type_ids"}
+        wanted = [i.name for i in session.get_inputs()]
 
         def predict(texts):
-            enc = tokenizer.encode_batch(list(texts))
-            feeds = {
-                "input_ids": np.array([e.ids for e in enc], dtype=np.int64),
-                "attention_mask": np.array([e.attention_mask for e in enc], dtype=np.int64),
-                "token_type_ids": np.array([e.type_ids for e in enc], dtype=np.int64),
-            }
-            feeds = {k: v for k, v in feeds.items() if k in input_names}
-            return session.run(None, feeds)[0].tolist()
+            windows = [(k, w) for k, e in enumerate(tokenizer.encode_batch(list(texts))) for w in (e, *e.overflowing)]
+            longest = max(len(w.ids) for _, w in windows)
+            for _, window in windows:
+                window.pad(longest, pad_id=pad_id)
+            feeds = {name: np.array([getattr(w, inputs[name]) for _, w in windows], np.int64) for name in wanted}
+            return mean_of_windows(session.run(None, feeds)[0], [k for k, _ in windows],
+                                   [sum(w.attention_mask) for _, w in windows], len(texts))
 
         return predict
 
 
 @dataclass(frozen=True)
 class TransformersSentimentLoader:
-    """A Hugging Face sequence-classification checkpoint run with PyTorch."""
+    """A Hugging Face text-classification checkpoint run by PyTorch, long texts in windows."""
 
     model_name: str = DEFAULT_MODEL_NAME
     max_tokens: int = MAX_TOKENS
 
     def cache_key(self):
-        return ("transformers", self.model_name, self.max_tokens)
+        return ("transformers", self.model_name, self.max_tokens, _gpu())
 
     def __call__(self):
         import torch
         from transformers import AutoModelForSequenceClassification, AutoTokenizer
 
-        device = torch.device("cuda" if torch.cuda.is_available() else "cpu")
+        gpu = _gpu()
+        device = "cpu" if gpu is None else f"cuda:{gpu}"
+        if gpu is None:
+            torch.set_num_threads(1)
         tokenizer = AutoTokenizer.from_pretrained(self.model_name)
-        model = AutoModelForSequenceClassification.from_pretrained(self.model_name)
-        model = model.to(device).eval()
+        classifier = AutoModelForSequenceClassification.from_pretrained(self.model_name).to(device).eval()
 
+        @torch.inference_mode()
         def predict(texts):
-            inputs = tokenizer(list(texts), return_tensors="pt", padding=True,
-                               truncation=True, max_length=self.max_tokens)
-            inputs = {k: v.to(device) for k, v in inputs.items()}
-            with torch.no_grad():
-                return model(**inputs).logits.float().cpu().tolist()
+            windows = tokenizer(list(texts), truncation=True, max_length=self.max_tokens, padding=True,
+                                return_overflowing_tokens=True, return_tensors="pt")
+            owner = windows.pop("overflow_to_sample_mapping").tolist()
+            logits = classifier(**windows.to(device)).logits.float().cpu().numpy()
+            return mean_of_windows(logits, owner, windows["attention_mask"].sum(1).tolist(), len(texts))
 
         return predict

@@ -110,6 +110,7 @@ class TrustTables:
         self.weights = (rating_weight, sentiment_weight)
         self._rollup_plan = rollup if rollup is not None else score_rollup(scored, sentiment)
         self._rollup = None
+        self._lookup = None
 
     @classmethod
     def from_rollup(cls, rollup: DataFrame, rating_weight=RATING_WEIGHT,
@@ -169,35 +170,44 @@ class TrustTables:
     def pair_lookup(self) -> DataFrame:
         """Per (product, parent): product mean rating and score, company score, row count.
 
+        Computed once; the join with the reviews and its list of hot keys both read it.
+
         A NULL parent gets no company score, although company scores hold a
         NULL-parent group: a review without a parent has no company.
         """
-        companies = self.companies.where(F.col("product_parent").isNotNull()).select(
-            "product_parent", "final_company_score"
-        )
-        products = self.products.select("product_id", "average_product_rating",
-                                        "final_product_score")
-        return (
-            self.pairs.select("product_id", "product_parent", "n")
-            .join(products, "product_id")
-            .join(companies, "product_parent", "left")
-        )
-
-    def master_scores(self, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
-        """One row per scored review with its product and company scores."""
+        if self._lookup is None:
+            companies = self.companies.where(F.col("product_parent").isNotNull()).select(
+                "product_parent", "final_company_score"
+            )
+            products = self.products.select("product_id", "average_product_rating",
+                                            "final_product_score")
+            self._lookup = materialize(
+                self.pairs.select("product_id", "product_parent", "n")
+                .join(products, "product_id")
+                .join(companies, "product_parent", "left")
+            )
+        return self._lookup
+
+    def reviews_with_scores(self, columns: list[str], rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+        """``columns`` of every scored review (product and parent among them), with
+        its product's mean rating and the product and company scores."""
         if self.scored is None:
             raise ValueError("the master table needs the scored reviews, not only their rollup")
-        sentiment = self.sentiment
-        joined = lookup_join(
-            self.scored.select("product_id", "product_parent", "product_title",
-                               "product_category", sentiment),
+        return lookup_join(
+            self.scored.select(*columns),
             self.pair_lookup(),
             ["product_id", "product_parent"],
             key_counts="n",
             null_safe_keys=["product_parent"],
             rows_per_task=rows_per_task,
         )
-        return joined.select(
+
+    def master_scores(self, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+        """One row per scored review with its product and company scores."""
+        sentiment = self.sentiment
+        return self.reviews_with_scores(
+            ["product_id", "product_parent", "product_title", "product_category", sentiment], rows_per_task
+        ).select(
             "product_id", "product_parent", "product_title", "product_category",
             "average_product_rating", F.col(sentiment).alias("sentiment_score"),
             "final_product_score", "final_company_score",

@@ -156,6 +156,17 @@ def logits_with_fallback(logits: DataFrame) -> DataFrame:
     )
 
 
+def sentiment_from_logits(rows: DataFrame, logits: str, text: str = "review_body",
+                          output: str = "sentiment_score", status_output: str = "sentiment_status") -> DataFrame:
+    """Rows plus score and status: 3.0 and ``empty`` without a text, 3.0 and
+    ``error`` where the logits are missing or invalid, else expected stars and ``scored``."""
+    stars, no_text = F.col("_stars"), prepared_text(text, None).isNull()
+    return rows.withColumn("_stars", expected_stars(logits)).withColumns({
+        output: F.when(no_text, F.lit(NEUTRAL_SCORE)).otherwise(F.coalesce(stars, F.lit(NEUTRAL_SCORE))),
+        status_output: F.when(no_text, F.lit("empty")).when(stars.isNull(), F.lit("error")).otherwise(F.lit("scored")),
+    }).drop("_stars")
+
+
 def latest_logits(logits: DataFrame) -> DataFrame:
     """One current score per review id: latest scored_at, then greatest run_id,
     then smallest score.
@@ -201,16 +212,19 @@ def _is_empty_body():
 
 
 def cached_sentiment(clean: DataFrame, latest: DataFrame, output: str = "sentiment_score",
-                     rows_per_task: int = None) -> DataFrame:
+                     rows_per_task: int = None, status_output: str = None) -> DataFrame:
     """Clean rows plus their cached sentiment: 3.0 for an empty text, else the
     latest cached score of the review id, else 3.0 (never scored or no id).
+    ``status_output`` names a column that tells these apart: ``empty``,
+    ``scored``, and ``error`` for a failed or missing scoring.
 
     With ``rows_per_task``, review ids carried by more rows than that (a
     review delivered very many times) are salted across tasks; their count
     comes from a narrow count of the review ids. Without it, such ids are
     left to adaptive execution's skew splitting.
     """
-    cache = latest.select("review_id", F.col("sentiment_score").alias("_cached"))
+    cache = latest.select("review_id", F.col("sentiment_score").alias("_cached"),
+                          *([F.col("status").alias("_outcome")] if status_output else []))
     # Told before the join, so that texts need not cross it unless the caller keeps them.
     rows = clean.withColumn("_no_text", _is_empty_body())
     if rows_per_task:
@@ -224,7 +238,10 @@ def cached_sentiment(clean: DataFrame, latest: DataFrame, output: str = "sentime
     score = F.when(F.col("_no_text"), F.lit(NEUTRAL_SCORE)).otherwise(
         F.coalesce(F.col("_cached"), F.lit(NEUTRAL_SCORE))
     )
-    return joined.withColumn(output, score).drop("_cached", "_no_text")
+    if status_output:
+        joined = joined.withColumn(status_output, F.when(F.col("_no_text"), F.lit("empty")).otherwise(
+            F.coalesce("_outcome", F.lit("error"))))
+    return joined.withColumn(output, score).drop("_cached", "_outcome", "_no_text")
 
 
 def cached_score_rollup(clean: DataFrame, latest: DataFrame) -> DataFrame:
@@ -278,8 +295,15 @@ def sentiment_status_counts(clean: DataFrame, latest: DataFrame) -> DataFrame:
     )
 
 
+def status_counts(scored: DataFrame, status: str = "sentiment_status") -> DataFrame:
+    """Scored rows by outcome: status, review_count and share."""
+    counts = scored.groupBy(F.col(status).alias("status")).agg(F.count("*").alias("review_count"))
+    return counts.select(
+        "status", "review_count", (F.col("review_count") / F.sum("review_count").over(Window.partitionBy())).alias("share"))
+
+
 def sentiment_backlog(clean: DataFrame, latest: DataFrame,
-                      max_chars: int = MAX_TEXT_CHARS) -> DataFrame:
+                      max_chars: int | None = MAX_TEXT_CHARS) -> DataFrame:
     """Review ids whose text still needs a model scoring, with the text to score.
 
     Listed: non-NULL ids of clean rows with a non-empty body and no valid

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starlens.lineage import materialize
 from starlens.operators import profiling, quality, reports, scoring, sentiment, standardize
-from starlens.operators.inference import lexicon_stand_in_loader, model_sentiment
-from starlens.plans import landing_jobs, trust_job
+from starlens.operators.inference import model_sentiment
+from starlens.operators.trained_sentiment import train_sentiment
+from starlens.plans import incremental_scoring, landing_jobs, trust_job
 from starlens.sources import landing
 from starlens.sources.reviews import (
     read_landed_lines,
@@ -29,6 +30,10 @@ from starlens.sources.sinks import DEFAULT_NAMESPACE, publish_table
 # tables that another job's returned DataFrame still reads.
 CACHED_NAMESPACE = "cached_trust_scores"
 MODEL_NAMESPACE = "model_trust_scores"
+TRAINED_NAMESPACE = "trained_trust_scores"
+REPORT_NAMESPACE = "trust_reports"
+BACKLOG_NAMESPACE = "backlog_scoring"
+REFRESH_NAMESPACE = "trust_refresh"
 LANDING_NAMESPACE = "landed_reviews"
 MERGE_NAMESPACE = "review_merge"
 MASTER_ONLY_NAMESPACE = "published_master"
@@ -181,20 +186,25 @@ def sentiment_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentiment.sentiment_backlog(_clean(spark, data_dir), _latest(spark, data_dir))
 
 
-def bert_sentiment_scoring(spark: SparkSession, data_dir: str, loader=None,
-                           batch_size: int = 64) -> DataFrame:
-    """Clean reviews scored by batched model inference on the workers.
-
-    ``loader`` builds the model on each worker (see
-    ``starlens.operators.inference``). Without one, a stand-in model that
-    derives logits from the word list runs through the same batch machinery.
-    """
-    if loader is None:
-        loader = lexicon_stand_in_loader(read_sentiment_terms(spark, data_dir))
+def model_sentiment_scoring(spark: SparkSession, data_dir: str, loader, batch_size: int = 64) -> DataFrame:
+    """Clean reviews scored by batched inference on the workers with the model that
+    ``loader`` builds there (see ``starlens.operators.inference``)."""
     return model_sentiment(_clean(spark, data_dir), loader, batch_size=batch_size,
                            status_output="sentiment_status")
 
 
+def backlog_scoring(spark: SparkSession, data_dir: str, namespace: str = None, with_logits=None) -> DataFrame:
+    """Score the reviews without a valid model scoring and append them to the stored scorer cache.
+
+    The cache begins with ``review_logits``; a second run scores only what is left.
+    Without ``with_logits`` a model learns from the clean reviews first.
+    """
+    namespace = namespace or f"{BACKLOG_NAMESPACE}_{crc32(data_dir.encode()):08x}"
+    clean = _clean(spark, data_dir)
+    incremental_scoring.open_cache(read_review_logits(spark, data_dir), namespace)
+    return incremental_scoring.score_backlog(clean, namespace, with_logits or train_sentiment(clean).with_logits)
+
+
 # --- trust scores ---------------------------------------------------------------
 
 def average_product_rating(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -365,22 +375,33 @@ def cached_trust_job(spark: SparkSession, data_dir: str,
     return result.master
 
 
-def bert_trust_job(spark: SparkSession, data_dir: str, loader=None,
-                   config: trust_job.TrustJobConfig = None, batch_size: int = 64) -> DataFrame:
-    """Run the batch job with live model inference; return the master rows.
+def trust_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the batch job on stored model scorings; all its reports and the funnel as one table."""
+    config = trust_job.TrustJobConfig(namespace=REPORT_NAMESPACE)
+    return trust_job.report_measures(trust_job.cached_trust_job(
+        read_review_rows(spark, data_dir), read_review_logits(spark, data_dir), config))
 
-    Without a ``loader`` the word-list stand-in model is used (see
-    ``bert_sentiment_scoring``).
-    """
-    if loader is None:
-        loader = lexicon_stand_in_loader(read_sentiment_terms(spark, data_dir))
+
+def trained_model_trust_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the batch job with a sentiment model learned from the reviews; every
+    clean review with its sentiment and trust scores."""
+    config = trust_job.TrustJobConfig(namespace=TRAINED_NAMESPACE)
+    trust = trust_job.trained_trust_job(read_review_rows(spark, data_dir), config).trust
+    return trust.reviews_with_scores(
+        ["review_id", "product_id", "product_parent", "star_rating", "sentiment_score", "sentiment_status"],
+        config.rows_per_task)
+
+
+def model_trust_job(spark: SparkSession, data_dir: str, loader,
+                    config: trust_job.TrustJobConfig = None, batch_size: int = 64) -> DataFrame:
+    """Run the batch job with live inference by the model that ``loader`` builds on
+    the workers; return the master rows."""
     config = config or trust_job.TrustJobConfig(namespace=MODEL_NAMESPACE)
 
     def scorer(clean):
-        return model_sentiment(clean, loader, batch_size=batch_size)
+        return model_sentiment(clean, loader, batch_size=batch_size, status_output="sentiment_status")
 
-    result = trust_job.run_trust_job(read_review_rows(spark, data_dir), scorer, config)
-    return result.master
+    return trust_job.run_trust_job(read_review_rows(spark, data_dir), scorer, config).master
 
 
 def publish_master(spark: SparkSession, data_dir: str,
@@ -430,3 +451,11 @@ def review_master_merge(spark: SparkSession, data_dir: str,
     """
     namespace = namespace or f"{MERGE_NAMESPACE}_{crc32(data_dir.encode()):08x}"
     return landing_jobs.review_master_merge(read_landed_lines(spark, data_dir), namespace)
+
+
+def landing_trust_refresh(spark: SparkSession, data_dir: str, namespace: str = None) -> DataFrame:
+    """Landed files applied to the reviews held so far: each product's score before and after."""
+    namespace = namespace or f"{REFRESH_NAMESPACE}_{crc32(data_dir.encode()):08x}"
+    return landing_jobs.landing_trust_refresh(
+        read_review_rows(spark, data_dir), read_landed_lines(spark, data_dir),
+        trust_job.lexicon_scorer(read_sentiment_terms(spark, data_dir)), trust_job.TrustJobConfig(namespace=namespace))

@@ -1,44 +1,59 @@
 """Incremental model scoring: score only the backlog, append to the scorer cache.
 
-The scorer cache (``review_id, run_id, scored_at, logits``) holds every
-model scoring so far. A run lists the clean reviews whose text has no valid
-cached scoring (``sentiment_backlog``), scores exactly those texts with
-batched inference on the workers, and appends the new rows to the cache
-under a new run id. Reruns therefore never repeat inference, and a failed
-text stays in the backlog (its row has NULL logits, status error) until a
-later run scores it.
+The scorer cache (``review_id, run_id, scored_at, logits``) holds every model
+scoring so far. A run scores the texts of those clean reviews that have no valid
+cached scoring and appends the results under a new run id. Reruns therefore never
+repeat inference. A text whose scoring failed has NULL logits and stays in the
+backlog for the next run.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starlens.functions.sentiment import valid_logits
 from starlens.lineage import materialize
-from starlens.operators.inference import logits_udf
 from starlens.operators.sentiment import latest_logits, sentiment_backlog
+from starlens.sources.sinks import publish_table, qualified
 
-CACHE_COLUMNS = ("review_id", "run_id", "scored_at", "logits")
+CACHE, TEXTS, RUNS = "scorer_cache", "scored_texts", "scoring_runs"
 
 
-def score_texts(texts: DataFrame, loader, run_id: int, batch_size: int = 64) -> DataFrame:
-    """Cache rows for (review_id, sentiment_text) rows: one model scoring each."""
-    return texts.select(
-        "review_id",
-        F.lit(run_id).cast("bigint").alias("run_id"),
-        F.current_timestamp().alias("scored_at"),
-        logits_udf(loader, batch_size)(F.col("sentiment_text")).alias("logits"),
-    )
+def open_cache(logits: DataFrame, namespace: str) -> DataFrame:
+    """The stored scorer cache of ``namespace``; a new one begins with ``logits``."""
+    spark, name = logits.sparkSession, qualified(namespace, CACHE)
+    return spark.table(name) if spark.catalog.tableExists(name) else publish_table(logits, CACHE, namespace)
 
 
-def score_backlog(clean: DataFrame, cache_table: str, loader, run_id: int,
-                  batch_size: int = 64) -> DataFrame:
-    """Score the backlog of ``clean`` against ``cache_table`` and append the results.
+def score_backlog(clean: DataFrame, namespace: str, with_logits) -> DataFrame:
+    """Score the backlog of ``clean`` against the cache of ``namespace`` and append the results.
 
-    Returns the appended rows. The new rows are materialized before the
-    append, so the append does not re-read a table it is writing.
+    ``with_logits`` adds the column ``logits`` to rows with a ``review_body``.
+    The whole text counts; of several texts of one review the smallest is scored.
+    Returns the appended rows. ``scored_texts`` gets the length and hash of each
+    scored text, and ``scoring_runs`` the number of texts and failures of the run.
+    The cache comes last: after a stop before that, the next run scores the same
+    texts again.
     """
     spark = clean.sparkSession
-    cache = spark.table(cache_table)
-    backlog = sentiment_backlog(clean, latest_logits(cache))
-    new_rows = materialize(score_texts(backlog, loader, run_id, batch_size).select(*CACHE_COLUMNS))
-    new_rows.write.mode("append").saveAsTable(cache_table)
+    cache = spark.table(qualified(namespace, CACHE))
+    backlog = sentiment_backlog(clean, latest_logits(cache), max_chars=None)
+    last = cache.agg(F.coalesce(F.max("run_id"), F.lit(0)).alias("run"),
+                     F.coalesce(F.max(F.unix_micros("scored_at")), F.lit(0)).alias("at")).first()
+    now = F.greatest(F.unix_micros(F.current_timestamp()), F.lit(last["at"] + 1))
+    scored = materialize(with_logits(backlog.withColumnRenamed("sentiment_text", "review_body")).select(
+        "review_id", F.lit(last["run"] + 1).cast("long").alias("run_id"), F.timestamp_micros(now).alias("scored_at"),
+        F.when(valid_logits("logits"), F.col("logits")).alias("logits"),
+        F.char_length("review_body").cast("long").alias("text_chars"), F.sha2("review_body", 256).alias("text_sha256")))
+
+    def append(rows: DataFrame, table: str) -> None:
+        if spark.catalog.tableExists(qualified(namespace, table)):
+            rows.write.mode("append").saveAsTable(qualified(namespace, table))
+        else:
+            publish_table(rows, table, namespace)
+
+    append(scored.select("review_id", "run_id", "text_chars", "text_sha256"), TEXTS)
+    append(scored.groupBy("run_id").agg(F.count("*").alias("texts"), F.count_if(F.col("logits").isNull())
+                                        .alias("failed_texts")), RUNS)
+    new_rows = scored.select(*cache.columns)
+    append(new_rows, CACHE)
     return new_rows

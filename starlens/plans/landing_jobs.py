@@ -6,13 +6,24 @@
 * ``review_master_merge`` upserts files by review id, later deliveries
   replacing earlier ones, and records which files it applied, so a rerun
   after a stop picks up exactly the files not yet applied.
+* ``landing_trust_refresh`` applies them to the reviews held so far and shows
+  how each product's trust score changes.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlens.operators.quality import clean_reviews, clean_reviews_sql
-from starlens.operators.standardize import sql_date, sql_rating, sql_votes, standardize_reviews
+from starlens.operators.quality import CLEAN_REVIEWS_SQL, clean_reviews, clean_reviews_sql
+from starlens.operators.scoring import TrustTables
+from starlens.operators.sentiment import LEXICON_SENTIMENT_SQL
+from starlens.operators.standardize import (
+    STANDARDIZED_REVIEWS_SQL,
+    sql_date,
+    sql_rating,
+    sql_votes,
+    standardize_reviews,
+)
+from starlens.plans.trust_job import TrustJobConfig, score_reviews
 from starlens.schema import REVIEW_COLUMNS
 from starlens.sources.landing import UNQUOTED_REVIEW_LINES_SQL, parse_review_lines
 from starlens.sources.sinks import ensure_namespace, publish_table, qualified
@@ -63,8 +74,8 @@ def _merge_states(spark, namespace: str) -> list[tuple[int, str]]:
     return sorted(versions)
 
 
-def review_master_merge(lines: DataFrame, namespace: str, reset: bool = False) -> DataFrame:
-    """Upsert landed files into the merged review set, then clean it.
+def merged_reviews(lines: DataFrame, namespace: str, reset: bool = False) -> DataFrame:
+    """Upsert landed files into the merged set of standardized reviews, and return that set.
 
     The state lives in ``namespace`` in two slots, each with the standardized
     rows (``merged_reviews_*``) and the files applied (``merged_files_*``). A run
@@ -72,8 +83,7 @@ def review_master_merge(lines: DataFrame, namespace: str, reset: bool = False) -
     gives the same rows as applying them one by one in arrival order, and writes
     the older slot, its list of files last. A run that stops anywhere leaves the
     newer slot as it was, and the next one resumes from there. ``reset`` starts
-    from an empty state. Returns the clean rows of the merged set, also written
-    as ``review_master``.
+    from an empty state.
     """
     spark = lines.sparkSession
     ensure_namespace(spark, namespace)
@@ -93,10 +103,41 @@ def review_master_merge(lines: DataFrame, namespace: str, reset: bool = False) -
 
     merged = publish_table(merge_latest(incoming.select(*columns)), f"merged_reviews_{older}", namespace)
     publish_table(applied.withColumn("version", F.lit(version + 1)), f"merged_files_{older}", namespace)
+    return merged
+
+
+def review_master_merge(lines: DataFrame, namespace: str, reset: bool = False) -> DataFrame:
+    """The clean rows of the merged landed files (``merged_reviews``), also written as ``review_master``."""
+    merged = merged_reviews(lines, namespace, reset)
     clean = clean_reviews(merged.select(*LINEAGE, *REVIEW_COLUMNS))
     return publish_table(clean.select(*LINEAGE, *REVIEW_COLUMNS), "review_master", namespace)
 
 
+def landing_trust_refresh(raw: DataFrame, lines: DataFrame, score_sentiment, config: TrustJobConfig) -> DataFrame:
+    """Apply landed files to the reviews held so far and publish all trust tables anew.
+
+    A landed review replaces every held row of its review id; held rows without an
+    id stay. Returns each product's clean reviews and score before and after. The
+    landed files are kept as merged state, so a stopped run can be started again.
+    """
+    landed = merged_reviews(lines, config.namespace)
+    held = standardize_reviews(raw, config.marketplace).select(*REVIEW_COLUMNS)
+    replaced = landed.where(F.col("review_id").isNotNull()).select("review_id")
+    refreshed = landed.select(*REVIEW_COLUMNS).unionByName(held.join(replaced, "review_id", "left_anti"))
+    after = score_reviews(refreshed, score_sentiment, config).trust.products
+    before = TrustTables(
+        score_sentiment(clean_reviews(held, config.marketplace, config.iqr_multiplier, config.exact_fences)),
+        config.rating_weight, config.sentiment_weight).products
+
+    def columns(scores: DataFrame, when: str) -> DataFrame:
+        return scores.select("product_id", F.col("review_count").alias(f"reviews_{when}"),
+                             F.col("final_product_score").alias(f"score_{when}"))
+
+    return columns(before, "before").join(columns(after, "after"), "product_id", "full").select(
+        "product_id", F.coalesce("reviews_before", F.lit(0)).alias("reviews_before"),
+        F.coalesce("reviews_after", F.lit(0)).alias("reviews_after"), "score_before", "score_after")
+
+
 # ---------------------------------------------------------------------------
 # The same results stated as DuckDB SQL over the line table review_file_lines.
 # ---------------------------------------------------------------------------
@@ -136,3 +177,27 @@ SELECT * EXCLUDE (arrived_at) FROM s WHERE review_id IS NULL
 """
 
 REVIEW_MASTER_MERGE_SQL = clean_reviews_sql(MERGED_LINES_SQL)
+
+REFRESHED_REVIEWS_SQL = f"""
+WITH landed AS ({MERGED_LINES_SQL})
+SELECT * EXCLUDE (file_name, line_no) FROM landed
+UNION ALL BY NAME
+SELECT * FROM ({STANDARDIZED_REVIEWS_SQL}) held
+WHERE review_id IS NULL OR review_id NOT IN (SELECT review_id FROM landed WHERE review_id IS NOT NULL)
+"""
+
+
+def _counted_scores_sql(standardized_sql: str) -> str:
+    scored = LEXICON_SENTIMENT_SQL.replace(CLEAN_REVIEWS_SQL, clean_reviews_sql(standardized_sql))
+    return f"""
+SELECT product_id, count(*) AS reviews, 0.7::DOUBLE * avg(star_rating) + 0.3::DOUBLE * avg(sentiment_score) AS score
+FROM ({scored}) scored GROUP BY product_id
+"""
+
+
+LANDING_TRUST_REFRESH_SQL = f"""
+SELECT product_id, coalesce(b.reviews, 0) AS reviews_before, coalesce(a.reviews, 0) AS reviews_after,
+       b.score AS score_before, a.score AS score_after
+FROM ({_counted_scores_sql(STANDARDIZED_REVIEWS_SQL)}) b
+FULL JOIN ({_counted_scores_sql(REFRESHED_REVIEWS_SQL)}) a USING (product_id)
+"""

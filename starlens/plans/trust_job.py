@@ -16,6 +16,8 @@ earlier model run, or live model inference.
 """
 
 from dataclasses import dataclass, field
+from functools import reduce
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,10 +27,11 @@ from starlens.operators import reports
 from starlens.operators.joins import DEFAULT_ROWS_PER_TASK
 from starlens.operators.quality import clean_reviews
 from starlens.operators.scoring import RATING_WEIGHT, SENTIMENT_WEIGHT, TrustTables
-from starlens.operators.sentiment import cached_sentiment, latest_logits, lexicon_sentiment
+from starlens.operators.sentiment import cached_sentiment, latest_logits, lexicon_sentiment, status_counts
 from starlens.operators.standardize import standardize_reviews
 from starlens.schema import REVIEW_COLUMNS, require_review_columns
-from starlens.sources.sinks import DEFAULT_FORMAT, DEFAULT_NAMESPACE, publish_table
+from starlens.operators.trained_sentiment import train_sentiment, trained_sentiment
+from starlens.sources.sinks import DEFAULT_FORMAT, DEFAULT_NAMESPACE, publish_table, table_location
 
 OUTPUT_TABLES = ("review_master", "product_scores", "parent_scores", "master_trust_score")
 
@@ -36,6 +39,9 @@ OUTPUT_TABLES = ("review_master", "product_scores", "parent_scores", "master_tru
 SCORED_COLUMNS = ("product_id", "product_parent", "product_title", "product_category",
                   "star_rating", "review_date", "sentiment_score")
 
+# Kept beside them where the scorer delivers them.
+CARRIED_COLUMNS = ("review_id", "sentiment_status")
+
 
 @dataclass
 class TrustJobConfig:
@@ -60,6 +66,7 @@ class TrustJobResult:
     tables: dict = field(default_factory=dict)
     funnel: DataFrame = None
     reports: dict = field(default_factory=dict)
+    trust: TrustTables = None
 
     @property
     def master(self) -> DataFrame:
@@ -90,7 +97,8 @@ def cached_scorer(logits: DataFrame, rows_per_task: int = DEFAULT_ROWS_PER_TASK)
     join with the cache.
     """
     latest = latest_logits(logits)
-    return lambda clean: cached_sentiment(clean, latest, rows_per_task=rows_per_task)
+    return lambda clean: cached_sentiment(clean, latest, rows_per_task=rows_per_task,
+                                          status_output="sentiment_status")
 
 
 def run_trust_job(raw: DataFrame, score_sentiment, config: TrustJobConfig = None,
@@ -99,13 +107,23 @@ def run_trust_job(raw: DataFrame, score_sentiment, config: TrustJobConfig = None
 
     ``score_sentiment`` maps clean rows to clean rows plus ``sentiment_score``.
     With ``publish`` the four tables, the reports and the funnel are written to ``config.namespace``,
-    replacing earlier contents; otherwise they stay lazy DataFrames.
+    replacing earlier contents; otherwise they stay lazy DataFrames. A scorer that also gives
+    ``sentiment_status`` adds the report ``sentiment_status_counts``.
     """
     config = config or TrustJobConfig()
     require_review_columns(raw)
-    std = standardize_reviews(raw, config.marketplace)
-    clean = clean_reviews(std, config.marketplace, config.iqr_multiplier, config.exact_fences)
+    result = score_reviews(standardize_reviews(raw, config.marketplace), score_sentiment, config, publish)
+    result.funnel = reports.stage_funnel(raw, result.tables["master_trust_score"],
+                                         config.marketplace)
+    if publish:
+        result.funnel = publish_table(result.funnel, "stage_funnel", config.namespace, config.table_format)
+    return result
 
+
+def score_reviews(standardized: DataFrame, score_sentiment, config: TrustJobConfig,
+                  publish: bool = True) -> TrustJobResult:
+    """``run_trust_job`` for reviews that are standardized already; without the funnel."""
+    clean = clean_reviews(standardized, config.marketplace, config.iqr_multiplier, config.exact_fences)
     result = TrustJobResult()
     # review_master is written first; scoring reads the written table, so
     # the raw parse and the fences are not repeated downstream.
@@ -115,12 +133,15 @@ def run_trust_job(raw: DataFrame, score_sentiment, config: TrustJobConfig = None
     )
     result.tables["review_master"] = review_master
     # Score every text once and keep only what the aggregates need.
-    scored = materialize(score_sentiment(review_master).select(*SCORED_COLUMNS))
+    scored = score_sentiment(review_master)
+    carried = [c for c in CARRIED_COLUMNS if c in scored.columns]
+    scored = materialize(scored.select(*SCORED_COLUMNS, *carried))
 
-    trust = TrustTables(scored, config.rating_weight, config.sentiment_weight)
+    trust = result.trust = TrustTables(scored, config.rating_weight, config.sentiment_weight)
+    # The companies come first: they need the rollup, which then serves the products too.
     outputs = {
-        "product_scores": trust.product_scores(),
         "parent_scores": trust.company_scores(),
+        "product_scores": trust.product_scores(),
         "master_trust_score": trust.master_scores(config.rows_per_task),
     }
     for name in OUTPUT_TABLES[1:]:
@@ -129,8 +150,6 @@ def run_trust_job(raw: DataFrame, score_sentiment, config: TrustJobConfig = None
             publish_table(df, name, config.namespace, config.table_format) if publish else df
         )
 
-    result.funnel = reports.stage_funnel(raw, result.tables["master_trust_score"],
-                                         config.marketplace)
     # Reports aggregate the materialized rollup and scored rows, never the
     # master rows: each master row's scores are those of its group.
     result.reports = {
@@ -142,8 +161,9 @@ def run_trust_job(raw: DataFrame, score_sentiment, config: TrustJobConfig = None
         "category_trust_scores": reports.category_trust_from_rollup(
             trust.scored_rollup(), config.top_category_trust),
     }
+    if "sentiment_status" in scored.columns:
+        result.reports["sentiment_status_counts"] = status_counts(scored)
     if publish:
-        result.funnel = publish_table(result.funnel, "stage_funnel", config.namespace, config.table_format)
         result.reports = {name: publish_table(report, name, config.namespace, config.table_format)
                           for name, report in result.reports.items()}
     return result
@@ -162,6 +182,43 @@ def cached_trust_job(raw: DataFrame, logits: DataFrame, config: TrustJobConfig =
     return run_trust_job(raw, cached_scorer(logits, config.rows_per_task), config, publish)
 
 
+def trained_trust_job(raw: DataFrame, config: TrustJobConfig) -> TrustJobResult:
+    """The batch job with a sentiment model that learns from the reviews themselves.
+
+    The models are stored in a new folder in the namespace's location; the table
+    ``sentiment_models`` names it, so that later runs can load them.
+    """
+    def scorer(clean: DataFrame) -> DataFrame:
+        model = train_sentiment(clean)
+        location = table_location(clean.sparkSession, config.namespace, "sentiment_model")
+        if location:
+            folder = f"{location}-{uuid4().hex}"
+            model.save(folder)
+            stored = clean.sparkSession.range(1).select(F.lit(folder).alias("folder"), F.current_timestamp().alias("stored_at"))
+            publish_table(stored, "sentiment_models", config.namespace, config.table_format)
+        return trained_sentiment(clean, model)
+
+    return run_trust_job(raw, scorer, config)
+
+
+def report_measures(result: TrustJobResult) -> DataFrame:
+    """Funnel and reports of one run as one table: report, item, measure, value.
+
+    ``item`` is what a report's row is about: its category, star rating, score
+    bin or status. Every other column of the row becomes a measure.
+    """
+    items = {"product_category": F.col("product_category"), "star_rating": F.col("star_rating").cast("string"),
+             "bin_start": F.format_string("%.2f", "bin_start"), "status": F.col("status")}
+    parts = []
+    for name, report in {"stage_funnel": result.funnel, **result.reports}.items():
+        about = next((column for column in items if column in report.columns), None)
+        measures = [F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value"))
+                    for c in report.columns if c != about]
+        parts.append(report.select(F.lit(name).alias("report"), items.get(about, F.lit("all")).alias("item"),
+                                   F.inline(F.array(*measures))))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def publish_master(spark: SparkSession, master: DataFrame,
                    namespace: str = DEFAULT_NAMESPACE, fmt: str = DEFAULT_FORMAT) -> DataFrame:
     """Write the master rows as ``master_trust_score``, replacing earlier contents."""
@@ -177,6 +234,9 @@ __all__ = [
     "TrustJobResult",
     "cached_trust_job",
     "publish_master",
+    "report_measures",
     "review_trust_job",
     "run_trust_job",
+    "score_reviews",
+    "trained_trust_job",
 ]

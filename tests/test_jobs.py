@@ -33,8 +33,9 @@ def test_trust_job_publishes_and_reruns(spark, variant):
                                F.col("final_company_score").isNotNull()).count()
     assert nulls == 0
 
+    with_status = {"sentiment_status_counts"} if variant == "cached" else set()
     assert set(first.reports) == {"top_categories", "rating_distribution", "product_score_histogram",
-                                  "company_score_histogram", "category_trust_scores"}
+                                  "company_score_histogram", "category_trust_scores"} | with_status
     assert first.reports["top_categories"].count() <= 10
     assert first.reports["category_trust_scores"].count() <= 15
 

@@ -6,18 +6,16 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from starlens.functions.sentiment import expected_stars, prepared_text
-from starlens.operators.inference import (
-    LexiconStandInModel,
-    model_sentiment,
-    predict_batches,
-)
+from starlens.functions.sentiment import MAX_TEXT_CHARS, expected_stars, prepared_text
+from starlens.operators.inference import model_sentiment, predict_batches
 from starlens.operators.sentiment import (
     latest_logits,
     lexicon_sentiment,
     logits_with_fallback,
 )
 
+from .models import WordListModel
+
 TERMS = [(1, "good", 1, "en"), (2, "great", 1, "en"), (3, "excellent", 1, "en"),
          (4, "bad", -1, "en"), (5, "poor", -1, "en"), (6, "terrible", -1, "en"),
          (7, "awful", -1, "en"), (8, "excellent", 1, "fr"), (9, "super", 1, "de"),
@@ -138,7 +136,7 @@ def test_model_sentiment_matches_lexicon(spark):
                             ("poor", -1), ("terrible", -1), ("awful", -1), ("super", 1)}))
     clean = _clean(spark, [b for b, _ in LEXICON_CASES])
     for batch in (1, 3, 100):
-        got = model_sentiment(clean, LexiconStandInModel(weights), batch_size=batch,
+        got = model_sentiment(clean, WordListModel(weights), batch_size=batch, max_chars=MAX_TEXT_CHARS,
                               status_output="status").collect()
         want = lexicon_sentiment(clean, terms).collect()
         assert [r["review_id"] for r in got] == [r["review_id"] for r in want]

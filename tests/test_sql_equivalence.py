@@ -24,6 +24,7 @@ CASES = {
     "landing_header_check": (jobs.landing_header_check, landing.HEADER_CHECK_SQL),
     "landing_batch_load": (jobs.landing_batch_load, landing_jobs.LANDING_BATCH_LOAD_SQL),
     "review_master_merge": (jobs.review_master_merge, landing_jobs.REVIEW_MASTER_MERGE_SQL),
+    "landing_trust_refresh": (jobs.landing_trust_refresh, landing_jobs.LANDING_TRUST_REFRESH_SQL),
     "publish_tables": (jobs.publish_tables, scoring.PUBLISHED_TABLE_COUNTS_SQL),
     "stage_funnel": (jobs.stage_funnel, reports.STAGE_FUNNEL_SQL),
     "column_quality_profile": (jobs.column_quality_profile, profiling.COLUMN_QUALITY_PROFILE_SQL),
