@@ -143,7 +143,8 @@ def links_within(prints: DataFrame, distance: int) -> DataFrame:
     share, correlation = bit_moments(prints)
     parts = correlated_parts(correlation, distance + 1)
     kept, probed = [], []
-    for k, (part, most) in enumerate(zip(parts, thresholds(share, parts, distance))):
+    allowed = thresholds(share, parts, distance)
+    for k, (part, most) in enumerate(zip(parts, allowed)):
         if most >= 0:
             value = F.col("print").bitwiseAND(F.lit(_mask(part)))
             kept.append(F.struct(F.lit(k).alias("part"), value.alias("value")))
@@ -151,7 +152,9 @@ def links_within(prints: DataFrame, distance: int) -> DataFrame:
                        for n in range(most + 1) for flips in combinations(part, n)]
     index = prints.select("print", F.explode(F.array(*kept)).alias("key")).select("print", "key.*")
     probes = prints.select("print", F.explode(F.array(*probed)).alias("key")).select("print", "key.*")
-    held = store(index.groupBy("part", "value").agg(F.count("*").alias("n")).where("n > 1"))
+    # A value held once can only be found from other values, which thresholds above 0 allow.
+    alone = 0 if max(allowed) > 0 else 1
+    held = store(index.groupBy("part", "value").agg(F.count("*").alias("n")).where(F.col("n") > alone))
 
     sparse = held.where(F.col("n") <= CROWD).select("part", "value")
     apart = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
@@ -177,7 +180,7 @@ def _grouped_rows(docs: DataFrame, words_per_shingle: int, distance: int) -> Dat
     found = prints.join(roots, F.col("print") == F.col("node"), "left").select(
         "print", "first_id", F.coalesce("root", "print").alias("root"))
     smallest = found.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return rows.join(found.join(smallest, "root").select("print", "component_id"), "print")
+    return rows.join(found.join(smallest, "root").select("print", "root", "component_id"), "print")
 
 
 def near_duplicates(docs: DataFrame, words_per_shingle: int = 3, distance: int = 2) -> DataFrame:
@@ -194,9 +197,13 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 3, distance: int =
 
 
 def without_near_duplicates(docs: DataFrame, words_per_shingle: int = 3, distance: int = 2) -> DataFrame:
-    """``docs`` with one row of each group of near duplicates, the one with the smallest doc_id."""
+    """``docs`` with one row of each group of near duplicates, the one with the smallest doc_id.
+
+    Groups are told apart by their fingerprints, so documents that only share
+    an id, or have none, all stay.
+    """
     rows = _grouped_rows(docs, words_per_shingle, distance)
-    chosen = rows.groupBy("component_id").agg(
+    chosen = rows.groupBy("root").agg(
         F.min_by(F.struct("_row_id", "_row_text"), F.struct(F.col("doc_id").isNull(), "doc_id", "_row_text"))
         .alias("row"))
     return repeat_rows(docs, chosen.select("row.*", F.lit(1).alias("copies")))

@@ -90,10 +90,12 @@ def test_near_duplicates(docs, rows, nothing):
 
 @pytest.mark.parametrize("distance", [1, 2])
 @pytest.mark.parametrize("crowd", [2, 64])
-def test_links_lose_no_pair(spark, monkeypatch, distance, crowd):
+@pytest.mark.parametrize("varied", [(1 << 64) - 1, 0x0000FFFFFF000000, 0x00000000000FFFFF])
+def test_links_lose_no_pair(spark, monkeypatch, distance, crowd, varied):
+    """Also where most bits are the same in all fingerprints, so that thresholds differ between parts."""
     monkeypatch.setattr(simhash_dedup, "CROWD", crowd)
     rng = random.Random(distance)
-    values = {rng.getrandbits(64) for _ in range(40)}
+    values = {rng.getrandbits(64) & varied for _ in range(40)}
     for value in list(values)[:6]:
         for _ in range(25):
             value ^= 1 << rng.randrange(64)
@@ -112,6 +114,13 @@ def test_links_lose_no_pair(spark, monkeypatch, distance, crowd):
     assert groups(near) == groups([tuple(link) for link in links])
 
 
+def test_different_texts_stay_whatever_their_ids(spark):
+    texts = [(doc_id, words(k, 60)) for k, doc_id in enumerate([None, None, None, 7, 7, 8])]
+    docs = spark.createDataFrame([*texts, texts[0], texts[4]], "doc_id long, text string")
+    found = simhash_dedup.without_near_duplicates(docs).collect()
+    assert sorted(map(str, map(tuple, found))) == sorted(map(str, texts))
+
+
 def test_repeated_passages(docs, rows, nothing):
     length, texts = 400, [(row[0], (row[1] or "").encode()) for row in rows]
     times = collections.Counter(t[k:k + length] for _, t in texts for k in range(len(t) - length + 1))
