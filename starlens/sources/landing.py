@@ -11,8 +11,13 @@ narrow projection on each line, so it scales with the number of lines and
 keeps ``file_name`` and ``line_no`` for lineage.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starlens.schema import RAW_REVIEW_SCHEMA, REVIEW_COLUMNS, REVIEW_HEADER
 
@@ -88,47 +93,83 @@ def relative_name(path: Column, root: str) -> Column:
     ).otherwise(path)
 
 
-def lines_of_files(files: DataFrame, root: str) -> DataFrame:
-    """Line table of whole-file rows (``value`` plus the file metadata column).
+#: More bytes than any file has: a scan with this cost of opening a file puts each file into a task of its own.
+WHOLE_FILE = 1 << 45
+
+
+def one_task_per_file(spark: SparkSession) -> SparkSession:
+    """A session with the settings of ``spark``, in which each file is read by one task from its first line on."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name):
+            session.conf.set(name, value)
+    session.conf.unset("spark.sql.files.maxPartitionNum")
+    session.conf.set("spark.sql.files.maxPartitionBytes", WHOLE_FILE)
+    session.conf.set("spark.sql.files.openCostInBytes", WHOLE_FILE)
+    return session
 
-    Lines are split at ``\n`` or ``\r\n``; a final line break ends the last line rather
-    than opening an empty one, and an empty file has no lines.
+
+def numbered_lines(rows: DataFrame) -> DataFrame:
+    """Lines read as (path, block, place, ...) with their number in the file as ``line_no``.
+
+    ``block`` is where the part of the file begins that a task read, and
+    ``place`` rises by one from line to line within it. Counting the lines of
+    each part gives the number of lines before it, one row per part.
     """
-    parts = F.split(F.col("value"), "\r?\n", -1)
-    lines = F.when(F.element_at(parts, -1) == F.lit(""),
-                   F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
-    exploded = files.select(
-        relative_name(F.col("_metadata.file_path"), root).alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("arrived_at"),
-        F.posexplode(lines).alias("pos", "line"),
-    )
-    return exploded.select(
-        "file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "arrived_at", "line"
-    )
+    parts = rows.groupBy("path", "block").agg(F.min("place").alias("first"), F.count("*").alias("held"))
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.withColumn("before", F.coalesce(F.sum("held").over(earlier), F.lit(0))).drop("held")
+    return rows.join(parts, ["path", "block"]).withColumn(
+        "line_no", F.col("before") + F.col("place") - F.col("first") + 1)
+
+
+def number_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number the rows of each file from 1; a task gets the lines of whole files, one file after the other."""
+    path, seen = None, 0
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        paths = batch.column(0).dictionary_encode()
+        places = np.arange(batch.num_rows)
+        starts = np.flatnonzero(np.diff(np.asarray(paths.indices), prepend=-1))
+        numbers = places - np.repeat(starts, np.diff(np.append(starts, batch.num_rows))) + 1
+        if paths[0].as_py() == path:
+            numbers[:starts[1] if len(starts) > 1 else None] += seen
+        path, seen = paths[-1].as_py(), int(numbers[-1])
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(numbers)], names=[*batch.schema.names, "line_no"])
 
 
 def read_landed_files(spark: SparkSession, root: str, subdir: str = "landing",
                       streaming: bool = False, max_files_per_trigger: int = None) -> DataFrame:
-    """Line table of the ``*.tsv`` files under ``root/subdir``.
+    """Line table of the ``*.tsv`` files under ``root/subdir``, at any depth.
 
-    Each file is read whole (one row per file) and split into lines, so line
-    numbers are exact and a file is never split across micro-batches. File
+    Lines end with ``\\n`` or ``\\r\\n``; a final line break ends the last line
+    rather than opening an empty one, and an empty file has no lines. File
     names are reported relative to ``root``; the arrival time is the file's
-    modification time. With ``streaming`` the folder is watched and new
-    files are picked up once each, in modification-time order.
+    modification time. Files may have any size: a batch read splits large ones
+    over several tasks. With ``streaming`` the folder is watched and new files
+    are picked up once each, in modification-time order, each by one task; the
+    stream belongs to a session of its own.
     """
-    path = f"{root.rstrip('/')}/{subdir}"
     if streaming:
         # Files count by name, not by age: one that is moved in late still has its old date.
-        reader = (spark.readStream.format("text").option("wholetext", True)
-                  .option("maxFileAge", "36500d"))
+        reader = one_task_per_file(spark).readStream.option("maxFileAge", "36500d")
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     else:
-        reader = spark.read.format("text").option("wholetext", True)
-    files = (reader.option("recursiveFileLookup", True)
-             .option("pathGlobFilter", "*.tsv").load(path))
-    return lines_of_files(files, root)
+        reader = spark.read
+    files = (reader.format("text").option("lineSep", "\n").option("recursiveFileLookup", True)
+             .option("pathGlobFilter", "*.tsv").load(f"{root.rstrip('/')}/{subdir}"))
+    rows = files.select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"),
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"))
+    if streaming:
+        rows = rows.mapInArrow(number_in_order, T.StructType(
+            [*rows.schema.fields, T.StructField("line_no", T.LongType())]))
+    else:
+        rows = numbered_lines(rows.withColumn("place", F.monotonically_increasing_id()))
+    return rows.select(relative_name(F.col("path"), root).alias("file_name"), "line_no", "arrived_at", "line")
 
 
 # ---------------------------------------------------------------------------

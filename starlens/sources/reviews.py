@@ -72,7 +72,7 @@ def read_review_tsv(spark: SparkSession, path: str, quoted: bool = True,
     from the header, extra columns are kept, and the review columns are
     checked. ``quoted=False`` turns off double-quote handling, for dumps
     whose texts contain stray quotes. Empty fields read as NULL and nothing
-    is trimmed. ``path`` may be a folder or a glob. With ``name_root`` each
+    is trimmed. ``path`` may be a folder, searched at any depth, or a glob. With ``name_root`` each
     row also carries ``file_name``, its file's path relative to that folder.
     """
     reader = spark.read.options(
@@ -82,6 +82,7 @@ def read_review_tsv(spark: SparkSession, path: str, quoted: bool = True,
         mode="PERMISSIVE",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
+        recursiveFileLookup=True,
     )
     if declared_schema:
         rows = reader.schema(RAW_REVIEW_SCHEMA).csv(path)

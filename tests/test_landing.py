@@ -140,6 +140,33 @@ def test_windows_line_ends_and_encoded_names(spark, scratch_dir):
     assert {r["file_name"] for r in rows} == {"landing/a b+c.tsv"}
 
 
+def test_line_numbers_of_files_read_by_several_tasks(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "split")
+    os.makedirs(os.path.join(root, "landing", "deep", "er"))
+    want = set()
+    for name, count in (("deep/er/long.tsv", 5000), ("deep/short.tsv", 3), ("top.tsv", 900)):
+        lines = [f"{name} {k}" * (k % 7) for k in range(1, count + 1)]
+        with open(os.path.join(root, "landing", name), "w") as f:
+            f.write("\n".join(lines) + "\n" * (count % 2))
+        # Without a line break at the end, an empty last line is none.
+        want |= {(f"landing/{name}", k, line) for k, line in enumerate(lines, 1) if line or k < count or count % 2}
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 10_000)
+    spark.conf.set("spark.sql.files.openCostInBytes", 100)
+    try:
+        lines = read_landed_files(spark, root)
+        assert lines.rdd.getNumPartitions() > 3
+        assert {(r["file_name"], r["line_no"], r["line"]) for r in lines.collect()} == want
+        query = (read_landed_files(spark, root, streaming=True).writeStream.format("parquet")
+                 .option("checkpointLocation", os.path.join(root, "state"))
+                 .trigger(availableNow=True).start(os.path.join(root, "out")))
+        query.awaitTermination()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    streamed = spark.read.parquet(os.path.join(root, "out")).collect()
+    assert len(streamed) == len(want) and {(r["file_name"], r["line_no"], r["line"]) for r in streamed} == want
+
+
 def test_stream_reads_files_that_land_with_an_old_date(spark, scratch_dir):
     root = os.path.join(scratch_dir, "late")
     os.makedirs(os.path.join(root, "landing"), exist_ok=True)
