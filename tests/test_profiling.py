@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starlens.operators.profiling import (
     category_variants,
+    column_quality_profile,
     duplicate_reviews,
     parent_conflict_components,
     parent_conflicts,
@@ -98,3 +99,15 @@ def test_components_long_chain(spark):
         pairs += [(f"P{i}", f"c{i:02d}"), (f"P{i}", f"c{i + 1:02d}")]
     got = {tuple(r) for r in parent_conflict_components(_std(spark, pairs)).collect()}
     assert got == {(f"c{i:02d}", "c00", 40) for i in range(40)}
+
+
+def test_column_profile_by_hand(spark):
+    rows = [dict(star_rating="5", total_votes="12,000", review_date="2015-06-01", product_title="  "),
+            dict(star_rating="five", total_votes="NaN", review_date="2011-02-30", product_title=""),
+            dict(star_rating=" 4 ", helpful_votes="-3", review_date=" ", product_title="a title"), {}]
+    raw = spark.createDataFrame([tuple(r.get(c) for c in REVIEW_COLUMNS) for r in rows], RAW_REVIEW_SCHEMA)
+    found = {r["column_name"]: tuple(r)[1:] for r in column_quality_profile(raw).collect()}
+    # rows, NULLs, blanks, unparsable values
+    expected = {"star_rating": (4, 1, 0, 1), "total_votes": (4, 2, 0, 2), "helpful_votes": (4, 3, 0, 0),
+                "review_date": (4, 1, 1, 2), "product_title": (4, 1, 2, 0)}
+    assert found == {c: expected.get(c, (4, 4, 0, 0)) for c in REVIEW_COLUMNS}
