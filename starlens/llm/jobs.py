@@ -12,8 +12,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlens.llm import (exact_dedup, language_id, packing, quality_ranking,
-                          repeated_passages, secret_scan, simhash_dedup, source_mixing, vector_search)
+from starlens.llm import (centroid_clusters, exact_dedup, language_id, packing, prefix_bpe, quality_ranking,
+                          repeated_passages, secret_scan, simhash_dedup, source_divergence, source_mixing,
+                          vector_search)
+from starlens.llm.support import store
 
 #: Weights that repeat over the sources in alphabetical order.
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -102,3 +104,29 @@ def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).cast("long").alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that mark each source."""
+    return source_divergence.source_divergence(documents(spark, folder))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding, with the spread of each cluster and a digest of its centroid."""
+    found, centroids = centroid_clusters.cluster_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+    found = store(found)
+    written = [(k, ",".join(map(str, centroid))) for k, centroid in enumerate(centroids.tolist())]
+    spread = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    total = spread.agg(F.coalesce(F.sum("cluster_inertia"), F.lit(0)).alias("total")).scalar()
+    # One row for each cluster, a number that the caller sets.
+    clusters = spread.join(spark.createDataFrame(written, "cluster int, centroid string"), "cluster").select(
+        "cluster", "cluster_inertia", total.alias("inertia"), F.sha2("centroid", 256).alias("centroid_sha256"))
+    return found.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of the token ids of every document and of the text that they decode to."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return prefix_bpe.encode_and_decode(documents(spark, folder), vocabulary).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -42,6 +42,13 @@ def store(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def discard(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller got from ``shared_folder`` and wrote itself, once nothing reads it."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def row_identity(id_column: str = "doc_id", text_column: str = "text") -> list:
     """Two columns that tell rows apart by content: the id and a hash of the text.
 
