@@ -30,7 +30,7 @@ from tokenizers import Tokenizer
 from starlens.llm.support import text_chunks
 
 #: How many nodes, pieces of text and pairs of tokens a worker holds of each before it starts anew.
-REMEMBERED = 600_000
+REMEMBERED = 300_000
 #: Longer pieces of text are encoded each time they occur.
 LONGEST_REMEMBERED = 64
 _NEVER = 1 << 62
@@ -290,7 +290,7 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str, keep: tuple = ("doc_
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_encoder(tokenizer_file)
-        for chunk, flat, offsets in text_chunks(batches, "_text", 8 << 20):
+        for chunk, flat, offsets in text_chunks(batches, "_text"):
             pieces, first = encoder.cut(flat, offsets)
             found = pa.array(encoder(pieces.dictionary.to_pylist()), pa.large_binary())
             ids, starts = _joined(pc.take(found, pieces.indices))
