@@ -23,6 +23,7 @@ import sys
 import types
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import sha256
 
 import numpy as np
 import pandas as pd
@@ -43,6 +44,9 @@ DEFAULT_MODEL_NAME = "nlptown/bert-base-multilingual-uncased-sentiment"
 # Token limit of the classifier's input.
 MAX_TOKENS = 512
 
+# Tokens that go through the classifier at once, padding included.
+TOKEN_BUDGET = 8192
+
 # Worker-side code of this module travels with the UDF (pickled by value),
 # so workers need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -138,49 +142,103 @@ def mean_of_windows(logits: np.ndarray, owner: list[int], weight: list[int], tex
     return (total / np.bincount(owner, weight, texts)[:, None]).tolist()
 
 
+def length_batches(lengths: list[int], budget: int) -> list[list[int]]:
+    """Places of texts of like length, at most ``budget`` tokens a batch once padded to its longest text.
+
+    A text longer than that is a batch of its own.
+    """
+    batches, widest = [[]], 0
+    for place in sorted(range(len(lengths)), key=lengths.__getitem__, reverse=True):
+        if batches[-1] and widest * (len(batches[-1]) + 1) > budget:
+            batches.append([])
+        if not batches[-1]:
+            widest = lengths[place]
+        batches[-1].append(place)
+    return batches if lengths else []
+
+
+def _onnx_classifier(model, tokenizer, max_tokens: int, whole_text: bool, token_budget: int):
+    """``predict(texts)`` for an ONNX model (a path or its bytes) and a ``tokenizers`` tokenizer.
+
+    Texts longer than ``max_tokens`` are scored window by window, or by their first
+    window only. Windows of like length go through the model together.
+    """
+    import onnxruntime as ort
+
+    options = ort.SessionOptions()
+    options.intra_op_num_threads = options.inter_op_num_threads = 1
+    gpu = _gpu()
+    providers = ["CPUExecutionProvider"]
+    if gpu is not None:
+        providers.insert(0, ("CUDAExecutionProvider", {"device_id": gpu}))
+    session = ort.InferenceSession(model, options, providers=providers)
+    tokenizer.enable_truncation(max_length=max_tokens)
+    pad_id = (tokenizer.padding or {}).get("pad_id", 0)
+    tokenizer.no_padding()
+    inputs = {"input_ids": "ids", "attention_mask": "attention_mask", "token_type_ids": "type_ids"}
+    wanted = [i.name for i in session.get_inputs()]
+
+    def predict(texts):
+        windows = [(k, w) for k, e in enumerate(tokenizer.encode_batch(list(texts)))
+                   for w in ((e, *e.overflowing) if whole_text else (e,))]
+        sizes = [len(w.ids) for _, w in windows]
+        logits = [None] * len(windows)
+        for batch in length_batches(sizes, token_budget):
+            for place in batch:
+                windows[place][1].pad(sizes[batch[0]], pad_id=pad_id)
+            feeds = {name: np.array([getattr(windows[p][1], inputs[name]) for p in batch], np.int64) for name in wanted}
+            for place, row in zip(batch, session.run(None, feeds)[0]):
+                logits[place] = row
+        return mean_of_windows(np.array(logits), [k for k, _ in windows], sizes, len(texts))
+
+    return predict
+
+
 @dataclass(frozen=True)
 class OnnxSentimentLoader:
     """Five-class classifier exported to ONNX plus its ``tokenizer.json``.
 
     Texts longer than ``max_tokens`` are scored window by window. Each worker
     uses one thread, since Spark runs one worker for each core, or its task's GPU.
+    ``token_budget`` bounds the padded tokens that the model gets at once.
     """
 
     model_path: str
     tokenizer_path: str
     max_tokens: int = MAX_TOKENS
+    token_budget: int = TOKEN_BUDGET
 
     def cache_key(self):
-        return ("onnx", self.model_path, self.tokenizer_path, self.max_tokens, _gpu())
+        return ("onnx", self.model_path, self.tokenizer_path, self.max_tokens, self.token_budget, _gpu())
 
     def __call__(self):
-        import onnxruntime as ort
         from tokenizers import Tokenizer
 
-        options = ort.SessionOptions()
-        options.intra_op_num_threads = options.inter_op_num_threads = 1
-        gpu = _gpu()
-        providers = ["CPUExecutionProvider"]
-        if gpu is not None:
-            providers.insert(0, ("CUDAExecutionProvider", {"device_id": gpu}))
-        session = ort.InferenceSession(self.model_path, options, providers=providers)
-        tokenizer = Tokenizer.from_file(self.tokenizer_path)
-        tokenizer.enable_truncation(max_length=self.max_tokens)
-        pad_id = (tokenizer.padding or {}).get("pad_id", 0)
-        tokenizer.no_padding()
-        inputs = {"input_ids": "ids", "attention_mask": "attention_mask", "token_type_ids": "type_ids"}
-        wanted = [i.name for i in session.get_inputs()]
+        return _onnx_classifier(self.model_path, Tokenizer.from_file(self.tokenizer_path), self.max_tokens, True,
+                                self.token_budget)
 
-        def predict(texts):
-            windows = [(k, w) for k, e in enumerate(tokenizer.encode_batch(list(texts))) for w in (e, *e.overflowing)]
-            longest = max(len(w.ids) for _, w in windows)
-            for _, window in windows:
-                window.pad(longest, pad_id=pad_id)
-            feeds = {name: np.array([getattr(w, inputs[name]) for _, w in windows], np.int64) for name in wanted}
-            return mean_of_windows(session.run(None, feeds)[0], [k for k, _ in windows],
-                                   [sum(w.attention_mask) for _, w in windows], len(texts))
 
-        return predict
+@dataclass(frozen=True)
+class SuppliedNetwork:
+    """A five-class ONNX network and its tokenizer as the bytes of their files, sent along with the job.
+
+    Workers then need no file of their own. Of longer texts the first ``max_tokens`` count.
+    """
+
+    model: bytes
+    tokenizer: bytes
+    max_tokens: int = MAX_TOKENS
+    token_budget: int = TOKEN_BUDGET
+
+    def cache_key(self):
+        digest = sha256(self.model + self.tokenizer).hexdigest()
+        return ("supplied", digest, self.max_tokens, self.token_budget, _gpu())
+
+    def __call__(self):
+        from tokenizers import Tokenizer
+
+        return _onnx_classifier(self.model, Tokenizer.from_str(self.tokenizer.decode()), self.max_tokens, False,
+                                self.token_budget)
 
 
 @dataclass(frozen=True)

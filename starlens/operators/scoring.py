@@ -276,6 +276,19 @@ def master_scores(scored: DataFrame, rating_weight=RATING_WEIGHT,
     return TrustTables(scored, rating_weight, sentiment_weight).master_scores(rows_per_task)
 
 
+def master_from_tables(scored: DataFrame, products: DataFrame, companies: DataFrame,
+                       rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+    """``master_scores`` from product and company scores that are there already."""
+    pairs = scored.groupBy("product_id", "product_parent").agg(F.count("*").alias("n"))
+    lookup = pairs.join(products.select("product_id", "average_product_rating", "final_product_score"), "product_id").join(
+        companies.where(F.col("product_parent").isNotNull()).select("product_parent", "final_company_score"),
+        "product_parent", "left")
+    columns = ["product_id", "product_parent", "product_title", "product_category", "sentiment_score"]
+    return lookup_join(scored.select(*columns), materialize(lookup), ["product_id", "product_parent"], key_counts="n",
+                       null_safe_keys=["product_parent"], rows_per_task=rows_per_task).select(
+        *columns[:4], "average_product_rating", "sentiment_score", "final_product_score", "final_company_score")
+
+
 def top_trusted_products(products: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` products with the highest trust score."""
     return top_ranked(products, "final_product_score", "product_id", n).select(

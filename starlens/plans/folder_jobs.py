@@ -7,23 +7,30 @@ folder holds ``review_rows``, ``review_file_lines``, ``review_logits`` and
 lets Catalyst prune their columns.
 """
 
+from base64 import b64decode
+from functools import reduce
+from uuid import uuid4
 from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starlens.lineage import materialize
 from starlens.operators import profiling, quality, reports, scoring, sentiment, standardize
-from starlens.operators.inference import model_sentiment
+from starlens.operators.inference import SuppliedNetwork, model_sentiment
 from starlens.operators.trained_sentiment import train_sentiment
-from starlens.plans import incremental_scoring, landing_jobs, trust_job
+from starlens.plans import incremental_scoring, landing_jobs, trust_job, trust_refresh, versioned_jobs
+from starlens.schema import REVIEW_COLUMNS
 from starlens.sources import landing
 from starlens.sources.reviews import (
     read_landed_lines,
     read_review_logits,
     read_review_rows,
+    read_sentiment_network,
     read_sentiment_terms,
 )
-from starlens.sources.sinks import DEFAULT_NAMESPACE, publish_table
+from starlens.sources.sinks import DEFAULT_NAMESPACE, ensure_namespace, publish_table, table_location
+from starlens.sources.snapshots import Snapshots, fingerprint
 
 
 # Default namespaces: each publishing job writes its own, so no job replaces
@@ -33,7 +40,10 @@ MODEL_NAMESPACE = "model_trust_scores"
 TRAINED_NAMESPACE = "trained_trust_scores"
 REPORT_NAMESPACE = "trust_reports"
 BACKLOG_NAMESPACE = "backlog_scoring"
+NETWORK_NAMESPACE = "network_scoring"
 REFRESH_NAMESPACE = "trust_refresh"
+VERSIONS_NAMESPACE = "trust_versions"
+STAGES_NAMESPACE = "trust_stages"
 LANDING_NAMESPACE = "landed_reviews"
 MERGE_NAMESPACE = "review_merge"
 MASTER_ONLY_NAMESPACE = "published_master"
@@ -193,6 +203,21 @@ def model_sentiment_scoring(spark: SparkSession, data_dir: str, loader, batch_si
                            status_output="sentiment_status")
 
 
+def network_sentiment_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean reviews scored by the network and tokenizer that ``sentiment_network`` holds.
+
+    The counts of scored, empty and failed texts are kept as ``network_scoring_counts``.
+    """
+    files = {row["file_name"]: b64decode(row["content_base64"]) for row in read_sentiment_network(spark, data_dir).collect()}
+    network = SuppliedNetwork(files["model.onnx"], files["tokenizer.json"])
+    scored = materialize(model_sentiment(
+        _clean(spark, data_dir).select("review_id", "review_body"), network, batch_size=1024,
+        max_chars=sentiment.MAX_TEXT_CHARS, status_output="status").select("review_id", "sentiment_score", "status"))
+    counts = scored.groupBy("status").agg(F.count("*").alias("review_count"))
+    publish_table(counts, "network_scoring_counts", NETWORK_NAMESPACE)
+    return scored
+
+
 def backlog_scoring(spark: SparkSession, data_dir: str, namespace: str = None, with_logits=None) -> DataFrame:
     """Score the reviews without a valid model scoring and append them to the stored scorer cache.
 
@@ -456,6 +481,56 @@ def review_master_merge(spark: SparkSession, data_dir: str,
 def landing_trust_refresh(spark: SparkSession, data_dir: str, namespace: str = None) -> DataFrame:
     """Landed files applied to the reviews held so far: each product's score before and after."""
     namespace = namespace or f"{REFRESH_NAMESPACE}_{crc32(data_dir.encode()):08x}"
-    return landing_jobs.landing_trust_refresh(
-        read_review_rows(spark, data_dir), read_landed_lines(spark, data_dir),
-        trust_job.lexicon_scorer(read_sentiment_terms(spark, data_dir)), trust_job.TrustJobConfig(namespace=namespace))
+    terms = read_sentiment_terms(spark, data_dir)
+    return trust_refresh.landing_trust_refresh(
+        read_review_rows(spark, data_dir), read_landed_lines(spark, data_dir), trust_job.lexicon_scorer(terms),
+        trust_job.TrustJobConfig(namespace=namespace), scorer=fingerprint(terms))
+
+
+def landing_line_quarantine(spark: SparkSession, data_dir: str, namespace: str = LANDING_NAMESPACE) -> DataFrame:
+    """Landed lines that loading cuts, pads or skips, kept as ``line_quarantine`` beside ``review_master``."""
+    return publish_table(landing.damaged_lines(read_landed_lines(spark, data_dir)), "line_quarantine", namespace)
+
+
+# --- versions and reused stages -------------------------------------------------------
+
+def _new_folder(spark: SparkSession, namespace: str) -> str:
+    """A folder that nothing has used yet, beside the tables of a namespace."""
+    ensure_namespace(spark, namespace)
+    return table_location(spark, namespace, f"run-{uuid4().hex}")
+
+
+def versioned_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the trust tables of the held reviews as one version and those after the landed files as the next.
+
+    Returns the rows of every table in both versions, read back once both are there.
+    """
+    snapshots = Snapshots(spark, _new_folder(spark, VERSIONS_NAMESPACE))
+    scorer = trust_job.lexicon_scorer(read_sentiment_terms(spark, data_dir))
+    held = _std(spark, data_dir).select(*REVIEW_COLUMNS)
+    versioned_jobs.publish_version(snapshots, held, scorer)
+    before = held.select(*[F.lit(None).cast(kind).alias(name) for name, kind in
+                           zip(landing_jobs.ARRIVAL, ("timestamp", "string", "long"))], *REVIEW_COLUMNS)
+    landed = landing_jobs.arrived_reviews(read_landed_lines(spark, data_dir))
+    refreshed = landing_jobs.current_reviews(before.unionByName(landed)).select(*REVIEW_COLUMNS)
+    versioned_jobs.publish_version(snapshots, refreshed, scorer)
+    counts = [snapshots.read(table, version).agg(F.count("*").alias("row_count")).select(
+        F.lit(version.number).alias("version"), F.lit(table).alias("table_name"), "row_count")
+        for version in snapshots.versions() for table in trust_job.OUTPUT_TABLES]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def resumable_trust_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four runs of the resumable job, with the stages that each reused and their rows.
+
+    The first stops after cleaning, the second starts again, the third changes
+    nothing and the fourth weighs ratings and sentiment alike.
+    """
+    folder = _new_folder(spark, STAGES_NAMESPACE)
+    raw, terms = read_review_rows(spark, data_dir), read_sentiment_terms(spark, data_dir)
+    runs = [{"stop_after": "clean_reviews"}, {}, {}, {"rating_weight": 0.5, "sentiment_weight": 0.5}]
+    found = [stage.rows.agg(F.count("*").alias("row_count")).select(
+        F.lit(k).alias("run"), F.lit(stage.name).alias("stage"), F.lit(stage.status).alias("status"), "row_count")
+        for k, options in enumerate(runs, 1)
+        for stage in versioned_jobs.resumable_trust_job(raw, terms, folder, **options)]
+    return reduce(DataFrame.unionByName, found)

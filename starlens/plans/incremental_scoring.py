@@ -13,15 +13,15 @@ from pyspark.sql import functions as F
 from starlens.functions.sentiment import valid_logits
 from starlens.lineage import materialize
 from starlens.operators.sentiment import latest_logits, sentiment_backlog
-from starlens.sources.sinks import publish_table, qualified
+from starlens.sources.sinks import publish_table, qualified, stored_table
 
 CACHE, TEXTS, RUNS = "scorer_cache", "scored_texts", "scoring_runs"
 
 
 def open_cache(logits: DataFrame, namespace: str) -> DataFrame:
     """The stored scorer cache of ``namespace``; a new one begins with ``logits``."""
-    spark, name = logits.sparkSession, qualified(namespace, CACHE)
-    return spark.table(name) if spark.catalog.tableExists(name) else publish_table(logits, CACHE, namespace)
+    held = stored_table(logits.sparkSession, CACHE, namespace)
+    return publish_table(logits, CACHE, namespace) if held is None else held
 
 
 def score_backlog(clean: DataFrame, namespace: str, with_logits) -> DataFrame:
@@ -46,7 +46,7 @@ def score_backlog(clean: DataFrame, namespace: str, with_logits) -> DataFrame:
         F.char_length("review_body").cast("long").alias("text_chars"), F.sha2("review_body", 256).alias("text_sha256")))
 
     def append(rows: DataFrame, table: str) -> None:
-        if spark.catalog.tableExists(qualified(namespace, table)):
+        if stored_table(spark, table, namespace) is not None:
             rows.write.mode("append").saveAsTable(qualified(namespace, table))
         else:
             publish_table(rows, table, namespace)

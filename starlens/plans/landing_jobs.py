@@ -6,15 +6,13 @@
 * ``review_master_merge`` upserts files by review id, later deliveries
   replacing earlier ones, and records which files it applied, so a rerun
   after a stop picks up exactly the files not yet applied.
-* ``landing_trust_refresh`` applies them to the reviews held so far and shows
-  how each product's trust score changes.
+* ``landing_line_quarantine`` keeps the lines that loading cuts, pads or skips.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlens.operators.quality import CLEAN_REVIEWS_SQL, clean_reviews, clean_reviews_sql
-from starlens.operators.scoring import TrustTables
 from starlens.operators.sentiment import LEXICON_SENTIMENT_SQL
 from starlens.operators.standardize import (
     STANDARDIZED_REVIEWS_SQL,
@@ -23,12 +21,12 @@ from starlens.operators.standardize import (
     sql_votes,
     standardize_reviews,
 )
-from starlens.plans.trust_job import TrustJobConfig, score_reviews
 from starlens.schema import REVIEW_COLUMNS
 from starlens.sources.landing import UNQUOTED_REVIEW_LINES_SQL, parse_review_lines
-from starlens.sources.sinks import ensure_namespace, publish_table, qualified
+from starlens.sources.sinks import publish_table, stored_table
 
 LINEAGE = ("file_name", "line_no")
+ARRIVAL = ("arrived_at", *LINEAGE)
 
 
 def standardized_lines(lines: DataFrame) -> DataFrame:
@@ -37,6 +35,12 @@ def standardized_lines(lines: DataFrame) -> DataFrame:
     return std.select(*LINEAGE, *REVIEW_COLUMNS)
 
 
+def arrived_reviews(lines: DataFrame) -> DataFrame:
+    """``standardized_lines`` with the arrival time of each row's file first."""
+    arrivals = lines.select("file_name", "arrived_at").distinct()
+    return standardized_lines(lines).join(arrivals, "file_name").select(*ARRIVAL, *REVIEW_COLUMNS)
+
+
 def landing_batch_load(lines: DataFrame, namespace: str, publish: bool = True) -> DataFrame:
     """Clean review rows of all landed files; written as ``review_master``."""
     clean = clean_reviews(standardized_lines(lines))
@@ -68,8 +72,8 @@ def _merge_states(spark, namespace: str) -> list[tuple[int, str]]:
     """
     versions = []
     for slot in ("a", "b"):
-        files = qualified(namespace, f"merged_files_{slot}")
-        found = spark.table(files).agg(F.max("version")).first()[0] if spark.catalog.tableExists(files) else None
+        files = stored_table(spark, f"merged_files_{slot}", namespace)
+        found = files.agg(F.max("version")).first()[0] if files is not None else None
         versions.append((found or 0, slot))
     return sorted(versions)
 
@@ -86,18 +90,16 @@ def merged_reviews(lines: DataFrame, namespace: str, reset: bool = False) -> Dat
     from an empty state.
     """
     spark = lines.sparkSession
-    ensure_namespace(spark, namespace)
     (_, older), (version, newer) = _merge_states(spark, namespace)
 
     arrivals = lines.select("file_name", "arrived_at").distinct()
-    parsed = standardized_lines(lines).join(arrivals, "file_name")
-    columns = ["arrived_at", *LINEAGE, *REVIEW_COLUMNS]
+    parsed, columns = arrived_reviews(lines), [*ARRIVAL, *REVIEW_COLUMNS]
     incoming, applied = parsed, arrivals
     if version and not reset:
-        done = spark.table(qualified(namespace, f"merged_files_{newer}")).select(*arrivals.columns)
+        done = stored_table(spark, f"merged_files_{newer}", namespace).select(*arrivals.columns)
         names = done.select("file_name")
         applied = done.unionByName(arrivals.join(names, "file_name", "left_anti"))
-        held = spark.table(qualified(namespace, f"merged_reviews_{newer}"))
+        held = stored_table(spark, f"merged_reviews_{newer}", namespace)
         incoming = held.select(*columns).unionByName(
             parsed.join(names, "file_name", "left_anti").select(*columns))
 
@@ -113,29 +115,17 @@ def review_master_merge(lines: DataFrame, namespace: str, reset: bool = False) -
     return publish_table(clean.select(*LINEAGE, *REVIEW_COLUMNS), "review_master", namespace)
 
 
-def landing_trust_refresh(raw: DataFrame, lines: DataFrame, score_sentiment, config: TrustJobConfig) -> DataFrame:
-    """Apply landed files to the reviews held so far and publish all trust tables anew.
+def current_reviews(rows: DataFrame) -> DataFrame:
+    """The reviews that count among held and landed ones.
 
-    A landed review replaces every held row of its review id; held rows without an
-    id stay. Returns each product's clean reviews and score before and after. The
-    landed files are kept as merged state, so a stopped run can be started again.
+    ``rows`` has arrived_at, file_name and line_no, NULL for reviews held before any
+    file landed. The latest delivery of a review id replaces all other rows of that
+    id; rows without an id stay, and so do held rows that no file replaces.
     """
-    landed = merged_reviews(lines, config.namespace)
-    held = standardize_reviews(raw, config.marketplace).select(*REVIEW_COLUMNS)
+    landed = merge_latest(rows.where(F.col("file_name").isNotNull()))
     replaced = landed.where(F.col("review_id").isNotNull()).select("review_id")
-    refreshed = landed.select(*REVIEW_COLUMNS).unionByName(held.join(replaced, "review_id", "left_anti"))
-    after = score_reviews(refreshed, score_sentiment, config).trust.products
-    before = TrustTables(
-        score_sentiment(clean_reviews(held, config.marketplace, config.iqr_multiplier, config.exact_fences)),
-        config.rating_weight, config.sentiment_weight).products
-
-    def columns(scores: DataFrame, when: str) -> DataFrame:
-        return scores.select("product_id", F.col("review_count").alias(f"reviews_{when}"),
-                             F.col("final_product_score").alias(f"score_{when}"))
-
-    return columns(before, "before").join(columns(after, "after"), "product_id", "full").select(
-        "product_id", F.coalesce("reviews_before", F.lit(0)).alias("reviews_before"),
-        F.coalesce("reviews_after", F.lit(0)).alias("reviews_after"), "score_before", "score_after")
+    held = rows.where(F.col("file_name").isNull()).join(replaced, "review_id", "left_anti")
+    return landed.unionByName(held)
 
 
 # ---------------------------------------------------------------------------

@@ -15,6 +15,7 @@ sentiment source is pluggable: the word-list scorer, the scorer cache of an
 earlier model run, or live model inference.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import reduce
 from uuid import uuid4
@@ -57,6 +58,11 @@ class TrustJobConfig:
     table_format: str = DEFAULT_FORMAT
     exact_fences: bool = True
     rows_per_task: int = DEFAULT_ROWS_PER_TASK
+    #: Writes a table under its name and reads it back; without one, tables go to ``namespace``.
+    sink: Callable[[DataFrame, str], DataFrame] | None = None
+
+    def write(self, df: DataFrame, table: str) -> DataFrame:
+        return self.sink(df, table) if self.sink else publish_table(df, table, self.namespace, self.table_format)
 
 
 @dataclass
@@ -116,7 +122,7 @@ def run_trust_job(raw: DataFrame, score_sentiment, config: TrustJobConfig = None
     result.funnel = reports.stage_funnel(raw, result.tables["master_trust_score"],
                                          config.marketplace)
     if publish:
-        result.funnel = publish_table(result.funnel, "stage_funnel", config.namespace, config.table_format)
+        result.funnel = config.write(result.funnel, "stage_funnel")
     return result
 
 
@@ -127,17 +133,18 @@ def score_reviews(standardized: DataFrame, score_sentiment, config: TrustJobConf
     result = TrustJobResult()
     # review_master is written first; scoring reads the written table, so
     # the raw parse and the fences are not repeated downstream.
-    review_master = (
-        publish_table(clean, "review_master", config.namespace, config.table_format)
-        if publish else clean
-    )
+    review_master = config.write(clean, "review_master") if publish else clean
     result.tables["review_master"] = review_master
     # Score every text once and keep only what the aggregates need.
     scored = score_sentiment(review_master)
     carried = [c for c in CARRIED_COLUMNS if c in scored.columns]
     scored = materialize(scored.select(*SCORED_COLUMNS, *carried))
+    return add_scores(result, TrustTables(scored, config.rating_weight, config.sentiment_weight), config, publish)
+
 
-    trust = result.trust = TrustTables(scored, config.rating_weight, config.sentiment_weight)
+def add_scores(result: TrustJobResult, trust: TrustTables, config: TrustJobConfig, publish: bool = True) -> TrustJobResult:
+    """Complete ``result``, which has ``review_master``, with the score tables and reports of ``trust``."""
+    result.trust, scored = trust, trust.scored
     # The companies come first: they need the rollup, which then serves the products too.
     outputs = {
         "parent_scores": trust.company_scores(),
@@ -146,9 +153,7 @@ def score_reviews(standardized: DataFrame, score_sentiment, config: TrustJobConf
     }
     for name in OUTPUT_TABLES[1:]:
         df = outputs[name]
-        result.tables[name] = (
-            publish_table(df, name, config.namespace, config.table_format) if publish else df
-        )
+        result.tables[name] = config.write(df, name) if publish else df
 
     # Reports aggregate the materialized rollup and scored rows, never the
     # master rows: each master row's scores are those of its group.
@@ -164,8 +169,7 @@ def score_reviews(standardized: DataFrame, score_sentiment, config: TrustJobConf
     if "sentiment_status" in scored.columns:
         result.reports["sentiment_status_counts"] = status_counts(scored)
     if publish:
-        result.reports = {name: publish_table(report, name, config.namespace, config.table_format)
-                          for name, report in result.reports.items()}
+        result.reports = {name: config.write(report, name) for name, report in result.reports.items()}
     return result
 
 
@@ -226,6 +230,7 @@ def publish_master(spark: SparkSession, master: DataFrame,
 
 
 __all__ = [
+    "add_scores",
     "OUTPUT_TABLES",
     "RATING_WEIGHT",
     "SENTIMENT_WEIGHT",

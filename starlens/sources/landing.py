@@ -82,6 +82,21 @@ def header_check(lines: DataFrame, header: str = REVIEW_HEADER) -> DataFrame:
     )
 
 
+def damaged_lines(lines: DataFrame, header: str = REVIEW_HEADER) -> DataFrame:
+    """Landed lines that loading does not take as they stand, with ``field_count`` and ``reason``.
+
+    ``not_header``: a first line that is no header, which loading skips all the same;
+    ``short`` and ``long``: later lines whose fields loading pads or cuts. Empty lines
+    hold nothing and are left out. Loading itself does not change.
+    """
+    fields = field_count(F.col("line"))
+    reason = (F.when(F.col("line_no") == 1, F.when(F.col("line") != F.lit(header), F.lit("not_header")))
+              .when(F.col("line") == "", F.lit(None)).when(fields < N_FIELDS, F.lit("short"))
+              .when(fields > N_FIELDS, F.lit("long")))
+    return lines.select("file_name", "line_no", "arrived_at", "line", fields.alias("field_count"),
+                        reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
 def relative_name(path: Column, root: str) -> Column:
     """Path of a file relative to ``root`` (both as URIs or plain paths)."""
     # Spark reports paths as URIs, where a plus sign stands for itself.
@@ -194,3 +209,15 @@ SELECT file_name, min(arrived_at) AS arrived_at, count(*) AS line_count,
   count(*) FILTER (WHERE line_no > 1 AND line <> '' AND len(string_split(line, chr(9))) > {N_FIELDS}) AS long_rows
 FROM review_file_lines GROUP BY file_name
 """
+
+DAMAGED_LINES_SQL = f"""
+SELECT * FROM (
+  SELECT file_name, line_no, arrived_at, line, CAST(len(string_split(line, chr(9))) AS INTEGER) AS field_count,
+    CASE WHEN line_no = 1 THEN
+           CASE WHEN line <> '{REVIEW_HEADER.replace(chr(9), "' || chr(9) || '")}' THEN 'not_header' END
+         WHEN line = '' THEN NULL
+         WHEN len(string_split(line, chr(9))) < {N_FIELDS} THEN 'short'
+         WHEN len(string_split(line, chr(9))) > {N_FIELDS} THEN 'long' END AS reason
+  FROM review_file_lines)
+WHERE reason IS NOT NULL
+"""

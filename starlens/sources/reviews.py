@@ -63,6 +63,11 @@ def read_sentiment_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def read_sentiment_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files of a sentiment network, ``model.onnx`` and ``tokenizer.json``: file_name, content_base64."""
+    return spark.read.schema("file_name string, content_base64 string").parquet(table_path(data_dir, "sentiment_network"))
+
+
 def read_review_tsv(spark: SparkSession, path: str, quoted: bool = True,
                     declared_schema: bool = True, name_root: str = None) -> DataFrame:
     """Tab-separated review dumps with a header line; every field a string.

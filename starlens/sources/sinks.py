@@ -1,5 +1,6 @@
 """Publishing tables into a catalog namespace, replacing earlier contents."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_NAMESPACE = "trust_scores"
@@ -49,3 +50,24 @@ def publish_table(df: DataFrame, table: str, namespace: str = DEFAULT_NAMESPACE,
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(name)
     return spark.table(name)
+
+
+def stored_table(spark: SparkSession, table: str, namespace: str, fmt: str = DEFAULT_FORMAT) -> DataFrame | None:
+    """``namespace.table`` as this or an earlier session left it; None if there is none.
+
+    A session whose catalog lives in memory does not know the tables of earlier
+    ones, so their location counts. A table found there is entered in the catalog.
+    """
+    ensure_namespace(spark, namespace)
+    name = qualified(namespace, table)
+    if not spark.catalog.tableExists(name):
+        path = table_location(spark, namespace, table)
+        try:
+            if path is None or not spark.read.format(fmt).load(path).columns:
+                return None
+        except AnalysisException as error:
+            if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return None
+            raise
+        spark.catalog.createTable(name, path, fmt)
+    return spark.table(name)

@@ -22,6 +22,7 @@ CASES = {
     "reject_quarantine": (jobs.reject_quarantine, quality.REJECTED_REVIEWS_SQL),
     "tsv_scan_unquoted": (jobs.tsv_scan_unquoted, landing.UNQUOTED_REVIEW_LINES_SQL),
     "landing_header_check": (jobs.landing_header_check, landing.HEADER_CHECK_SQL),
+    "landing_line_quarantine": (jobs.landing_line_quarantine, landing.DAMAGED_LINES_SQL),
     "landing_batch_load": (jobs.landing_batch_load, landing_jobs.LANDING_BATCH_LOAD_SQL),
     "review_master_merge": (jobs.review_master_merge, landing_jobs.REVIEW_MASTER_MERGE_SQL),
     "landing_trust_refresh": (jobs.landing_trust_refresh, landing_jobs.LANDING_TRUST_REFRESH_SQL),
