@@ -269,6 +269,67 @@ def product_trust_history(scored: DataFrame, rating_weight=RATING_WEIGHT,
                               + F.lit(sentiment_weight) * F.col("sentiment_score"))
 
 
+def product_trust_cards(scored: DataFrame, rating_weight=RATING_WEIGHT, sentiment_weight=SENTIMENT_WEIGHT) -> DataFrame:
+    """One row for each product as a shopper looks it up.
+
+    Title, category and parent are the most frequent of the product's reviews, of
+    equally frequent ones the smallest. ``star_counts`` has its reviews with 1 to 5
+    stars, ``score_error`` the standard error of its score, NULL for a single review.
+    """
+    shown = ["product_title", "product_category", "product_parent"]
+    values = scored.select("product_id", F.inline(F.array(*[
+        F.struct(F.lit(name).alias("name"), F.col(name).alias("value")) for name in shown])))
+    counted = values.where(F.col("value").isNotNull()).groupBy("product_id", "name", "value").agg(
+        (-F.count("*")).alias("rarity"))
+    named = counted.groupBy("product_id").agg(*[
+        F.min(F.when(F.col("name") == name, F.struct("rarity", "value")))["value"].alias(name) for name in shown])
+
+    blended = _blend(F.col("star_rating"), F.col("sentiment_score"), rating_weight, sentiment_weight)
+    error = F.try_divide(F.stddev_samp(blended), F.sqrt(F.count("*")))
+    scores = scored.groupBy("product_id").agg(
+        F.array(*[F.count_if(F.col("star_rating") == stars) for stars in range(1, 6)]).alias("star_counts"),
+        F.avg("star_rating").alias("average_product_rating"), F.avg("sentiment_score").alias("sentiment_score"),
+        F.when(F.count("*") > 1, F.when(error < 1e-6, 0.0).otherwise(error)).alias("score_error"))
+    companies = company_scores(scored, rating_weight, sentiment_weight).where(F.col("product_parent").isNotNull())
+    return scores.join(named, "product_id", "left").join(
+        companies.select("product_parent", "final_company_score"), "product_parent", "left").select(
+        "product_id", *shown, "star_counts", "average_product_rating", "sentiment_score",
+        _blend(F.col("average_product_rating"), F.col("sentiment_score"), rating_weight, sentiment_weight)
+        .alias("final_product_score"), "score_error", "final_company_score")
+
+
+def reviewer_influence(scored: DataFrame, rating_weight=RATING_WEIGHT, sentiment_weight=SENTIMENT_WEIGHT,
+                       rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+    """For each product the customer without whose reviews its score would change most.
+
+    Customers who wrote all reviews of a product cannot be left out, nor can reviews
+    without a customer. Changes within 1e-9 of the greatest are ties, which the
+    smallest customer id wins. Reviews are summed per product and customer first.
+    """
+    def score(ratings, sentiments, count):
+        return _blend(ratings / count, sentiments / count, rating_weight, sentiment_weight)
+
+    by_customer = materialize(scored.groupBy("product_id", "customer_id").agg(
+        F.count("*").alias("customer_reviews"), F.sum("star_rating").alias("ratings"),
+        F.sum("sentiment_score").alias("sentiments")))
+    totals = by_customer.groupBy("product_id").agg(
+        F.count("*").alias("customers"), F.sum("customer_reviews").alias("review_count"),
+        F.sum("ratings").alias("all_ratings"), F.sum("sentiments").alias("all_sentiments"))
+    others = F.col("review_count") - F.col("customer_reviews")
+    without = lookup_join(by_customer, totals, ["product_id"], key_counts="customers", rows_per_task=rows_per_task).where(
+        F.col("customer_id").isNotNull() & (others > 0)).select(
+        "product_id", "customer_id", "customer_reviews", "review_count",
+        score(F.col("all_ratings"), F.col("all_sentiments"), F.col("review_count")).alias("final_product_score"),
+        score(F.col("all_ratings") - F.col("ratings"), F.col("all_sentiments") - F.col("sentiments"), others)
+        .alias("score_without"))
+    without = materialize(without.withColumn("change", F.abs(F.col("final_product_score") - F.col("score_without"))))
+    greatest = without.groupBy("product_id").agg(F.max("change").alias("greatest"), F.count("*").alias("customers"))
+    tied = lookup_join(without, greatest, ["product_id"], key_counts="customers", rows_per_task=rows_per_task).where(
+        F.col("change") >= F.col("greatest") - 1e-9)
+    columns = ["customer_id", "customer_reviews", "review_count", "final_product_score", "score_without"]
+    return tied.groupBy("product_id").agg(F.min(F.struct(*columns)).alias("most")).select("product_id", "most.*")
+
+
 def master_scores(scored: DataFrame, rating_weight=RATING_WEIGHT,
                   sentiment_weight=SENTIMENT_WEIGHT,
                   rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
@@ -393,3 +454,47 @@ UNION ALL SELECT 'product_scores', (SELECT count(*) FROM ({PRODUCT_SCORES_SQL})
 UNION ALL SELECT 'parent_scores', (SELECT count(*) FROM ({COMPANY_SCORES_SQL}) t)
 UNION ALL SELECT 'master_trust_score', (SELECT count(*) FROM ({MASTER_SCORES_SQL}) t)
 """
+
+PRODUCT_TRUST_CARDS_SQL = f"""
+WITH scored AS ({LEXICON_SENTIMENT_SQL}),
+named AS (
+  UNPIVOT (SELECT product_id, product_title, product_category, product_parent FROM scored)
+  ON product_title, product_category, product_parent INTO NAME name VALUE value),
+ranked AS (
+  SELECT product_id, name, value, row_number() OVER (PARTITION BY product_id, name ORDER BY count(*) DESC, value) AS place
+  FROM named GROUP BY product_id, name, value),
+shown AS (
+  SELECT product_id, max(value) FILTER (name = 'product_title') AS product_title,
+         max(value) FILTER (name = 'product_category') AS product_category,
+         max(value) FILTER (name = 'product_parent') AS product_parent
+  FROM ranked WHERE place = 1 GROUP BY product_id),
+spread AS (
+  SELECT product_id, [count(*) FILTER (star_rating = 1), count(*) FILTER (star_rating = 2), count(*) FILTER (star_rating = 3),
+                      count(*) FILTER (star_rating = 4), count(*) FILTER (star_rating = 5)] AS star_counts,
+         stddev_samp(0.7::DOUBLE * star_rating + 0.3::DOUBLE * sentiment_score) / sqrt(count(*)) AS error
+  FROM scored GROUP BY product_id)
+SELECT p.product_id, product_title, product_category, shown.product_parent, star_counts, p.average_product_rating,
+       p.sentiment_score, final_product_score, CASE WHEN error < 0.000001 THEN 0.0 ELSE error END AS score_error,
+       final_company_score
+FROM ({PRODUCT_SCORES_SQL}) p JOIN spread USING (product_id) LEFT JOIN shown USING (product_id)
+LEFT JOIN ({COMPANY_SCORES_SQL}) c ON c.product_parent = shown.product_parent
+"""
+
+REVIEWER_INFLUENCE_SQL = f"""
+WITH scored AS ({LEXICON_SENTIMENT_SQL}),
+products AS (SELECT product_id, count(*) AS n, sum(star_rating) AS r, sum(sentiment_score) AS s FROM scored GROUP BY 1),
+customers AS (
+  SELECT product_id, customer_id, count(*) AS cn, sum(star_rating) AS cr, sum(sentiment_score) AS cs
+  FROM scored WHERE customer_id IS NOT NULL GROUP BY 1, 2),
+without AS (
+  SELECT product_id, customer_id, cn AS customer_reviews, n AS review_count,
+         0.7::DOUBLE * r / n + 0.3::DOUBLE * s / n AS final_product_score,
+         0.7::DOUBLE * (r - cr) / (n - cn) + 0.3::DOUBLE * (s - cs) / (n - cn) AS score_without
+  FROM customers JOIN products USING (product_id) WHERE n > cn),
+ranked AS (
+  SELECT *, max(abs(final_product_score - score_without)) OVER (PARTITION BY product_id) AS greatest FROM without),
+tied AS (
+  SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY customer_id) AS place
+  FROM ranked WHERE abs(final_product_score - score_without) >= greatest - 1e-9)
+SELECT * EXCLUDE (greatest, place) FROM tied WHERE place = 1
+"""

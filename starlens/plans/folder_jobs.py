@@ -371,6 +371,17 @@ def product_trust_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.product_trust_history(_lexicon(spark, data_dir))
 
 
+def product_trust_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's title, category, company, star counts and scores, and how certain its score is."""
+    columns = ["product_id", "product_title", "product_category", "product_parent", "star_rating", "sentiment_score"]
+    return scoring.product_trust_cards(materialize(_lexicon(spark, data_dir).select(*columns)))
+
+
+def reviewer_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each product's score hangs on the one reviewer who moves it most."""
+    return scoring.reviewer_influence(_lexicon(spark, data_dir))
+
+
 def stale_scorings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews whose text has changed since their stored scoring, to be scored again."""
     seen = spark.read.parquet(f"{data_dir}/review_scored_texts.parquet")

@@ -24,6 +24,9 @@ from starlens.sources.sinks import DEFAULT_FORMAT, ensure_namespace, table_locat
 
 _RECORD = "version long, note string, name string, schema string, format string, paths array<string>, attempt string"
 
+#: Parts of a table after which the next version writes it anew.
+MOST_PARTS = 100
+
 
 @dataclass
 class Version:
@@ -102,9 +105,13 @@ class Publication:
         return self.snapshots._load(df.schema.json(), self.snapshots.fmt, [path])
 
     def carry(self, version: Version, *tables: str) -> None:
-        """Take over tables of an earlier version without copying them."""
+        """Take over tables of an earlier version, without copying them unless they have very many parts."""
         for table in tables:
-            self.tables[table] = version.tables[table]["schema"], list(version.tables[table]["paths"])
+            held = version.tables[table]
+            if len(held["paths"]) < MOST_PARTS:
+                self.tables[table] = held["schema"], list(held["paths"])
+            else:
+                self.write(self.snapshots.read(table, version), table)
 
     def commit(self) -> Version:
         """Make the version visible."""

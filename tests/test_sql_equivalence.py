@@ -68,6 +68,8 @@ CASES = {
     "review_trust_job": (jobs.review_trust_job, scoring.MASTER_SCORES_SQL),
     "cached_trust_job": (jobs.cached_trust_job, scoring.CACHED_MASTER_SCORES_SQL),
     "publish_master": (jobs.publish_master, scoring.MASTER_SCORES_SQL),
+    "product_trust_cards": (jobs.product_trust_cards, scoring.PRODUCT_TRUST_CARDS_SQL),
+    "reviewer_influence": (jobs.reviewer_influence, scoring.REVIEWER_INFLUENCE_SQL),
     "vine_ratings": (jobs.vine_ratings, reports.VINE_RATINGS_SQL),
     "prolific_reviewers": (jobs.prolific_reviewers, reports.PROLIFIC_REVIEWERS_SQL),
     "sentiment_rating_gap": (jobs.sentiment_rating_gap, reports.SENTIMENT_RATING_GAP_SQL),
