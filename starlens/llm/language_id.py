@@ -40,11 +40,18 @@ def letters_only(flat: np.ndarray) -> np.ndarray:
     return low
 
 
-def gram_slots(flat: np.ndarray) -> np.ndarray:
-    """For each byte, the slot of the three-byte string that starts there."""
+def gram_slots(flat: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each byte, the slot of the three-byte string that starts there; spaces follow each text."""
     low = letters_only(flat).astype(np.uint32)
-    after = np.concatenate([low[1:], [32, 32]]).astype(np.uint32)
-    grams = low | after[:-1] << 8 | after[1:] << 16
+    if not len(low):
+        return low
+    last = offsets[1:] - 1
+    second, third = np.full_like(low, 32), np.full_like(low, 32)
+    second[:-1] = low[1:]
+    second[last] = 32
+    third[:-1] = second[1:]
+    third[last] = 32
+    grams = low | second << 8 | third << 16
     return (grams * np.uint32(2654435761)) >> np.uint32(16)
 
 
@@ -55,7 +62,7 @@ def gram_counts(docs: DataFrame) -> DataFrame:
         totals: dict[str, np.ndarray] = {}
         for chunk, flat, offsets in text_chunks(batches):
             langs = chunk.column(1).dictionary_encode()
-            slots, of = gram_slots(flat), np.repeat(np.asarray(langs.indices), np.diff(offsets))
+            slots, of = gram_slots(flat, offsets), np.repeat(np.asarray(langs.indices), np.diff(offsets))
             for k, lang in enumerate(langs.dictionary.to_pylist()):
                 totals[lang] = totals.get(lang, 0) + np.bincount(slots[of == k], minlength=SLOTS)
         for lang, n in totals.items():
@@ -79,7 +86,7 @@ class LanguageModel:
 
     def predict(self, flat: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Index of the closest language and score (0.5 to 1, or 1 with one language) of each text."""
-        slots, lengths = gram_slots(flat), np.maximum(np.diff(offsets), 1)
+        slots, lengths = gram_slots(flat, offsets), np.maximum(np.diff(offsets), 1)
         n = np.sqrt(lengths) / lengths
         bits = np.stack([sums_by_text(w[slots], offsets) * n for w in self.weights], 1)
         # Logistic loss of each bit against each codeword.

@@ -21,6 +21,7 @@ stretches repeat. Whole texts cross shuffles compressed.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -36,7 +37,7 @@ from starlens.llm.support import store, text_chunks
 TRIGGER_BYTES = 8
 CHUNK_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
-_CODES = np.random.default_rng(0).integers(0, 1 << 64, 256, np.uint64, endpoint=False)
+_MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
 def _powers(base: int, count: int) -> np.ndarray:
@@ -46,16 +47,26 @@ def _powers(base: int, count: int) -> np.ndarray:
 
 
 class RangeHashes:
-    """Hashes of any byte ranges of a buffer, equal for equal strings wherever they lie."""
+    """Hashes of byte ranges of a buffer (8 bytes or more), equal for equal strings wherever they lie.
 
-    def __init__(self, flat: np.ndarray):
+    Codes come from eight bytes at a time and a secret ``key`` that is new for each
+    run, so that nobody can prepare different texts with equal hashes.
+    """
+
+    def __init__(self, flat: np.ndarray, key: int):
+        padded = np.zeros(len(flat) + 8, np.uint8)
+        padded[:-8] = flat
+        codes = np.ndarray((len(flat),), "<u8", padded.data, strides=(1,)) ^ np.uint64(key)
+        for mixer, shift in zip(_MIXERS, (31, 29)):
+            codes = (codes ^ codes >> np.uint64(shift)) * mixer
+        codes ^= codes >> np.uint64(32)
         # The sum of codes times powers up to a place, modulo 2**64.
-        sums = _CODES[flat] * _powers(_BASE, len(flat))[:len(flat)]
-        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(sums, dtype=np.uint64)])
+        codes *= _powers(_BASE, len(flat))[:len(flat)]
+        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes, dtype=np.uint64)])
         self.inverse = _powers(pow(_BASE, -1, 1 << 64), len(flat))
 
     def __call__(self, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
-        found = (self.sums[stop] - self.sums[start]) * self.inverse[start]
+        found = (self.sums[stop - 7] - self.sums[start]) * self.inverse[start]
         return found ^ found >> np.uint64(32)
 
 
@@ -187,6 +198,7 @@ def repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
     runs) and kept (the other bytes, joined). Rows that repeat, whatever their
     id, are repeats of each other.
     """
+    key = secrets.randbits(64)
     text = F.coalesce("text", F.lit(""))
     plain = docs.select(text.alias("text"), "doc_id", F.xxhash64("doc_id", text).alias("row"))
     rows = plain.mapInArrow(_compressed, T.StructType([
@@ -194,7 +206,7 @@ def repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk, flat, offsets in text_chunks(batches, max_bytes=CHUNK_BYTES):
-            found = parse(flat, offsets, length, RangeHashes(flat))
+            found = parse(flat, offsets, length, RangeHashes(flat, key))
             yield pa.RecordBatch.from_arrays(_counted(_rows_of(chunk)[found.text], found.near, found.whole),
                                              names=["row", "near", "whole", "n"])
 
@@ -213,7 +225,7 @@ def repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk, flat, offsets in text_chunks(_plain(batches), max_bytes=CHUNK_BYTES):
-            hashes = RangeHashes(flat)
+            hashes = RangeHashes(flat, key)
             found = parse(flat, offsets, length, hashes)
             open_, settled = (_listed(found.text, found.whole, chunk, name) for name in ("open", "settled"))
             of_text, _, window, of = _window_hashes(found, open_ | settled, length, hashes)
@@ -232,7 +244,7 @@ def repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
         for chunk, flat, offsets in text_chunks(_plain(batches), max_bytes=CHUNK_BYTES):
             change = np.zeros(len(flat) + 1, np.int32)
             if len(_lists(chunk, "repeated")[0]) or len(_lists(chunk, "windows")[0]):
-                hashes = RangeHashes(flat)
+                hashes = RangeHashes(flat, key)
                 found = parse(flat, offsets, length, hashes)
                 hit = _listed(found.text, found.whole, chunk, "repeated")
                 np.add.at(change, found.low[hit], 1)

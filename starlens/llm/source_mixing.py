@@ -77,26 +77,14 @@ def _mixed_rows(docs: DataFrame, weights, budget_share, most_repeats, seed, rows
         "doc_id", "_row_id", "_row_text", "size", "source_size", "target",
         (F.col("block_start") + F.col("running")).alias("served")))
 
-    def finish(nth):  # each pass over a source serves all of it once more
-        return (F.col("served") + nth * F.col("source_size")) / F.nullif("target", F.lit(0.0))
+    # All sources reach their targets at time 1, where the words of the mix reach the total budget. Of a
+    # document that is being served then, the mix takes all or nothing, whichever leaves its source nearer.
+    def middle(nth):  # each pass over a source serves all of it once more
+        return F.col("served") - F.col("size") / 2 + nth * F.col("source_size")
 
     passes = F.sequence(F.lit(0), F.lit(most_repeats - 1))
-    # Words are served evenly over time, so equal stretches of time are blocks of similar size.
-    timed = queued.where("size > 0").select("size", F.explode(passes).alias("nth"), "served", "source_size",
-                                            "target").select("size", finish(F.col("nth")).alias("finish"))
-    timed = timed.withColumn("stretch", F.least(F.floor(F.col("finish") * (1 << bits)), F.lit(4 << bits)))
-    upto = F.sum("held").over(Window.orderBy("stretch"))
-    last = (timed.groupBy("stretch").agg(F.sum("size").alias("held")).withColumn("upto", upto)
-            .where(F.col("upto") > budget).orderBy("stretch").first())
-    end = float("inf")
-    if last is not None:
-        room = budget - (last["upto"] - last["held"])
-        taken = timed.where(F.col("stretch") == last["stretch"]).withColumn(
-            "taken", F.sum("size").over(Window.orderBy("finish")))
-        end = taken.where(F.col("taken") <= room).agg(F.max("finish")).first()[0]
-        end = last["stretch"] / (1 << bits) if end is None else end
-    served_in_time = F.filter(passes, lambda nth: finish(nth) <= end)
-    return queued.withColumn("copies", F.size(served_in_time).cast("long"))
+    in_time = F.filter(passes, lambda nth: middle(nth) <= F.nullif("target", F.lit(0.0)))
+    return queued.withColumn("copies", F.size(in_time).cast("long"))
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float], budget_share: float = 1.5,
@@ -107,7 +95,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], budget_share: float =
     exceed ``most_repeats``. Returns one row per row of ``docs``: doc_id, size
     (words), source_size, target (words, of its source), copies and taken
     (copies times size). Documents are taken whole, so a source's taken words
-    differ from its target by less than about one document. NULL is a source of
+    differ from its target by at most half a document. NULL is a source of
     its own. A NULL or empty text has no words and counts with the document
     served before it. The same rows give the same mix again; equal rows that
     repeat an id are told apart by their order in the table.

@@ -145,7 +145,7 @@ def test_mix_meets_its_targets(docs, rows, nothing):
     for size, target in {(r["source_size"], r["target"]) for r in found}:
         own = [r for r in found if r["source_size"] == size]
         assert target <= 2 * size and all(r["copies"] <= 2 for r in own)
-        assert abs(sum(r["taken"] for r in own) - target) <= max(r["size"] for r in own)
+        assert abs(sum(r["taken"] for r in own) - target) <= max(r["size"] for r in own) / 2
     assert source_mixing.mix_sources(nothing, (1,)).count() == 0
 
 
