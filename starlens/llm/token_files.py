@@ -77,3 +77,16 @@ def document_lengths(spark: SparkSession, folder: str, separator: int, token_typ
         F.coalesce("start", "open_since").alias("start"), "end", "closed", "final")
     return documents.where("closed or (final and end > start)").select(
         "file", "document", "start", (F.col("end") - F.col("start")).alias("tokens"))
+
+
+def corpus_positions(documents: DataFrame) -> DataFrame:
+    """``document_lengths`` as one sequence over all files, in the order of their names.
+
+    Returns position (from 0) and token_count. One row per file passes through a
+    single task, to count the documents of the files before it.
+    """
+    held = documents.groupBy("file").agg(F.count("*").alias("held"))
+    earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    before = held.select("file", F.coalesce(F.sum("held").over(earlier), F.lit(0)).alias("before"))
+    return documents.join(before, "file").select(
+        (F.col("before") + F.col("document")).alias("position"), F.col("tokens").alias("token_count"))
