@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starlens.llm.support import WORD, repeat_rows, row_identity, store
+from starlens.llm.support import WORD, row_identity, store
 
 #: Rows of one block of the shuffled order, about.
 ROWS_PER_BLOCK = 20_000
@@ -84,7 +84,8 @@ def _mixed_rows(docs: DataFrame, weights, budget_share, most_repeats, seed, rows
 
     passes = F.sequence(F.lit(0), F.lit(most_repeats - 1))
     in_time = F.filter(passes, lambda nth: middle(nth) <= F.nullif("target", F.lit(0.0)))
-    return queued.withColumn("copies", F.size(in_time).cast("long"))
+    finish = F.transform(in_time, lambda nth: (F.col("served") + nth * F.col("source_size")) / F.col("target"))
+    return queued.withColumn("finish_times", finish).withColumn("copies", F.size("finish_times").cast("long"))
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float], budget_share: float = 1.5,
@@ -93,8 +94,9 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], budget_share: float =
 
     ``budget_share`` is the size of the mix as a share of all words and must not
     exceed ``most_repeats``. Returns one row per row of ``docs``: doc_id, size
-    (words), source_size, target (words, of its source), copies and taken
-    (copies times size). Documents are taken whole, so a source's taken words
+    (words), source_size, target (words, of its source), copies, taken (copies
+    times size) and finish_times, the place of each copy in the mix, which runs
+    from 0 to about 1. Documents are taken whole, so a source's taken words
     differ from its target by at most half a document. NULL is a source of
     its own. A NULL or empty text has no words and counts with the document
     served before it. The same rows give the same mix again; equal rows that
@@ -102,11 +104,20 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], budget_share: float =
     """
     rows = _mixed_rows(docs, weights, budget_share, most_repeats, seed, rows_per_block)
     return rows.select("doc_id", "size", "source_size", "target", "copies",
-                       (F.col("copies") * F.col("size")).alias("taken"))
+                       (F.col("copies") * F.col("size")).alias("taken"), "finish_times")
 
 
 def mixed_documents(docs: DataFrame, weights: Sequence[float], budget_share: float = 1.5,
                     most_repeats: int = 2, seed: int = 7, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
-    """The documents of the mix, whole rows of ``docs``, repeated where the mix repeats them."""
-    rows = _mixed_rows(docs, weights, budget_share, most_repeats, seed, rows_per_block)
-    return repeat_rows(docs, rows.groupBy("_row_id", "_row_text").agg(F.sum("copies").alias("copies")))
+    """The documents of the mix in its order: whole rows of ``docs``, repeated where the mix repeats them.
+
+    Rows are sorted over all partitions by finish time. Of rows that share id
+    and text, one stands for all.
+    """
+    key = ["_row_id", "_row_text"]
+    times = _mixed_rows(docs, weights, budget_share, most_repeats, seed, rows_per_block).select(
+        *key, F.explode("finish_times").alias("finish_time"))
+    first = F.row_number().over(Window.partitionBy(*key).orderBy(*key))
+    texts = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), *row_identity()).withColumn(
+        "_nth", first).where("_nth = 1")
+    return texts.join(times, key).orderBy("finish_time", *key).select("_row.*")
