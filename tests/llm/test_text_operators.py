@@ -239,6 +239,24 @@ def test_quality_of_held_out_texts(spark, docs, nothing):
     assert quality_ranking.score_quality(nothing, unlabelled).count() == 0
 
 
+def test_quality_tells_sense_from_shuffled_words(spark):
+    """Sentences made up for the test, and the same words in disorder."""
+    rng = random.Random(5)
+    people, deeds, things = ["the farmer", "my old neighbour", "a young doctor", "her brother"], [
+        "walked slowly to", "never liked", "often spoke about", "had bought"], [
+        "the quiet market", "an empty house", "that long road", "his first garden"]
+    rows = []
+    for k in range(400):
+        text = " and ".join(" ".join(map(rng.choice, (people, deeds, things))) for _ in range(8)).split()
+        if k % 2:
+            rng.shuffle(text)
+        rows.append((k, " ".join(text), 1 - k % 2))
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = quality_ranking.train_quality_model(table, table.where("doc_id < 300").select("doc_id", "quality"))
+    found = {r["doc_id"]: r["predicted"] for r in quality_ranking.score_quality(table, model).collect()}
+    assert sum(found[k] == good for k, _, good in rows[300:]) >= 97
+
+
 def test_documents_across_block_edges(spark, tmp_path):
     files = {"a": [5, 9, 1, 0, 0, 7, 7, 7, 7, 7, 0, 3], "b": [0], "c": [], "d": [4] * 9, "e": [2, 0, 0]}
     for name, ids in files.items():
