@@ -130,16 +130,17 @@ def clip_votes(std: DataFrame, marketplace: str = "US", multiplier: float = 1.5,
 
 
 def clean_reviews(std: DataFrame, marketplace: str = "US", multiplier: float = 1.5,
-                  exact: bool = True) -> DataFrame:
+                  exact: bool = True, population: DataFrame = None) -> DataFrame:
     """The review_master content: US rows, votes clipped, valid date and rating only.
 
-    Fences are computed over the US rows before the date and rating filters.
+    Fences are computed over the US rows before the date and rating filters,
+    or over those of ``population`` where the rows themselves may be read only once.
     Columns are those of the standardized input, votes as doubles.
     """
-    us = us_rows(std, marketplace)
+    us = us_rows(std if population is None else population, marketplace)
     fences = (vote_fences if exact else vote_fences_approx)(us, multiplier=multiplier)
     return (
-        clip_at_fences(us, fences)
+        clip_at_fences(us_rows(std, marketplace), fences)
         .where(F.col("review_date").isNotNull() & F.col("star_rating").isNotNull())
     )
 

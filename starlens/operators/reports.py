@@ -6,7 +6,7 @@ pass over the input and a shuffle of at most one row per group and task.
 Rank columns are computed after the top-k cut, over at most k rows.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from starlens.functions.parsing import rating_from_text, strict_date
@@ -256,6 +256,31 @@ def stage_funnel(raw: DataFrame, master: DataFrame = None, marketplace: str = "U
     )
 
 
+def counted_arrivals(raw: DataFrame, marketplace: str = "US") -> tuple[DataFrame, Observation]:
+    """``raw`` unchanged, and counts of its first three stages, taken while the rows are first written."""
+    seen = Observation()
+    has_product = F.col("product_id").isNotNull()
+    return raw.observe(
+        seen,
+        F.count(F.lit(1)).alias("raw_rows"),
+        F.count_if(has_product).alias("standardized_rows"),
+        F.count_if(has_product & F.coalesce(F.col("marketplace") == F.lit(marketplace), F.lit(False))).alias("us_rows"),
+    ), seen
+
+
+def written_funnel(seen: Observation, review_master: DataFrame, master: DataFrame) -> DataFrame:
+    """``stage_funnel`` of a finished run, without reading the raw rows again.
+
+    ``seen`` counted them on their way into ``review_master``. The last two
+    stages are the rows that both published tables really hold, which file
+    metadata tells, so rows that a join loses or doubles show.
+    """
+    stages = [F.lit(seen.get[name]).cast("bigint").alias(name) for name in ("raw_rows", "standardized_rows", "us_rows")]
+    written = [table.agg(F.count(F.lit(1))).scalar().cast("bigint").alias(name)
+               for name, table in (("clean_rows", review_master), ("master_rows", master))]
+    return master.sparkSession.range(1).select(*stages, *written)
+
+
 # ---------------------------------------------------------------------------
 # The same results as DuckDB SQL.
 # ---------------------------------------------------------------------------

@@ -10,7 +10,8 @@ Sentiment is computed once: the narrow scored rows (keys, rating, date,
 score; no texts) are materialized (checkpoint in the session's shared
 checkpoint folder when it has one) and every output reads that copy.
 Reports aggregate the materialized (product, parent, category) rollup, so
-no report repeats upstream work or touches individual master rows. The
+no report repeats upstream work or touches individual master rows. The funnel
+counts raw rows on their way into ``review_master``. The
 sentiment source is pluggable: the word-list scorer, the scorer cache of an
 earlier model run, or live model inference.
 """
@@ -118,11 +119,17 @@ def run_trust_job(raw: DataFrame, score_sentiment, config: TrustJobConfig = None
     """
     config = config or TrustJobConfig()
     require_review_columns(raw)
-    result = score_reviews(standardize_reviews(raw, config.marketplace), score_sentiment, config, publish)
-    result.funnel = reports.stage_funnel(raw, result.tables["master_trust_score"],
-                                         config.marketplace)
-    if publish:
-        result.funnel = config.write(result.funnel, "stage_funnel")
+    standardized = standardize_reviews(raw, config.marketplace)
+    if not publish:
+        result = score_reviews(standardized, score_sentiment, config, publish)
+        result.funnel = reports.stage_funnel(raw, result.master, config.marketplace)
+        return result
+    arriving, seen = reports.counted_arrivals(raw, config.marketplace)
+    clean = clean_reviews(standardize_reviews(arriving, config.marketplace), config.marketplace,
+                          config.iqr_multiplier, config.exact_fences, population=standardized)
+    result = score_clean_reviews(clean, score_sentiment, config)
+    result.funnel = config.write(
+        reports.written_funnel(seen, result.tables["review_master"], result.master), "stage_funnel")
     return result
 
 
@@ -130,6 +137,12 @@ def score_reviews(standardized: DataFrame, score_sentiment, config: TrustJobConf
                   publish: bool = True) -> TrustJobResult:
     """``run_trust_job`` for reviews that are standardized already; without the funnel."""
     clean = clean_reviews(standardized, config.marketplace, config.iqr_multiplier, config.exact_fences)
+    return score_clean_reviews(clean, score_sentiment, config, publish)
+
+
+def score_clean_reviews(clean: DataFrame, score_sentiment, config: TrustJobConfig,
+                        publish: bool = True) -> TrustJobResult:
+    """``score_reviews`` for reviews that have passed the quality checks."""
     result = TrustJobResult()
     # review_master is written first; scoring reads the written table, so
     # the raw parse and the fences are not repeated downstream.
@@ -242,6 +255,7 @@ __all__ = [
     "report_measures",
     "review_trust_job",
     "run_trust_job",
+    "score_clean_reviews",
     "score_reviews",
     "trained_trust_job",
 ]

@@ -3,7 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from starlens.operators import reports
+from starlens.operators.scoring import TrustTables
 from starlens.plans import trust_job
+from starlens.schema import RAW_REVIEW_SCHEMA
 from starlens.sources.reviews import read_review_logits, read_review_rows, read_sentiment_terms
 
 from .conftest import data_root
@@ -43,6 +46,29 @@ def test_trust_job_publishes_and_reruns(spark, variant):
     assert again == counts
 
 
+def test_funnel_counts_what_was_written(spark, monkeypatch):
+    d = f"{data_root()}/odd"
+    raw, terms = read_review_rows(spark, d), read_sentiment_terms(spark, d)
+    config = trust_job.TrustJobConfig(namespace="job_test_funnel")
+    expected = reports.stage_funnel(raw).first()
+    assert trust_job.review_trust_job(raw, terms, config).funnel.first() == expected
+
+    # A join that loses the rows without a parent company shows in the last stage only.
+    whole = TrustTables.master_scores
+    monkeypatch.setattr(TrustTables, "master_scores",
+                        lambda self, *args: whole(self, *args).where("product_parent is not null"))
+    broken = trust_job.review_trust_job(raw, terms, config).funnel.first()
+    assert broken[:4] == expected[:4] and 0 < broken["master_rows"] < expected["master_rows"]
+
+
+def test_job_without_reviews(spark):
+    terms = read_sentiment_terms(spark, f"{data_root()}/odd")
+    config = trust_job.TrustJobConfig(namespace="job_test_empty")
+    result = trust_job.review_trust_job(spark.createDataFrame([], RAW_REVIEW_SCHEMA), terms, config)
+    assert tuple(result.funnel.first()) == (0, 0, 0, 0, 0)
+    assert result.master.count() == 0
+
+
 def test_missing_columns_fail_before_any_job(spark):
     raw = spark.createDataFrame([("US",)], "marketplace string")
     with pytest.raises(ValueError, match="lacks columns"):
@@ -50,8 +76,6 @@ def test_missing_columns_fail_before_any_job(spark):
 
 
 def test_rollup_reports_equal_reports_over_master_rows(spark):
-    from starlens.operators import reports
-
     d = f"{data_root()}/odd"
     result = trust_job.review_trust_job(read_review_rows(spark, d), read_sentiment_terms(spark, d),
                                         trust_job.TrustJobConfig(namespace="job_test_reports"))
