@@ -11,12 +11,13 @@ earlier one wrote and only add to it.
 """
 
 import json
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from hashlib import sha256
 from uuid import uuid4
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,10 +40,13 @@ class Version:
 
 
 class Snapshots:
-    """The versions of a set of tables, kept in ``folder``. One publication at a time may be under way."""
+    """The versions of a set of tables, kept in ``folder``. One publication at a time may be under way.
 
-    def __init__(self, spark: SparkSession, folder: str, fmt: str = DEFAULT_FORMAT):
-        self.spark, self.folder, self.fmt = spark, folder.rstrip("/"), fmt
+    ``seen`` is a version known to be there, from which the search for the latest one may start.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, fmt: str = DEFAULT_FORMAT, seen: Version | None = None):
+        self.spark, self.folder, self.fmt, self.seen = spark, folder.rstrip("/"), fmt, seen
 
     @classmethod
     def in_namespace(cls, spark: SparkSession, namespace: str, name: str) -> "Snapshots":
@@ -53,31 +57,51 @@ class Snapshots:
             raise ValueError(f"the catalog gives no location for the namespace {namespace!r}")
         return cls(spark, location)
 
-    def versions(self) -> list[Version]:
-        """All complete versions, the latest last."""
+    def _records(self, found: Callable[[DataFrame], DataFrame], number: int | None = None) -> list[Row]:
+        """What ``found`` makes of the records of all versions, or of one: only that one's files are opened."""
         records = self.spark.read.schema(_RECORD).option("recursiveFileLookup", True)
+        one = "" if number is None else f"/{number:08d}-*"
         try:
-            rows = records.json(f"{self.folder}/versions").collect()
+            return found(records.json(f"{self.folder}/versions{one}")).collect()
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
             return []
+
+    def versions(self, number: int | None = None) -> list[Version]:
+        """All complete versions, the latest last, or only the one with that number."""
         found: dict[int, Version] = {}
         # Of two attempts at one number the smaller counts, for every reader alike.
-        for row in sorted(rows, key=lambda row: (row["version"], row["attempt"])):
+        for row in sorted(self._records(lambda records: records, number), key=lambda row: (row["version"], row["attempt"])):
             version = found.setdefault(row["version"], Version(row["version"], row["note"], row["attempt"]))
             if version.attempt == row["attempt"]:
                 version.tables[row["name"]] = row
         return list(found.values())
 
     def latest(self, note: str | None = None) -> Version | None:
-        """The latest complete version, or the latest with that note."""
-        return next((v for v in reversed(self.versions()) if note in (None, v.note)), None)
+        """The latest complete version, or the latest with that note.
+
+        Numbers follow each other, so from a version seen before only later ones are looked for.
+        """
+        if note is not None:
+            return self._newest(lambda records: records.groupBy("version").agg(
+                F.min_by("note", "attempt").alias("note")).where(F.col("note") == note))
+        if self.seen is None:
+            self.seen = self._newest(lambda records: records)
+        while self.seen and (later := self.versions(self.seen.number + 1)):
+            self.seen = later[0]
+        return self.seen
+
+    def _newest(self, chosen: Callable[[DataFrame], DataFrame]) -> Version | None:
+        for row in self._records(lambda records: chosen(records).agg(F.max("version").alias("number"))):
+            if row["number"] is not None:
+                return self.versions(row["number"])[0]
+        return None
 
     def read(self, table: str, version: Version | int | None = None) -> DataFrame:
         """A table as it is in the given version, the latest complete one unless told otherwise."""
         if not isinstance(version, Version):
-            version = self.latest() if version is None else next(v for v in self.versions() if v.number == version)
+            version = self.latest() if version is None else next(iter(self.versions(version)))
         held = version.tables[table]
         return self._load(held["schema"], held["format"], held["paths"])
 
@@ -117,12 +141,13 @@ class Publication:
         """Make the version visible."""
         last = self.snapshots.latest()
         number = last.number + 1 if last else 1
-        rows = [(number, self.note, name, schema, self.snapshots.fmt, paths, self.attempt)
-                for name, (schema, paths) in self.tables.items()]
+        rows = [{"version": number, "note": self.note, "name": name, "schema": schema, "format": self.snapshots.fmt,
+                 "paths": paths, "attempt": self.attempt} for name, (schema, paths) in self.tables.items()]
+        records = F.inline(F.from_json(F.lit(json.dumps(rows)), T.ArrayType(T.StructType.fromDDL(_RECORD))))
         # One task writes one file, which appears under its name when it is complete.
-        self.snapshots.spark.createDataFrame(rows, _RECORD).coalesce(1).write.json(
+        self.snapshots.spark.range(0, 1, 1, 1).select(records).write.json(
             f"{self.snapshots.folder}/versions/{number:08d}-{self.attempt}")
-        found = next(v for v in self.snapshots.versions() if v.number == number)
+        found = self.snapshots.versions(number)[0]
         if found.attempt != self.attempt:
             raise RuntimeError(f"version {number} was published by another run at the same time")
         return found

@@ -25,33 +25,38 @@ def file_sketches(lines: DataFrame, marketplace: str = "US", size: int = SKETCH_
     """Per landed file and vote column: the number of votes of one marketplace and their sketch."""
     votes = us_rows(standardized_lines(lines), marketplace).select("file_name", F.inline(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("bigint").alias("value")) for c in VOTE_COLUMNS])))
-    sketches = votes.where("value is not null").groupBy("file_name", "column_name").agg(
-        F.count("*").alias("votes"), F.kll_sketch_agg_bigint("value", size).alias("sketch"))
-    files = lines.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at")).select(
-        "*", F.explode(F.array(*map(F.lit, VOTE_COLUMNS))).alias("column_name"))
-    return files.join(sketches, ["file_name", "column_name"], "left")
+    # Every line also stands for its file, so that files without votes have sketches too.
+    files = lines.select("file_name", "arrived_at", F.explode(F.array(*map(F.lit, VOTE_COLUMNS))).alias("column_name"))
+    return files.unionByName(votes.where("value is not null"), allowMissingColumns=True).groupBy(
+        "file_name", "column_name").agg(F.min("arrived_at").alias("arrived_at"), F.count("value").alias("votes"),
+                                        F.kll_sketch_agg_bigint("value", size).alias("sketch"))
 
 
 def running_fences(sketches: DataFrame, before: DataFrame | None, multiplier: float = 1.5,
                    size: int = SKETCH_SIZE) -> DataFrame:
-    """The fences after each file, and the sketch of all votes up to it.
+    """The fences after each file, and with the last one the sketch of all votes up to it.
 
     ``before`` has the votes and sketch of all earlier files for each vote column.
+    Where no file follows, since empty ones have no lines, it comes back without a file name.
     The window passes over the files that landed together, one row each.
     """
     if before is not None:
         earlier = before.select(F.lit(None).cast("string").alias("file_name"), "column_name",
                                 F.lit(None).cast("timestamp").alias("arrived_at"), "votes", "sketch")
         sketches = sketches.unionByName(earlier)
-    so_far = Window.partitionBy("column_name").orderBy("arrived_at", "file_name").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
+    arrival = Window.partitionBy("column_name").orderBy("arrived_at", "file_name")
+    so_far = arrival.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     merged = sketches.select(
-        "file_name", "column_name", "arrived_at", F.coalesce(F.sum("votes").over(so_far), F.lit(0)).alias("votes"),
+        "file_name", "column_name", F.lead(F.lit(False), 1, True).over(arrival).alias("last"),
+        F.coalesce(F.sum("votes").over(so_far), F.lit(0)).alias("votes"),
         F.kll_merge_agg_bigint("sketch", size).over(so_far).alias("sketch"))
-    q1, q3 = (F.when(F.col("votes") > 0, F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank))).cast("int")
-              for rank in (0.25, 0.75))
-    fence = F.col("q3").cast("double") + multiplier * (F.col("q3").cast("double") - F.col("q1").cast("double"))
-    return merged.where(F.col("file_name").isNotNull()).withColumns({"q1": q1, "q3": q3}).withColumn("fence", fence)
+    quartiles = F.when(F.col("votes") > 0, F.kll_sketch_get_quantile_bigint(
+        "sketch", F.array(F.lit(0.25), F.lit(0.75))))
+    q1, q3 = F.col("quartiles")[0].cast("int"), F.col("quartiles")[1].cast("int")
+    fence = q3.cast("double") + multiplier * (q3.cast("double") - q1.cast("double"))
+    return merged.where(F.col("file_name").isNotNull() | F.col("last")).withColumn("quartiles", quartiles).select(
+        "file_name", "column_name", "votes", q1.alias("q1"), q3.alias("q3"), fence.alias("fence"),
+        F.when(F.col("last"), F.col("sketch")).alias("sketch"))
 
 
 def start_vote_fences(spark: SparkSession, landing_root: str, folder: str, checkpoint_path: str,
@@ -63,9 +68,12 @@ def start_vote_fences(spark: SparkSession, landing_root: str, folder: str, check
     any two writes neither loses a file nor counts it twice.
     """
 
+    seen = None
+
     def apply(lines: DataFrame, batch: int) -> None:
-        stored = Snapshots(lines.sparkSession, folder)
-        last = stored.latest()
+        nonlocal seen
+        stored = Snapshots(lines.sparkSession, folder, seen=seen)
+        last = seen = stored.latest()
         if last is not None and int(last.note) >= batch:
             return  # written before a stop, although the stream has not noted it
         step, before = stored.begin(str(batch)), None
@@ -73,11 +81,9 @@ def start_vote_fences(spark: SparkSession, landing_root: str, folder: str, check
             before = stored.read("totals", last)
             step.carry(last, "fences")
         found = step.write(running_fences(file_sketches(lines, marketplace), before), "steps")
-        step.write(found.select(*FENCE_COLUMNS[:2], F.col("votes").alias("value_count"), *FENCE_COLUMNS[3:]), "fences")
-        step.write(found.groupBy("column_name").agg(
-            F.max_by(F.struct("votes", "sketch"), F.struct("arrived_at", "file_name")).alias("last")
-        ).select("column_name", "last.*"), "totals")
-        step.commit()
+        step.write(found.where("file_name is not null").select(*FENCE_COLUMNS[:2], F.col("votes").alias("value_count"), *FENCE_COLUMNS[3:]), "fences")
+        step.write(found.where("sketch is not null").select("column_name", "votes", "sketch"), "totals")
+        seen = step.commit()
 
     lines = read_landed_files(spark, landing_root, streaming=True, max_files_per_trigger=max_files_per_trigger)
     writer = lines.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(apply)

@@ -149,3 +149,24 @@ def test_stages_are_reused_until_their_inputs_change(spark, tmp_path):
     assert [s.status for s in run(raw.repartition(5))] == ["reused"] * 5
     assert [s.status for s in run(words=terms.where("lang = 'en'"))] == ["reused"] + ["computed"] * 4
     assert [s.status for s in run(raw.limit(100), stop_after="clean_reviews")] == ["computed"]
+
+
+def test_a_publication_reads_no_more_records_as_versions_add_up(spark, tmp_path, monkeypatch):
+    frame, rows, needed = type(spark.range(1)), [], []
+    collect = frame.collect
+
+    def counted(df):
+        found = collect(df)
+        rows.append(len(found))
+        return found
+
+    monkeypatch.setattr(frame, "collect", counted)
+    for number in range(1, 7):
+        rows.clear()
+        step = Snapshots(spark, str(tmp_path)).begin()
+        step.write(spark.range(number), "numbers")
+        assert step.commit().number == number
+        needed.append(sum(rows))
+    assert needed[-1] == needed[1]
+    assert Snapshots(spark, str(tmp_path)).read("numbers").count() == 6
+    assert Snapshots(spark, str(tmp_path)).read("numbers", 3).count() == 3

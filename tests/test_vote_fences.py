@@ -55,6 +55,19 @@ def test_fences_follow_the_files_across_a_restart(spark, tmp_path):
         assert row["fence"] == (None if row["q1"] is None else row["q3"] + 1.5 * (row["q3"] - row["q1"]))
 
 
+def test_votes_are_kept_over_an_empty_file(spark, tmp_path):
+    os.makedirs(tmp_path / "landing")
+    for k, votes in enumerate((["1", "2", "3"], None, ["4"])):
+        path = tmp_path / "landing" / f"{k}.tsv"
+        path.write_text("" if votes is None else "\n".join([REVIEW_HEADER, *(_line("US", v, v) for v in votes)]) + "\n")
+        os.utime(path, (1_500_000_000 + k,) * 2)
+    run_to_completion(start_vote_fences(spark, str(tmp_path), str(tmp_path / "fences"), str(tmp_path / "checkpoint"),
+                                        max_files_per_trigger=1))
+    found = read_vote_fences(spark, str(tmp_path / "fences")).where("column_name = 'total_votes'").collect()
+    assert {(r["file_name"], r["value_count"], r["q1"], r["q3"]) for r in found} == {
+        ("landing/0.tsv", 3, 1, 3), ("landing/2.tsv", 4, 1, 3)}
+
+
 def test_merged_sketches_stay_within_the_rank_error(spark):
     rows = spark.range(0, 600_000, numPartitions=4).select(
         F.concat(F.lit("f"), F.col("id") % 3).alias("file_name"), F.lit("total_votes").alias("column_name"),
