@@ -9,6 +9,7 @@ from a model that has seen the text, and equal texts get equal scores.
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
@@ -78,8 +79,13 @@ def train_sentiment(clean: DataFrame, groups: int = GROUPS, iterations: int = 20
         F.when(F.col("review_body").isNotNull(), _group("review_body", groups)).alias("_group"))
     learner = LogisticRegression(featuresCol="_features", family="multinomial", maxIter=iterations,
                                  regParam=penalty, standardization=False)
-    return TrainedSentiment(tuple(
-        learner.fit(rows.where(F.col("_group").isNull() | (F.col("_group") != k))) for k in range(groups)))
+    # Every model passes over the rows more than once; their words are found and hashed only the first time.
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return TrainedSentiment(tuple(
+            learner.fit(rows.where(F.col("_group").isNull() | (F.col("_group") != k))) for k in range(groups)))
+    finally:
+        rows.unpersist()
 
 
 def trained_sentiment(clean: DataFrame, model: TrainedSentiment) -> DataFrame:

@@ -33,6 +33,19 @@ def test_model_learns_stars_and_keeps_equal_texts_equal(spark, scratch_dir):
     assert {r["review_id"]: r for r in again.collect()} == found
 
 
+def test_training_reads_every_text_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(text):
+        read.add(1)
+        return text
+
+    reviews = spark.createDataFrame([(f"R{i}", f"thing {i}", i % 5 + 1) for i in range(40)], SCHEMA)
+    body = F.udf(counted, "string").asNondeterministic()
+    train_sentiment(reviews.withColumn("review_body", body("review_body")))
+    assert read.value == 40
+
+
 def test_no_text_is_scored_by_a_model_that_saw_it(spark):
     # One text only: its model has nothing but the prior and must not know the five stars.
     reviews = spark.createDataFrame([("R", "splendid", 5)] * 50, SCHEMA)
